@@ -181,3 +181,69 @@ def score_batch(spark: SparkSession, data_dir: str, start=DEFAULT_START, log_dir
     if not logio.append_log(rows, log_dir, write_id):
         return logio.to_log_rows(rows).limit(0)
     return logio.read_log_folder(spark, log_dir).where(F.col("write_id") == write_id).select(*LOG_COLUMNS)
+
+
+CLICK_BATCH_SIZE = 10
+CLICK_TRIGGER = "btn-generate"
+
+
+def click_picks(clicks: DataFrame, population: int, k: int = CLICK_BATCH_SIZE, seed: int = 42) -> DataFrame:
+    """For every click, k distinct row indexes in [0, population) (all if fewer),
+    uniformly at random from (seed, refresh_id), as (refresh_id, refresh_time,
+    seq, row_index).
+
+    Floyd's algorithm, run per click as a Spark ``aggregate`` over k draws:
+    for j = population-k .. population-1 draw t in [0, j]; take t unless it was
+    already taken, else take j. Exactly k distinct indexes with no retries and
+    without pairing clicks with every reading."""
+    from millguard.functions.randomness import hash_bits
+
+    if population <= k:
+        picks = F.sequence(F.lit(0).cast("bigint"), F.lit(population - 1).cast("bigint")) if population else F.array()
+    else:
+        def step(acc, j):
+            t = F.pmod(hash_bits(seed, "click", F.col("refresh_id"), j), j + 1)
+            return F.when(F.array_contains(acc, t), F.array_append(acc, j)).otherwise(F.array_append(acc, t))
+
+        picks = F.aggregate(
+            F.sequence(F.lit(population - k).cast("bigint"), F.lit(population - 1).cast("bigint")),
+            F.array().cast("array<bigint>"),
+            step,
+        )
+    return clicks.select("refresh_id", "refresh_time", F.posexplode(picks).alias("seq", "row_index"))
+
+
+def click_rows(clicks: DataFrame, eligible: DataFrame, model: TreeEnsemble, seed: int = 42) -> DataFrame:
+    indexed = sampling.dense_index(eligible, "udi")
+    population = indexed.count()
+    picks = click_picks(clicks, population, seed=seed)
+    chosen = picks.join(indexed, "row_index")
+    kelvin = ["air_temperature_k", "process_temperature_k"]
+    keep = ["refresh_id", "refresh_time", "seq", "udi", *kelvin, "rotational_speed_rpm", "torque_nm", "tool_wear_min"]
+    scored = score(reading_frame(chosen, ["refresh_id", "refresh_time", "seq", "udi", *kelvin]), model, keep)
+    return scored.select(
+        "refresh_id",
+        F.col("seq").cast("int").alias("seq"),
+        F.timestamp_add("SECOND", F.col("seq") * BATCH_SPACING_SECONDS, F.col("refresh_time")).alias("timestamp_utc"),
+        "udi",
+        to_celsius(F.col("air_temperature_k")).alias("air_temperature_c"),
+        to_celsius(F.col("process_temperature_k")).alias("process_temperature_c"),
+        "rotational_speed_rpm", "torque_nm", "tool_wear_min",
+        round_to(F.col("probability"), 4).alias("ml_failure_probability"),
+    )
+
+
+def click_batches(spark: SparkSession, data_dir: str, seed: int = 42, log_dir: str | None = None) -> DataFrame:
+    """For every 'Generate New Predictions' click: ten sampled complete readings,
+    scored and stamped 3 s apart from the click, appended to the prediction log
+    (one write id per click, so a rerun replaces rather than duplicates)."""
+    from millguard.schemas import REFRESHES
+
+    log_dir = log_dir or work_dir(spark, "click_batches")
+    clicks = read_table(spark, data_dir, "refreshes", REFRESHES).where(F.col("triggered_id") == CLICK_TRIGGER)
+    eligible = eligible_readings(read_readings(spark, data_dir))
+    rows = click_rows(clicks, eligible, load_model(spark, data_dir), seed)
+    rows.write.mode("overwrite").parquet(f"{log_dir}/clicks")
+    written = spark.read.parquet(f"{log_dir}/clicks")
+    logio.append_log(written, f"{log_dir}/log", F.concat(F.lit("click-"), F.col("refresh_id").cast("string")))
+    return written

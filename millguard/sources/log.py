@@ -8,7 +8,7 @@ overwrites its earlier attempt instead of adding a second copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millguard.schemas import LOG, LOG_COLUMNS
@@ -46,29 +46,31 @@ def log_row_struct():
     return F.struct(*[F.col(c) for c in LOG_COLUMNS])
 
 
-def to_log_rows(df: DataFrame) -> DataFrame:
-    """Keep the twelve log fields, typed, adding NULLs for absent ones."""
+def to_log_rows(df: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Keep the twelve log fields, typed, adding NULLs for absent ones, plus ``extra``."""
     cols = []
     for field in LOG.fields:
         if field.name in df.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
-def append_log(df: DataFrame, path: str, write_id: str) -> bool:
-    """Append a batch to the date-partitioned log under ``write_id``.
+def append_log(df: DataFrame, path: str, write_id) -> bool:
+    """Append a batch to the date-partitioned log under ``write_id`` (text, or a
+    Column giving each row's write id).
 
     Uses dynamic partition overwrite on (event_date, write_id): a rerun with the
     same id replaces its own files and leaves every other batch alone. An empty
     batch writes nothing. Returns whether anything was written."""
-    rows = to_log_rows(df)
+    ids = write_id if isinstance(write_id, Column) else F.lit(write_id)
+    rows = to_log_rows(df.withColumn("write_id", ids.cast("string")), ["write_id"])
     if rows.isEmpty():
         return False
     (
         rows.withColumn("event_date", F.to_date("timestamp_utc"))
-        .withColumn("write_id", F.lit(write_id))
+        .select(*LOG_COLUMNS, "event_date", "write_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "write_id")
