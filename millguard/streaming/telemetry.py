@@ -43,7 +43,13 @@ SCORED_OUTPUT = [
 
 def deduplicated(messages: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
     """Each message_id once. Copies arriving within ``window`` of publish time
-    (the watermark delay) are dropped; state is bounded by that window."""
+    (the watermark delay) are dropped; state is bounded by that window.
+
+    The topic delivers messages roughly in publish order, so the window only
+    has to cover redelivery delay and reordering. Rows published more than
+    ``window`` before the newest row already seen are treated as late and
+    dropped by Spark; to backfill old files, run a query with a fresh
+    checkpoint (or a larger window) over them."""
     return messages.withWatermark("publish_time", window).dropDuplicatesWithinWatermark(["message_id"])
 
 
