@@ -32,7 +32,7 @@ from millguard.operators.trees import TreeEnsemble, feature_matrix, missing_sens
 from millguard.schemas import FEATURE_LABELS, FEATURES
 
 CONTRIB_COLUMNS = [f"contrib_{name}" for name in FEATURES]
-_ROW_CHUNK = 256
+_ROW_CHUNK = 1024
 
 
 def _leaf_table(o_bits: np.ndarray, z: np.ndarray, value: float, nfeat: np.ndarray) -> np.ndarray:
@@ -61,21 +61,19 @@ class ShapTables:
     constant: float              # log-odds from trees that are a single leaf
     node_feature: np.ndarray     # inner nodes (flattened over trees)
     node_threshold: np.ndarray
-    split_node: np.ndarray       # path splits, grouped by (leaf, path feature)
-    split_left: np.ndarray
-    slot_start: np.ndarray       # first split of each (leaf, feature) slot
-    slot_weight: np.ndarray      # 2**k for the k-th feature slot of its leaf
-    leaf_slot_start: np.ndarray  # first slot of each leaf
+    slot_nodes: np.ndarray       # (slots, depth): inner nodes of each (leaf, path feature) slot,
+    slot_left: np.ndarray        #   padded with a node that always passes; whether the path goes left
+    leaf_slots: np.ndarray       # (leaves, <= 8): slots of each leaf, padded with a slot that never passes
     leaf_offset: np.ndarray      # first table row of each leaf
     leaf_full: np.ndarray        # pattern where every path split passes
     leaf_value: np.ndarray       # 2 * tree_weight * leaf_value
     table: np.ndarray            # (patterns, 8)
+    feature_leaves: list         # per feature, the leaves whose path splits on it
 
     @classmethod
     def build(cls, ensemble: TreeEnsemble) -> "ShapTables":
         node_feature, node_threshold = [], []
-        split_node, split_left, slot_start, slot_weight = [], [], [], []
-        leaf_slot_start, leaf_offset, leaf_full, leaf_value, tables = [], [], [], [], []
+        slots, leaf_slot_lists, leaf_offset, leaf_full, leaf_value, tables, leaf_feats = [], [], [], [], [], [], []
         base = constant = 0.0
         offset = 0
         for tid in ensemble.tree_ids:
@@ -102,14 +100,12 @@ class ShapTables:
                 if not feats:
                     constant += value
                     continue
-                leaf_slot_start.append(len(slot_start))
-                for k, j in enumerate(feats):
-                    slot_start.append(len(split_node))
-                    slot_weight.append(1 << k)
-                    for node_index, went_left, f, _ in path:
-                        if f == j:
-                            split_node.append(node_index)
-                            split_left.append(went_left)
+                mine = []
+                for j in feats:
+                    mine.append(len(slots))
+                    slots.append([(node_index, went_left) for node_index, went_left, f, _ in path if f == j])
+                leaf_slot_lists.append(mine)
+                leaf_feats.append(feats)
                 m = len(feats)
                 bits = ((np.arange(1 << m)[:, None] >> np.arange(m)[None, :]) & 1).astype(float)
                 tables.append(_leaf_table(bits, z, value, np.array(feats)))
@@ -117,35 +113,67 @@ class ShapTables:
                 leaf_full.append((1 << m) - 1)
                 leaf_value.append(value)
                 offset += 1 << m
+        inner = len(node_feature)
+        depth = max((len(sl) for sl in slots), default=1)
+        slot_nodes = np.full((len(slots), depth), inner, np.int64)
+        slot_left = np.ones((len(slots), depth), bool)
+        for q, splits in enumerate(slots):
+            for d, (node_index, went_left) in enumerate(splits):
+                slot_nodes[q, d], slot_left[q, d] = node_index, went_left
+        widest = max((len(mine) for mine in leaf_slot_lists), default=1)
+        leaf_slots = np.full((len(leaf_slot_lists), widest), len(slots), np.int64)
+        for leaf, mine in enumerate(leaf_slot_lists):
+            leaf_slots[leaf, : len(mine)] = mine
+        feature_leaves = [
+            np.array([i for i, feats in enumerate(leaf_feats) if k in feats], np.int64) for k in range(len(FEATURES))
+        ]
         return cls(
             base, constant,
             np.array(node_feature, np.int64), np.array(node_threshold, float),
-            np.array(split_node, np.int64), np.array(split_left, bool),
-            np.array(slot_start, np.int64), np.array(slot_weight, np.int64),
-            np.array(leaf_slot_start, np.int64), np.array(leaf_offset, np.int64),
-            np.array(leaf_full, np.int64), np.array(leaf_value, float),
+            slot_nodes, slot_left, leaf_slots,
+            np.array(leaf_offset, np.int64), np.array(leaf_full, np.int64), np.array(leaf_value, float),
             np.vstack(tables) if tables else np.zeros((0, len(FEATURES))),
+            feature_leaves,
         )
 
     def explain(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(contributions of shape (rows, 8), log-odds of shape (rows,))."""
+        """(contributions of shape (rows, 8), log-odds of shape (rows,)).
+
+        Works on the transposed batch (model elements x rows) with fixed-shape
+        index matrices, so every step is a handful of whole-array gathers."""
         n = x.shape[0]
         contrib = np.zeros((n, len(FEATURES)))
         log_odds = np.full(n, self.constant)
         if n == 0 or len(self.leaf_value) == 0:
             return contrib, log_odds
         for lo in range(0, n, _ROW_CHUNK):
-            xs = x[lo : lo + _ROW_CHUNK]
-            le = xs[:, self.node_feature] <= self.node_threshold
-            taken = le[:, self.split_node]
-            passed = np.where(self.split_left, taken, ~taken)
-            slots = np.logical_and.reduceat(passed, self.slot_start, axis=1)
-            pattern = np.add.reduceat(slots * self.slot_weight, self.leaf_slot_start, axis=1)
-            rows = self.table[self.leaf_offset + pattern]
-            contrib[lo : lo + _ROW_CHUNK] = rows.sum(axis=1)
-            log_odds[lo : lo + _ROW_CHUNK] += (self.leaf_value * (pattern == self.leaf_full)).sum(axis=1)
+            xt = np.ascontiguousarray(x[lo : lo + _ROW_CHUNK].T)
+            width = xt.shape[1]
+            le = np.ones((len(self.node_feature) + 1, width), bool)
+            le[:-1] = xt[self.node_feature] <= self.node_threshold[:, None]
+            passes = np.zeros((len(self.slot_nodes) + 1, width), bool)
+            passes[:-1] = le[self.slot_nodes[:, 0]] == self.slot_left[:, 0:1]
+            for d in range(1, self.slot_nodes.shape[1]):
+                passes[:-1] &= le[self.slot_nodes[:, d]] == self.slot_left[:, d : d + 1]
+            pattern = np.zeros((len(self.leaf_slots), width), np.uint8)
+            for j in range(self.leaf_slots.shape[1]):
+                pattern |= passes[self.leaf_slots[:, j]].view(np.uint8) << np.uint8(j)
+            index = self.leaf_offset[:, None] + pattern
+            for k, leaves in enumerate(self.feature_leaves):
+                if len(leaves):
+                    contrib[lo : lo + _ROW_CHUNK, k] = self.table_t[k][index[leaves]].sum(axis=0)
+            log_odds[lo : lo + _ROW_CHUNK] += self.leaf_value @ (pattern == self.leaf_full[:, None])
         return contrib, log_odds
 
+    @property
+    def table_t(self) -> np.ndarray:
+        """The pattern table feature-major, so each feature's gather is contiguous."""
+        cached = self.__dict__.get("_table_t")
+        if cached is None:
+            cached = np.ascontiguousarray(self.table.T)
+            self.__dict__["_table_t"] = cached
+        return cached
+
 
 def explain(df: DataFrame, ensemble: TreeEnsemble, keep: list[str], features: list[str] = FEATURES) -> DataFrame:
     """``keep`` columns plus base_value, the eight contrib_* columns and log_odds
@@ -171,7 +199,18 @@ def explain(df: DataFrame, ensemble: TreeEnsemble, keep: list[str], features: li
             cols.append(pa.array(log_odds, mask=mask, type=pa.float64()))
             yield pa.RecordBatch.from_arrays(cols, names=names)
 
-    return df.select(*dict.fromkeys([*keep, *features])).mapInArrow(kernel, out_schema)
+    rows = df.select(*dict.fromkeys([*keep, *features]))
+    return spread(rows).mapInArrow(kernel, out_schema)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over at least as many partitions as the cluster has
+    cores. The kernel costs a fraction of a millisecond per row, so spreading
+    it outweighs one narrow shuffle of ~100-byte rows; without it, adaptive
+    execution may coalesce a small upstream shuffle into one or two tasks."""
+    spark = df.sparkSession
+    target = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(target)
 
 
 def impact(contribution: Column) -> Column:

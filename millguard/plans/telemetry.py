@@ -54,10 +54,15 @@ def invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_machines_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of the message time: exact distinct messages and an
-    approximate (HyperLogLog++, 1% relative standard error) machine count."""
-    valid = tm.valid(tm.parse(tm.read_telemetry(spark, data_dir)))
-    return valid.groupBy(tm.event_date().alias("event_date")).agg(
-        F.count_distinct("message_id").alias("messages"),
+    approximate (HyperLogLog++, 1% relative standard error) machine count.
+
+    Messages are de-duplicated by id first (copies of an id are identical, so
+    they share a day); then one plain aggregate per day counts rows and merges
+    one sketch per task. Mixing a DISTINCT count with the sketch in one
+    aggregate would make Spark build a sketch per (day, message) group."""
+    messages = unique_valid_messages(spark, data_dir)
+    return messages.groupBy(tm.event_date().alias("event_date")).agg(
+        F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct("machine_id", 0.01).cast("double").alias("machines"),
     )
 

@@ -47,31 +47,47 @@ def stream_telemetry(spark: SparkSession, data_dir: str, max_files_per_trigger:
     return stream_table(spark, data_dir, "telemetry", TELEMETRY, max_files_per_trigger)
 
 
+def _once(value: Column, name: str) -> Column:
+    """Produce ``value`` as column ``name`` through a one-element generator.
+
+    Catalyst pushes filters below projections by substituting expressions, so
+    a filter on a parsed field would parse the JSON a second time. A filter is
+    never pushed below the generator that produces the column it reads, so the
+    expensive value is computed exactly once per row."""
+    return F.inline(F.array(F.struct(value.alias(name))))
+
+
 def parse(messages: DataFrame) -> DataFrame:
     """Adds the typed body fields and ``reason`` (NULL for a valid message).
     Works on batch and streaming DataFrames alike (no state)."""
     text = F.col("data").cast("string")
-    typed = F.from_json(text, _TYPED, _OPTIONS)
-    staged = messages.withColumn("_body", typed)
+    staged = messages.select("message_id", "publish_time", "data", _once(F.from_json(text, _TYPED, _OPTIONS), "_body"))
     flagged = F.col(f"_body.{_CORRUPT}").isNotNull()
     loose = F.when(flagged, F.from_json(text, _TEXT, _OPTIONS))
-    staged = staged.withColumn("_loose", loose)
     not_object = (
         ~F.is_valid_utf8(F.col("data"))
         | F.col("_body").isNull()
-        | (flagged & (F.col("_loose").isNull() | F.col(f"_loose.{_CORRUPT}").isNotNull()))
+        | (flagged & (loose.isNull() | loose.getField(_CORRUPT).isNotNull()))
     )
     ts_text = F.col("_body.timestamp_utc")
     ts = F.when(ts_text.rlike(ISO_WITH_OFFSET), F.try_to_timestamp(ts_text))
-    reason = (
-        F.when(F.length(F.col("data")) == 0, F.lit("empty"))
-        .when(not_object, F.lit("not_json"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(F.col("_body.machine_id").isNull(), F.lit("bad_machine_id"))
+    checked = staged.select(
+        "*",
+        _once(
+            F.struct(
+                ts.alias("timestamp_utc"),
+                F.when(F.length(F.col("data")) == 0, F.lit("empty"))
+                .when(not_object, F.lit("not_json"))
+                .when(ts.isNull(), F.lit("bad_timestamp"))
+                .when(F.col("_body.machine_id").isNull(), F.lit("bad_machine_id"))
+                .alias("reason"),
+            ),
+            "_check",
+        ),
     )
-    return staged.select(
+    return checked.select(
         "message_id", "publish_time", "data",
-        ts.alias("timestamp_utc"),
+        F.col("_check.timestamp_utc").alias("timestamp_utc"),
         body("machine_id").alias("machine_id"),
         body("product_id").alias("product_id"),
         body("type").alias("type"),
@@ -83,7 +99,7 @@ def parse(messages: DataFrame) -> DataFrame:
         body("failure_target").alias("failure_target"),
         nan_to_null(body("ml_failure_probability")).alias("ml_failure_probability"),
         body("ml_prediction_lead").alias("ml_prediction_lead"),
-        reason.alias("reason"),
+        F.col("_check.reason").alias("reason"),
     )
 
 
