@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millguard.operators.trees import TreeEnsemble, feature_matrix, missing_sensor
+from millguard.operators.trees import TreeEnsemble, feature_matrix, missing_sensor, spread
 from millguard.schemas import FEATURE_LABELS, FEATURES
 
 CONTRIB_COLUMNS = [f"contrib_{name}" for name in FEATURES]
@@ -203,16 +203,6 @@ def explain(df: DataFrame, ensemble: TreeEnsemble, keep: list[str], features: li
     return spread(rows).mapInArrow(kernel, out_schema)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over at least as many partitions as the cluster has
-    cores. The kernel costs a fraction of a millisecond per row, so spreading
-    it outweighs one narrow shuffle of ~100-byte rows; without it, adaptive
-    execution may coalesce a small upstream shuffle into one or two tasks."""
-    spark = df.sparkSession
-    target = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(target)
-
-
 def impact(contribution: Column) -> Column:
     """'Risk' when a contribution pushes the score up, else 'Stable' (0 included)."""
     return F.when(contribution > 0, F.lit("Risk")).otherwise(F.lit("Stable"))

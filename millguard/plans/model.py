@@ -175,11 +175,14 @@ def score_batch(spark: SparkSession, data_dir: str, start=DEFAULT_START, log_dir
     """Scores every complete reading, stamps the rows 3 s apart from ``start`` in
     udi order and appends them to the prediction log; returns the written rows."""
     log_dir = log_dir or work_dir(spark, "score_batch")
-    eligible = eligible_readings(read_readings(spark, data_dir))
-    rows = batch_rows(eligible, load_model(spark, data_dir), start)
-    write_id = f"batch-{int(start.timestamp() * 1_000_000)}"
-    if not logio.append_log(rows, log_dir, write_id):
-        return logio.to_log_rows(rows).limit(0)
+    eligible = eligible_readings(read_readings(spark, data_dir)).persist()
+    try:
+        rows = batch_rows(eligible, load_model(spark, data_dir), start)
+        write_id = f"batch-{int(start.timestamp() * 1_000_000)}"
+        if not logio.append_log(rows, log_dir, write_id):
+            return logio.to_log_rows(rows).limit(0)
+    finally:
+        eligible.unpersist()
     return logio.read_log_folder(spark, log_dir).where(F.col("write_id") == write_id).select(*LOG_COLUMNS)
 
 
@@ -241,9 +244,12 @@ def click_batches(spark: SparkSession, data_dir: str, seed: int = 42, log_dir: s
 
     log_dir = log_dir or work_dir(spark, "click_batches")
     clicks = read_table(spark, data_dir, "refreshes", REFRESHES).where(F.col("triggered_id") == CLICK_TRIGGER)
-    eligible = eligible_readings(read_readings(spark, data_dir))
-    rows = click_rows(clicks, eligible, load_model(spark, data_dir), seed)
-    rows.write.mode("overwrite").parquet(f"{log_dir}/clicks")
+    eligible = eligible_readings(read_readings(spark, data_dir)).persist()
+    try:
+        rows = click_rows(clicks, eligible, load_model(spark, data_dir), seed)
+        rows.write.mode("overwrite").parquet(f"{log_dir}/clicks")
+    finally:
+        eligible.unpersist()
     written = spark.read.parquet(f"{log_dir}/clicks")
     logio.append_log(written, f"{log_dir}/log", F.concat(F.lit("click-"), F.col("refresh_id").cast("string")))
     return written

@@ -65,18 +65,21 @@ def append_log(df: DataFrame, path: str, write_id) -> bool:
     same id replaces its own files and leaves every other batch alone. An empty
     batch writes nothing. Returns whether anything was written."""
     ids = write_id if isinstance(write_id, Column) else F.lit(write_id)
-    rows = to_log_rows(df.withColumn("write_id", ids.cast("string")), ["write_id"])
-    if rows.isEmpty():
-        return False
-    (
-        rows.withColumn("event_date", F.to_date("timestamp_utc"))
-        .select(*LOG_COLUMNS, "event_date", "write_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date", "write_id")
-        .parquet(path)
-    )
-    return True
+    rows = to_log_rows(df.withColumn("write_id", ids.cast("string")), ["write_id"]).persist()
+    try:
+        if rows.isEmpty():
+            return False
+        (
+            rows.withColumn("event_date", F.to_date("timestamp_utc"))
+            .select(*LOG_COLUMNS, "event_date", "write_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("event_date", "write_id")
+            .parquet(path)
+        )
+        return True
+    finally:
+        rows.unpersist()
 
 
 def compact_log(log: DataFrame, path: str) -> None:
