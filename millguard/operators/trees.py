@@ -217,14 +217,12 @@ def score(df: DataFrame, ensemble: TreeEnsemble, keep: list[str], features: list
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over at least as many partitions as the cluster has
-    cores before a CPU-bound kernel. The kernels cost tens to hundreds of
-    microseconds per row, so spreading them outweighs one narrow shuffle of
-    ~100-byte rows; without it, adaptive execution may coalesce a small
-    upstream shuffle into one or two tasks."""
-    spark = df.sparkSession
-    target = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(target)
+    """Round-robin the rows over as many partitions as the cluster has cores
+    before a CPU-bound kernel. The kernels cost tens to hundreds of
+    microseconds per row, so spreading them outweighs one shuffle of ~100-byte
+    rows; without it, adaptive execution may coalesce a small upstream shuffle
+    into one or two tasks."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def sigmoid(x: float) -> float:

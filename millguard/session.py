@@ -7,7 +7,10 @@ on a machine-local path, so that they survive the loss of an executor.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -28,13 +31,37 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "millguard", conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings above plus ``conf``."""
+    """Create (or reuse) a session with the settings above plus ``conf``, and
+    make the package importable by its Python workers."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's source to the executors with ``addPyFile``.
+
+    The scoring and explanation kernels run in Python workers, which must be
+    able to import ``millguard``. When it is installed on every node this is
+    unnecessary; otherwise the driver zips the package once per SparkContext
+    and Spark distributes it."""
+    sc = spark.sparkContext
+    if any(os.path.basename(p) == "millguard.zip" for p in getattr(sc, "_python_includes", None) or []):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="millguard-"), "millguard.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(target)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
