@@ -164,34 +164,29 @@ def start_delivery(telemetry: DataFrame, model: TreeEnsemble, log_path: str, top
 
 
 def start_landing(telemetry: DataFrame, table: str, quarantine: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, window: str = REDELIVERY_WINDOW) -> StreamingQuery:
     """Land telemetry into a typed table keyed by message_id.
 
-    The table is partitioned by the UTC date of timestamp_utc and by batch id.
-    Each micro-batch keeps its valid messages once, drops ids already landed by
-    earlier batches (only the date partitions the batch touches are read, so
-    late messages of any age are still checked) and writes the rest into its
-    own partitions; invalid messages go to the quarantine with their reason.
-    A retried batch replaces its own partitions."""
-    parsed = tm.parse(telemetry)
+    Redeliveries are merged by the stream's de-duplication on message_id
+    (state bounded by the redelivery window), so each micro-batch costs time
+    in proportion to its own size, not to the table. Valid messages are written
+    partitioned by the UTC date of timestamp_utc (late messages of any age land
+    in their own day) and by batch id; invalid ones go to the quarantine with
+    their reason. A retried batch replaces its own partitions, and a restart
+    resumes from the checkpoint."""
+    parsed = deduplicated(tm.parse(telemetry), window)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.persist()
         try:
-            fresh = tm.valid(rows).dropDuplicates(["message_id"]).withColumn("event_date", tm.event_date())
-            dates = [r[0] for r in fresh.select("event_date").distinct().collect()]
-            existing = latest_landed(spark, table)
-            if existing is not None and dates:
-                seen = existing.where(F.col("event_date").isin(dates) & (F.col("batch_id") < batch_id))
-                fresh = fresh.join(seen.select("message_id"), "message_id", "left_anti")
             (
-                fresh.withColumn("batch_id", F.lit(batch_id))
+                tm.valid(rows)
+                .withColumn("event_date", tm.event_date())
+                .withColumn("batch_id", F.lit(batch_id))
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("event_date", "batch_id").parquet(table)
             )
-            bad = tm.invalid(rows).dropDuplicates(["message_id"])
-            bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            tm.invalid(rows).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         finally:
             rows.unpersist()
 

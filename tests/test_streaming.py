@@ -3,6 +3,7 @@ restarts and retried micro-batches."""
 
 import glob
 import os
+import time
 import shutil
 import tempfile
 
@@ -72,10 +73,14 @@ def forget_last_commit(checkpoint):
 
 def feed(paths, source):
     """Copy files into the watched folder under new names (the file source
-    remembers names it has seen)."""
+    remembers names it has seen), with increasing modification times, as
+    files arrive from a topic one after another."""
     start = len(os.listdir(source))
+    now = time.time() - 1000
     for i, p in enumerate(paths):
-        shutil.copy(p, os.path.join(source, f"input-{start + i:03d}.parquet"))
+        target = os.path.join(source, f"input-{start + i:03d}.parquet")
+        shutil.copy(p, target)
+        os.utime(target, (now + start + i, now + start + i))
 
 
 def test_stream_scores_equal_batch_scores(spark, sf001):
@@ -118,15 +123,22 @@ def test_delivery_survives_restart_and_batch_retry(spark, sf001, flagging_model)
 def test_landing_keeps_each_message_once(spark, sf001):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     raw = spark.read.parquet(os.path.join(sf001, "telemetry.parquet"))
-    # Publisher-side copies share a message_id; split them across files on purpose.
-    paths = split_into_files(spark, raw.withColumn("k", F.monotonically_increasing_id()).select("k", *raw.columns),
-                             4, os.path.join(work, "parts"))
+    # Broker order, with redelivered copies of some messages in the next file.
+    paths = split_by_publish_time(spark, raw, 4, os.path.join(work, "parts"))
     source = os.path.join(work, "source")
     os.makedirs(source)
-    feed(paths, source)
-    stream = spark.readStream.schema(TELEMETRY).option("maxFilesPerTrigger", 1).parquet(source)
-    table, quarantine = os.path.join(work, "table"), os.path.join(work, "quarantine")
-    drain(st.start_landing(stream, table, quarantine, os.path.join(work, "ck"), DRAIN))
+    table, quarantine, ck = os.path.join(work, "table"), os.path.join(work, "quarantine"), os.path.join(work, "ck")
+
+    def run():
+        stream = spark.readStream.schema(TELEMETRY).option("maxFilesPerTrigger", 1).parquet(source)
+        drain(st.start_landing(stream, table, quarantine, ck, DRAIN))
+
+    feed(paths[:3], source)
+    run()
+    forget_last_commit(ck)
+    run()
+    feed(paths[3:], source)
+    run()
     landed = spark.read.parquet(table)
     expected = telemetry.unique_valid_messages(spark, sf001)
     assert landed.count() == expected.count()
