@@ -30,3 +30,17 @@ def r2(c: Column) -> Column:
 def to_celsius(kelvin: Column) -> Column:
     """Kelvin to Celsius, unrounded; NaN becomes NULL."""
     return nan_to_null(kelvin) - F.lit(KELVIN_OFFSET)
+
+
+
+def as_double(c: Column) -> Column:
+    """Double from text or number; NULL when it does not parse, and NaN becomes NULL.
+    A plain cast under ANSI mode would fail the whole job on one bad value."""
+    return nan_to_null(c.try_cast("double"))
+
+
+def as_long(c: Column) -> Column:
+    """Integer from text or number, truncated toward zero (2.7 gives 2, -2.7
+    gives -2); NULL when it does not parse or is out of range."""
+    d = as_double(c)
+    return F.when(d.isNotNull(), F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))).try_cast("bigint")

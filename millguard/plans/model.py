@@ -171,11 +171,16 @@ def rescore_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_batch(spark: SparkSession, data_dir: str, start=DEFAULT_START, log_dir: str | None = None) -> DataFrame:
-    """Scores every complete reading, stamps the rows 3 s apart from ``start`` in
-    udi order and appends them to the prediction log; returns the written rows."""
+def score_batch(spark: SparkSession, data_dir: str, start=DEFAULT_START, log_dir: str | None = None,
+                n: int | None = None, seed: int = 42) -> DataFrame:
+    """Scores every complete reading (or ``n`` of them, sampled repeatably),
+    stamps the rows 3 s apart from ``start`` in udi order and appends them to
+    the prediction log; returns the written rows."""
     log_dir = log_dir or work_dir(spark, "score_batch")
-    eligible = eligible_readings(read_readings(spark, data_dir)).persist()
+    eligible = eligible_readings(read_readings(spark, data_dir))
+    if n is not None:
+        eligible = sampling.sample_rows(eligible, "udi", n, seed)
+    eligible = eligible.persist()
     try:
         rows = batch_rows(eligible, load_model(spark, data_dir), start)
         write_id = f"batch-{int(start.timestamp() * 1_000_000)}"
@@ -253,3 +258,24 @@ def click_batches(spark: SparkSession, data_dir: str, seed: int = 42, log_dir: s
     written = spark.read.parquet(f"{log_dir}/clicks")
     logio.append_log(written, f"{log_dir}/log", F.concat(F.lit("click-"), F.col("refresh_id").cast("string")))
     return written
+
+
+def dashboard_tables(log: DataFrame, model: TreeEnsemble) -> dict[str, DataFrame]:
+    """Everything one dashboard refresh shows, from one cached read of the 100
+    newest log rows: the probability series, the recent count, the status and
+    alert of the newest row, and its feature impacts (missing values read as 0).
+    An empty log gives count 0, status 'N/A', 'Waiting...', and no series or impacts."""
+    from millguard.plans import dashboard
+
+    recent = dashboard.recent(log).persist()
+    newest = dashboard.recent(recent, 1).fillna(0, subset=SENSORS_C)
+    explained = shap.explain(logged_frame(newest, []), model, LOGGED_FEATURES, LOGGED_FEATURES)
+    renamed = explained.select(
+        *[F.col(f).alias(name) for f, name in zip(LOGGED_FEATURES, FEATURES)], *shap.CONTRIB_COLUMNS
+    )
+    return {
+        "recent": recent,
+        "series": dashboard.probability_series_of(recent),
+        "snapshot": dashboard.snapshot(recent),
+        "impacts": shap.per_feature_rows(renamed, [], with_values=True),
+    }

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millguard.schemas import READING_COLUMNS, READINGS, SENSORS_K
 from millguard.sources.tables import read_table
@@ -16,6 +17,56 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings", READINGS)
 
 
+# Header names of the raw sensor export (the public AI4I 2020 layout), in the
+# order of the readings table they map to.
+CSV_HEADERS = {
+    "udi": "UDI",
+    "product_id": "Product ID",
+    "type": "Type",
+    "air_temperature_k": "Air temperature [K]",
+    "process_temperature_k": "Process temperature [K]",
+    "rotational_speed_rpm": "Rotational speed [rpm]",
+    "torque_nm": "Torque [Nm]",
+    "tool_wear_min": "Tool wear [min]",
+    "machine_failure": "Machine failure",
+    "twf": "TWF",
+    "hdf": "HDF",
+    "pwf": "PWF",
+    "osf": "OSF",
+    "rnf": "RNF",
+}
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw export as a headered CSV, in the readings schema.
+
+    Columns are bound by header name, not position (an explicit CSV schema
+    would bind by position and ignore the header): every column is read as
+    text and converted with NULL-on-failure casts, so one malformed value does
+    not fail the job. Missing optional columns become NULL; extra columns are
+    ignored; the file must exist."""
+    from millguard.functions.numeric import as_double, as_long
+    from millguard.sources.tables import _exists
+
+    if not _exists(spark, path):
+        raise FileNotFoundError(f"export {path} not found")
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    cols = []
+    for field in READINGS.fields:
+        header = CSV_HEADERS[field.name]
+        if header not in raw.columns:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        c = F.col(f"`{header}`")
+        if isinstance(field.dataType, T.StringType):
+            cols.append(c.alias(field.name))
+        elif isinstance(field.dataType, T.DoubleType):
+            cols.append(as_double(c).alias(field.name))
+        else:
+            cols.append(as_long(c).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
+
+
 def is_complete(cols: list[str] = SENSORS_K) -> Column:
     """True when every listed sensor is present and not NaN."""
     checks = []

@@ -31,6 +31,7 @@ from millguard.schemas import LOG_COLUMNS
 from millguard.session import work_dir
 from millguard.sources import log as logio
 from millguard.sources import telemetry as tm
+from millguard.sources.topic import publish
 from millguard.streaming.runner import DRAIN, batch_versions, drain, latest_version, start
 
 REDELIVERY_WINDOW = "1 day"
@@ -156,7 +157,7 @@ def start_delivery(telemetry: DataFrame, model: TreeEnsemble, log_path: str, top
             messages = rows.select(
                 "message_id", encode_json(*[F.col(c) for c in LOG_COLUMNS]).alias("value")
             )
-            messages.write.mode("overwrite").parquet(f"{topic_path}/batch_id={batch_id}")
+            publish(messages, f"{topic_path}/batch_id={batch_id}", mode="overwrite")
         finally:
             rows.unpersist()
 
