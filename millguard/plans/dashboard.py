@@ -187,7 +187,21 @@ def snapshot(log: DataFrame) -> DataFrame:
     return agg.select(*[c.alias(name) for name, c in cols.items()])
 
 
-def snapshots_at(log: DataFrame, refreshes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+TARGET_BUCKETS = 100_000
+
+
+def bucket_width(log: DataFrame, refreshes: DataFrame, target: int = TARGET_BUCKETS) -> int:
+    """Seconds per time bucket so that the span of log and refresh times is
+    cut into about ``target`` buckets (two scalars come back to the driver)."""
+    span = log.select(F.col("timestamp_utc").alias("t")).unionByName(refreshes.select(F.col("refresh_time").alias("t")))
+    bounds = span.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
+    if bounds["lo"] is None:
+        return 3600
+    seconds = (bounds["hi"] - bounds["lo"]).total_seconds()
+    return max(1, int(seconds // target) + 1)
+
+
+def snapshots_at(log: DataFrame, refreshes: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """For every refresh, the status as the log stood at ``refresh_time``
     (rows with timestamp_utc <= refresh_time are visible).
 
@@ -199,8 +213,10 @@ def snapshots_at(log: DataFrame, refreshes: DataFrame, bucket_seconds: int = 360
        each bucket (log rows sort before a refresh at the same instant);
     3. a small per-bucket table carries the totals of all earlier buckets.
     The visible count is the earlier buckets' total plus the in-bucket running
-    count, and the newest visible row the greater of the two maxima."""
-    micros = bucket_seconds * 1_000_000
+    count, and the newest visible row the greater of the two maxima. By
+    default the bucket width adapts to the time span, keeping the per-bucket
+    table near 100,000 rows and each bucket a small slice of time."""
+    micros = (bucket_seconds or bucket_width(log, refreshes)) * 1_000_000
     ticks = log.groupBy("timestamp_utc").agg(
         F.count(F.lit(1)).alias("n"), F.max(log_row_struct()).alias("best")
     )

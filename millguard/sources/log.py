@@ -72,6 +72,7 @@ def append_log(df: DataFrame, path: str, write_id) -> bool:
         (
             rows.withColumn("event_date", F.to_date("timestamp_utc"))
             .select(*LOG_COLUMNS, "event_date", "write_id")
+            .hint("rebalance", "event_date", "write_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date", "write_id")
@@ -88,11 +89,14 @@ def compact_log(log: DataFrame, path: str) -> None:
     Rows equal in all twelve columns (NULLs equal) are one row. Each date
     partition present in the input is replaced as a whole when the job
     commits, so readers see either the old or the new partition. Running it
-    on its own output changes nothing."""
+    on its own output changes nothing. The rebalance hint lets adaptive
+    execution split a hot date over several tasks and merge small dates, so
+    each date gets a few right-sized files instead of one per shuffle task."""
     (
         log.select(*LOG_COLUMNS)
         .distinct()
         .withColumn("event_date", F.to_date("timestamp_utc"))
+        .hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

@@ -184,6 +184,7 @@ def start_landing(telemetry: DataFrame, table: str, quarantine: str, checkpoint:
                 tm.valid(rows)
                 .withColumn("event_date", tm.event_date())
                 .withColumn("batch_id", F.lit(batch_id))
+                .hint("rebalance", "event_date")
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("event_date", "batch_id").parquet(table)
             )
