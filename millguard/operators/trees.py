@@ -76,17 +76,24 @@ class TreeEnsemble:
         return cls.from_rows([r.asDict() for r in rows])
 
     def validate(self) -> None:
+        """Refuse a damaged model instead of scoring with it: every node is either
+        a leaf (no children, a finite value) or a split (feature, threshold and
+        two children present in the same tree)."""
         for tid, tree in self.nodes.items():
             if 0 not in tree:
                 raise ValueError(f"tree {tid} has no root node 0")
             for nid, n in tree.items():
-                if n.left is None:
+                if n.left is None and n.right is None:
                     if n.value is None or not math.isfinite(n.value):
                         raise ValueError(f"leaf {tid}/{nid} has no finite leaf_value")
-                elif n.left not in tree or n.right not in tree or n.feature is None or n.threshold is None:
-                    raise ValueError(f"inner node {tid}/{nid} lacks a child or a split")
+                elif n.left is None or n.right is None:
+                    raise ValueError(f"node {tid}/{nid} splits but lacks a child")
+                elif n.left not in tree or n.right not in tree:
+                    raise ValueError(f"node {tid}/{nid} points to a child missing from tree {tid}")
+                elif n.feature is None or n.threshold is None or not math.isfinite(n.threshold):
+                    raise ValueError(f"node {tid}/{nid} has children but no split")
                 elif not 0 <= n.feature < len(FEATURES):
-                    raise ValueError(f"inner node {tid}/{nid} splits on unknown feature {n.feature}")
+                    raise ValueError(f"node {tid}/{nid} splits on unknown feature {n.feature}")
 
     @property
     def tree_ids(self) -> list[int]:

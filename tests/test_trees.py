@@ -160,3 +160,18 @@ def test_missing_sensor_gives_null(spark):
     scored = {r["udi"]: r for r in score(df, ens, ["udi"]).collect()}
     assert scored[1]["probability"] is None
     assert scored[2]["probability"] == pytest.approx(1 / (1 + math.exp(-1.1)))
+
+
+def test_damaged_models_are_refused():
+    rows = [dict(zip(NAMES, r)) for r in TWO_TREES]
+    broken = [dict(r) for r in rows]
+    broken[0]["left_child"] = None
+    with pytest.raises(ValueError, match="lacks a child"):
+        TreeEnsemble.from_rows(broken)
+    broken = [dict(r) for r in rows]
+    broken[2]["leaf_value"] = None
+    with pytest.raises(ValueError, match="leaf_value"):
+        TreeEnsemble.from_rows(broken)
+    broken = [dict(r) for r in rows if r["node_id"] != 4 or r["tree_id"] != 0]
+    with pytest.raises(ValueError, match="missing"):
+        TreeEnsemble.from_rows(broken)
