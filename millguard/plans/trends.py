@@ -106,3 +106,110 @@ def fleet_quality_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     eligible = eligible_readings(read_readings(spark, data_dir), labeled=True)
     scored = probabilities_of(eligible, load_model(spark, data_dir), ["udi", "type", "machine_failure"])
     return quality_by_grade(scored)
+
+
+OLDEST_FIRST_SQL = """timestamp_utc, machine_id NULLS FIRST, product_id NULLS FIRST, type NULLS FIRST,
+  air_temperature_c NULLS FIRST, process_temperature_c NULLS FIRST, rotational_speed_rpm NULLS FIRST,
+  torque_nm NULLS FIRST, tool_wear_min NULLS FIRST, failure_target NULLS FIRST,
+  ml_failure_probability NULLS FIRST, ml_prediction_lead NULLS FIRST"""
+
+ALERT_EPISODES_SQL = f"""
+WITH u AS (
+  SELECT *, count(*) AS copies FROM predictions_log WHERE machine_id IS NOT NULL GROUP BY ALL
+),
+r AS (
+  SELECT *, coalesce(ml_failure_probability > 0.7, false) AS crit,
+         row_number() OVER (PARTITION BY machine_id ORDER BY {OLDEST_FIRST_SQL}) AS rn,
+         row_number() OVER (PARTITION BY machine_id, coalesce(ml_failure_probability > 0.7, false)
+                            ORDER BY {OLDEST_FIRST_SQL}) AS rc
+  FROM u
+)
+SELECT machine_id, min(timestamp_utc) AS episode_start, max(timestamp_utc) AS episode_end,
+       sum(copies)::BIGINT AS rows, max(ml_failure_probability) AS peak_probability
+FROM r WHERE crit GROUP BY machine_id, rn - rc
+"""
+
+
+def critical_episodes(log: DataFrame, critical: float = 0.7) -> DataFrame:
+    """Maximal runs of consecutive CRITICAL predictions (stored probability above
+    ``critical``) per machine, in the log's order (oldest first, ties broken by
+    the other columns); a non-critical or unscored prediction ends a run.
+
+    Two levels, so no task holds a whole machine's history:
+    1. Inside each (machine, hour), one ordered window numbers the rows and
+       counts status changes; the running count names each local run. Both come
+       from a single sort, so exact duplicate rows cannot be ordered two ways.
+       A run notes whether it touches the hour's first or last row.
+    2. Per machine, a table of its non-empty hours (one row per hour, even for
+       a machine with a third of the log) links an hour that ends critical to
+       the next one that starts critical. Each linked chain gets the hour where
+       it began as its anchor, by a running maximum over that small table.
+    Runs are then grouped by (machine, anchor) for chains, or by their own local
+    key for runs inside one hour."""
+    from millguard.sources.log import oldest_first
+
+    p = F.col("ml_failure_probability")
+    rows = (
+        log.where(F.col("machine_id").isNotNull())
+        .withColumn("_crit", F.coalesce(p > F.lit(critical), F.lit(False)))
+        .withColumn("_b", F.date_trunc("hour", F.col("timestamp_utc")))
+    )
+    in_hour = Window.partitionBy("machine_id", "_b").orderBy(*oldest_first())
+    upto = in_hour.rowsBetween(Window.unboundedPreceding, 0)
+    changed = F.when(F.lag("_crit").over(in_hour).eqNullSafe(F.col("_crit")), F.lit(0)).otherwise(F.lit(1))
+    ranked = (
+        rows.withColumn("_rn", F.row_number().over(in_hour))
+        .withColumn("_chg", changed)
+        .withColumn("_g", F.sum("_chg").over(upto))
+        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("machine_id", "_b")))
+    )
+    runs = (
+        ranked.where(F.col("_crit"))
+        .groupBy("machine_id", "_b", "_g")
+        .agg(
+            F.min("_rn").alias("_first"), F.max("_rn").alias("_last"), F.max("_n").alias("_n"),
+            F.min("timestamp_utc").alias("start"), F.max("timestamp_utc").alias("end"),
+            F.count(F.lit(1)).alias("rows"), F.max(p).alias("peak"),
+        )
+        .withColumn("_touch_start", F.col("_first") == 1)
+        .withColumn("_touch_end", F.col("_last") == F.col("_n"))
+    )
+    edges = runs.groupBy("machine_id", "_b").agg(
+        F.max(F.col("_touch_start").cast("int")).alias("_starts"),
+        F.max(F.col("_touch_end").cast("int")).alias("_ends"),
+        F.max((F.col("_touch_start") & F.col("_touch_end")).cast("int")).alias("_through"),
+    )
+    hours = (
+        rows.select("machine_id", "_b").distinct()
+        .join(edges, ["machine_id", "_b"], "left")
+        .fillna(0, subset=["_starts", "_ends", "_through"])
+    )
+    order = Window.partitionBy("machine_id").orderBy("_b")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    linked = (F.coalesce(F.lag("_ends").over(order), F.lit(0)) == 1) & (F.col("_starts") == 1)
+    hours = hours.withColumn("_new", ~linked)
+    origin = F.when((F.col("_through") == 0) | F.col("_new"), F.col("_b"))
+    hours = hours.withColumn("_prior_origin", F.max(origin).over(before))
+    hours = hours.withColumn("_anchor_start", F.when(F.col("_new"), F.col("_b")).otherwise(F.col("_prior_origin")))
+    hours = hours.withColumn(
+        "_anchor_end", F.when(F.col("_through") == 1, F.col("_anchor_start")).otherwise(F.col("_b"))
+    ).select("machine_id", "_b", "_anchor_start", "_anchor_end")
+
+    keyed = runs.join(hours, ["machine_id", "_b"]).withColumn(
+        "_anchor",
+        F.when(F.col("_touch_start"), F.col("_anchor_start")).when(F.col("_touch_end"), F.col("_anchor_end")),
+    ).withColumn(
+        "_local", F.when(F.col("_anchor").isNull(), F.struct("_b", "_g"))
+    )
+    return keyed.groupBy("machine_id", "_anchor", "_local").agg(
+        F.min("start").alias("episode_start"),
+        F.max("end").alias("episode_end"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.max("peak").alias("peak_probability"),
+    ).drop("_anchor", "_local")
+
+
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine, each unbroken run of CRITICAL predictions: start, end, rows
+    and peak probability."""
+    return critical_episodes(read_log(spark, data_dir))

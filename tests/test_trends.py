@@ -28,3 +28,29 @@ def test_drift_and_grade_quality(spark):
     from millguard.sources.readings import eligible_readings, read_readings
 
     assert total == eligible_readings(read_readings(spark, data_dir), labeled=True).count()
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_alert_episodes_match_sql(spark, dataset):
+    data_dir = os.path.join(data_root(), dataset)
+    assert_same(trends.alert_episodes(spark, data_dir), trends.ALERT_EPISODES_SQL, data_dir)
+
+
+def test_episodes_stitch_across_hours(spark):
+    import datetime as dt
+
+    from millguard.schemas import LOG
+
+    t0 = dt.datetime(2026, 3, 1, 10, 58, tzinfo=dt.timezone.utc)
+
+    def row(minutes, p, machine=1):
+        return (t0 + dt.timedelta(minutes=minutes), machine, None, None, None, None, None, None, None, None, p, None)
+
+    # Machine 1: a run crossing three hours (one hour fully critical), broken by a
+    # NULL probability, then a one-row run. Machine 2: one non-critical row.
+    rows = [row(0, 0.9), row(1, 0.8), row(30, 0.75), row(61, 0.71), row(125, 0.95), row(126, None), row(127, 0.99),
+            row(200, 0.1), row(0, 0.2, machine=2)]
+    got = sorted(
+        (r["rows"], r["peak_probability"]) for r in trends.critical_episodes(spark.createDataFrame(rows, LOG)).collect()
+    )
+    assert got == [(1, 0.99), (5, 0.95)]
