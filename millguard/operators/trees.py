@@ -110,7 +110,7 @@ class TreeEnsemble:
         return sum(1 for t in self.nodes.values() for n in t.values() if n.left is None)
 
     def log_odds_local(self, x: list[float]) -> float:
-        """Reference walk of one feature vector (used by tests and checks)."""
+        """Plain walk of one feature vector, one tree at a time (used by tests and checks)."""
         total = 0.0
         for tid in self.tree_ids:
             tree, nid = self.nodes[tid], 0

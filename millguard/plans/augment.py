@@ -17,7 +17,7 @@ SEED = 42
 # Default emission time for telemetry built from a table, so the job is repeatable.
 DEFAULT_AT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
-# Reference SQL (DuckDB). hv(tag) is the 52-bit draw for (seed 42, tag, udi).
+# Equivalent SQL (DuckDB), used to test these jobs. hv(tag) is the 52-bit draw for (seed 42, tag, udi).
 def _hv(tag: str) -> str:
     return f"('0x' || substr(md5(concat_ws(':', '42', '{tag}', CAST(udi AS VARCHAR))), 1, 13))::BIGINT"
 

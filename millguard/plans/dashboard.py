@@ -19,7 +19,7 @@ from millguard.sources.tables import read_table
 
 RECENT_LIMIT = 100
 
-# Reference SQL (DuckDB) over the table ``predictions_log``.
+# Equivalent SQL (DuckDB) over the table ``predictions_log``, used to test these jobs.
 NEWEST_FIRST_SQL = """timestamp_utc DESC, machine_id DESC NULLS LAST, product_id DESC NULLS LAST,
   type DESC NULLS LAST, air_temperature_c DESC NULLS LAST, process_temperature_c DESC NULLS LAST,
   rotational_speed_rpm DESC NULLS LAST, torque_nm DESC NULLS LAST, tool_wear_min DESC NULLS LAST,

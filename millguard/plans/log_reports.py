@@ -24,7 +24,7 @@ from millguard.sources.log import log_row_struct, newest_first, read_log
 CRITICAL = 0.7
 WARNING = 0.5
 
-# Reference SQL (DuckDB) over the table ``predictions_log``.
+# Equivalent SQL (DuckDB) over the table ``predictions_log``, used to test these jobs.
 EVENT_DATE_SQL = "CAST(timezone('UTC', timestamp_utc) AS DATE)"
 
 LOG_CLASSIFICATION_REPORT_SQL = """

@@ -16,7 +16,7 @@ from millguard.sources.readings import (
     unique_readings,
 )
 
-# Reference SQL (DuckDB) for the readings jobs. ``readings`` is the raw table.
+# Equivalent SQL (DuckDB) for the readings jobs, used to test them. ``readings`` is the raw table.
 # Distinct rows, then only udis with a single distinct row.
 UNIQUE_READINGS_CTE = """
 d AS (

@@ -15,6 +15,7 @@ from millguard.sources.readings import eligible_readings, read_readings
 
 WINDOW_HOURS = 24
 
+# Equivalent SQL (DuckDB) over ``predictions_log``, used to test these jobs.
 MACHINE_RISK_TREND_SQL = """
 WITH h AS (
   SELECT machine_id, timezone('UTC', date_trunc('hour', timezone('UTC', timestamp_utc))) AS hour_start,

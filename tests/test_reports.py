@@ -1,4 +1,4 @@
-"""Jobs without reference SQL: approximate reports against exact values,
+"""Jobs without equivalent SQL: approximate reports against exact values,
 round trips, and brute-force recomputation on small inputs."""
 
 import json

@@ -48,6 +48,7 @@ def test_stream_alert_status(spark):
 
 
 def log_rows(spark, rows):
+    """A prediction log built from rows made up for the test."""
     return spark.createDataFrame(rows, LOG)
 
 

@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL, on the regular and the odd tables
+"""Each job against its equivalent DuckDB SQL, on the regular and the odd tables
 (nulls, NaN, repeated rows and repeated keys)."""
 
 import os
