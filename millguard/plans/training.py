@@ -63,10 +63,11 @@ def evaluate(spark: SparkSession, readings: DataFrame, frame: DataFrame, model)
     """One row of counts and held-out quality for a fitted model. Each metric
     is a distributed aggregate; only its one-row result reaches the driver."""
     test = frame.where(F.col("split") == "test")
-    scored = training.model_probability(model, test, ["machine_failure"])
+    scored = training.model_probability(model, test, ["machine_failure"]).persist()
     predicted = scored.withColumn("prediction", failure_flag(F.col("probability")))
     auc = metrics.roc_auc(scored, "machine_failure", "probability").first()
     report = metrics.classification_report(predicted, "machine_failure", "prediction").where(F.col("label") == "1").first()
+    scored.unpersist()
     counts = frame.agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("machine_failure") == 1).alias("failures"),
