@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
+    "timeZone": "UTC",
 }
 
 

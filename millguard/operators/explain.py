@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from millguard.operators.trees import TreeEnsemble, feature_matrix, missing_sensor, spread
 from millguard.schemas import FEATURE_LABELS, FEATURES
+from millguard.session import ship_package
 
 CONTRIB_COLUMNS = [f"contrib_{name}" for name in FEATURES]
 _ROW_CHUNK = 1024
@@ -179,6 +180,7 @@ def explain(df: DataFrame, ensemble: TreeEnsemble, keep: list[str], features: li
     """``keep`` columns plus base_value, the eight contrib_* columns and log_odds
     for each row of ``df``; ``features`` names its eight feature columns in
     model order. All are NULL for rows with a missing sensor feature."""
+    ship_package(df.sparkSession)
     tables = df.sparkSession.sparkContext.broadcast(ShapTables.build(ensemble))
     numeric = ["base_value", *CONTRIB_COLUMNS, "log_odds"]
     out_schema = T.StructType(

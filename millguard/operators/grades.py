@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millguard.session import ship_package
+
 
 def _clean_grade(value):
     if value is None:
@@ -31,6 +33,7 @@ def failure_summary_by_grade(unique: DataFrame) -> DataFrame:
     Counts are first taken per raw ``type`` string (partial aggregation, a
     handful of distinct values), the Python normalizer runs on that small
     table only, and the counts are then summed per grade."""
+    ship_package(unique.sparkSession)
     per_raw = unique.groupBy("type").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("machine_failure") == 1).alias("failures"),

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from millguard.schemas import FEATURES, SENSOR_FEATURES, TREE_NODE_COLUMNS
+from millguard.session import ship_package
 
 MAX_NODES = 200_000
 
@@ -199,6 +200,7 @@ def score(df: DataFrame, ensemble: TreeEnsemble, keep: list[str], features: list
     """``keep`` columns plus ``log_odds`` and ``probability`` (unrounded) for each
     row of ``df``; ``features`` names its eight feature columns in model order.
     Both outputs are NULL when a sensor feature is missing."""
+    ship_package(df.sparkSession)
     arrays = df.sparkSession.sparkContext.broadcast(ensemble.arrays())
     out_schema = T.StructType(
         [df.schema[c] for c in keep]

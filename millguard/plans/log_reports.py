@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millguard.functions.encode import encode_json
 from millguard.functions.rules import alert_reason, health_status
+from millguard.functions.time import utc_date, utc_hour
 from millguard.operators import metrics
 from millguard.plans.dashboard import ALERT_REASON_SQL, NEWEST_FIRST_SQL
 from millguard.schemas import LOG_COLUMNS
@@ -163,8 +164,8 @@ SELECT *, {EVENT_DATE_SQL} AS event_date, 'batch-0001' AS write_id FROM predicti
 
 
 def event_date():
-    """UTC calendar date of the prediction (the session time zone is UTC)."""
-    return F.to_date(F.col("timestamp_utc"))
+    """UTC calendar date of the prediction."""
+    return utc_date(F.col("timestamp_utc"))
 
 
 # Operators ----------------------------------------------------------------
@@ -229,7 +230,7 @@ def recent_per_machine(log: DataFrame, n: int = 100) -> DataFrame:
 
 def hourly(log: DataFrame) -> DataFrame:
     p = F.col("ml_failure_probability")
-    return log.groupBy(F.date_trunc("hour", F.col("timestamp_utc")).alias("hour_start")).agg(
+    return log.groupBy(utc_hour(F.col("timestamp_utc")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(p).alias("scored_rows"),
         F.avg(p).alias("mean_probability"),

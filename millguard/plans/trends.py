@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millguard.functions.rules import failure_flag
+from millguard.functions.time import utc_date, utc_hour
 from millguard.operators import metrics
 from millguard.operators.grades import normalize_grade
+from millguard.session import ship_package
 from millguard.plans.model import load_model, probabilities_of, rescore_log
 from millguard.sources.log import read_log
 from millguard.sources.readings import eligible_readings, read_readings
@@ -41,7 +43,7 @@ def risk_trend(log: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
     p = F.col("ml_failure_probability")
     hourly = (
         log.where(F.col("machine_id").isNotNull())
-        .groupBy("machine_id", F.date_trunc("hour", F.col("timestamp_utc")).alias("hour_start"))
+        .groupBy("machine_id", utc_hour(F.col("timestamp_utc")).alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("predictions"),
             F.count(p).alias("scored"),
@@ -67,7 +69,7 @@ def drift_by_day(rescored: DataFrame) -> DataFrame:
     both = F.col("ml_failure_probability").isNotNull() & F.col("rescored_probability").isNotNull()
     diff = F.abs(F.col("rescored_probability") - F.col("ml_failure_probability"))
     return (
-        rescored.groupBy(F.to_date("timestamp_utc").alias("event_date"))
+        rescored.groupBy(utc_date(F.col("timestamp_utc")).alias("event_date"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(both).alias("compared"),
@@ -81,6 +83,7 @@ def drift_by_day(rescored: DataFrame) -> DataFrame:
 def quality_by_grade(scored: DataFrame) -> DataFrame:
     """Confusion counts, precision and recall of class 1 per normalized grade.
     The grade normalizer runs on the distinct raw ``type`` values only."""
+    ship_package(scored.sparkSession)
     grades = scored.select("type").distinct().withColumn("grade", normalize_grade(F.col("type")))
     labeled = scored.join(grades, scored["type"].eqNullSafe(grades["type"]), "left").drop(grades["type"])
     predicted = labeled.withColumn("prediction", failure_flag(F.col("probability")))
@@ -153,7 +156,7 @@ def critical_episodes(log: DataFrame, critical: float = 0.7) -> DataFrame:
     rows = (
         log.where(F.col("machine_id").isNotNull())
         .withColumn("_crit", F.coalesce(p > F.lit(critical), F.lit(False)))
-        .withColumn("_b", F.date_trunc("hour", F.col("timestamp_utc")))
+        .withColumn("_b", utc_hour(F.col("timestamp_utc")))
     )
     in_hour = Window.partitionBy("machine_id", "_b").orderBy(*oldest_first())
     upto = in_hour.rowsBetween(Window.unboundedPreceding, 0)

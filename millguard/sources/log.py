@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millguard.functions.time import utc_date
 from millguard.schemas import LOG, LOG_COLUMNS
 from millguard.sources.tables import read_table
 
@@ -70,7 +71,7 @@ def append_log(df: DataFrame, path: str, write_id) -> bool:
         if rows.isEmpty():
             return False
         (
-            rows.withColumn("event_date", F.to_date("timestamp_utc"))
+            rows.withColumn("event_date", utc_date(F.col("timestamp_utc")))
             .select(*LOG_COLUMNS, "event_date", "write_id")
             .hint("rebalance", "event_date", "write_id")
             .write.mode("overwrite")
@@ -95,7 +96,7 @@ def compact_log(log: DataFrame, path: str) -> None:
     (
         log.select(*LOG_COLUMNS)
         .distinct()
-        .withColumn("event_date", F.to_date("timestamp_utc"))
+        .withColumn("event_date", utc_date(F.col("timestamp_utc")))
         .hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

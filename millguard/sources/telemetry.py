@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millguard.functions.numeric import nan_to_null
+from millguard.functions.time import utc_date
 from millguard.schemas import MESSAGE_BODY, TELEMETRY
 from millguard.sources.tables import read_table, stream_table
 
@@ -121,4 +122,4 @@ def invalid(parsed: DataFrame) -> DataFrame:
 
 def event_date(ts: Column | None = None) -> Column:
     """UTC date of the message's own time (not of its publish time)."""
-    return F.to_date(ts if ts is not None else F.col("timestamp_utc"))
+    return utc_date(ts if ts is not None else F.col("timestamp_utc"))

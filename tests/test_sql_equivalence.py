@@ -48,3 +48,20 @@ def test_job_matches_sql(spark, job, sql, dataset):
     if not os.path.isdir(data_dir):
         pytest.skip(f"{dataset} not available")
     assert_same(job(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (log_reports.daily_health_summary, log_reports.DAILY_HEALTH_SUMMARY_SQL),
+    (log_reports.hourly_probability, log_reports.HOURLY_PROBABILITY_SQL),
+    (log_reports.machine_daily_risk, log_reports.MACHINE_DAILY_RISK_SQL),
+], ids=["daily_health_summary", "hourly_probability", "machine_daily_risk"])
+def test_days_and_hours_are_utc_in_any_session_zone(spark, job, sql):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        result = job(spark, data_dir)
+        rows = result.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert_same(spark.createDataFrame(rows, result.schema), sql, data_dir)
