@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millguard.operators import features, grades, metrics
-from millguard.schemas import READING_COLUMNS, USED_READING_COLUMNS
+from millguard.schemas import USED_READING_COLUMNS
 from millguard.session import work_dir
 from millguard.sources.readings import (
     eligible_readings,
@@ -162,8 +162,3 @@ def ingest_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ingest(read_readings(spark, data_dir), out_dir)
     return spark.read.parquet(f"{out_dir}/clean").select(*USED_READING_COLUMNS)
 
-
-__all__ = [
-    "normalize_readings", "feature_table", "complete_readings", "dataset_summary",
-    "failure_summary_by_type", "invalid_readings", "ingest", "ingest_readings", "READING_COLUMNS",
-]
