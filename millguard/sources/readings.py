@@ -46,9 +46,9 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     not fail the job. Missing optional columns become NULL; extra columns are
     ignored; the file must exist."""
     from millguard.functions.numeric import as_double, as_long
-    from millguard.sources.tables import _exists
+    from millguard.sources.tables import path_exists
 
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"export {path} not found")
     raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
     cols = []

@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """The path of table ``name`` in ``data_dir``; raises if it is missing."""
     base = data_dir.rstrip("/")
     for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
-        if _exists(spark, candidate):
+        if path_exists(spark, candidate):
             return candidate
     raise FileNotFoundError(f"table {name!r} not found in {data_dir}")
 

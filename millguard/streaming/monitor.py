@@ -18,7 +18,7 @@ from millguard.plans.dashboard import RECENT_LIMIT, recent, snapshot
 from millguard.schemas import LOG
 from millguard.session import work_dir
 from millguard.sources.tables import stream_table
-from millguard.streaming.runner import DRAIN, drain, latest_version, start
+from millguard.streaming.runner import DRAIN, drain, latest_version, previous_version, start
 
 
 def start_monitor(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
@@ -29,7 +29,7 @@ def start_monitor(log_stream: DataFrame, out: str, checkpoint: str, trigger: dic
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         newest = recent(batch, n)
-        carried = latest_version(spark, f"{out}/recent", before=batch_id)
+        carried = previous_version(spark, f"{out}/recent", batch_id)
         merged = newest if carried is None else newest.unionByName(carried)
         recent(merged, n).write.mode("overwrite").parquet(f"{out}/recent/batch_id={batch_id}")
         kept = spark.read.parquet(f"{out}/recent/batch_id={batch_id}")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millguard.sources.tables import path_exists as _exists
+
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 DRAIN = {"availableNow": True}
 
@@ -29,14 +31,24 @@ def drain(query: StreamingQuery) -> None:
 
 def batch_versions(spark: SparkSession, path: str) -> DataFrame | None:
     """A folder of ``batch_id=N`` partitions, or None if nothing was written yet."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    if not _exists(spark, path):
         return None
     return spark.read.parquet(path)
 
 
+def previous_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The version written by the batch before ``batch_id``.
+
+    Every micro-batch of the jobs that keep versions writes one, so the
+    previous batch's folder is read directly, without listing the growing
+    folder of versions; only if it is absent (for example after the folder was
+    pruned) does this fall back to the newest older version."""
+    direct = f"{path}/batch_id={batch_id - 1}"
+    if batch_id > 0 and _exists(spark, direct):
+        return spark.read.parquet(direct)
+    return latest_version(spark, path, before=batch_id)
+
+
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows of the newest ``batch_id`` partition (below ``before`` if given)."""
     versions = batch_versions(spark, path)

@@ -32,7 +32,7 @@ from millguard.session import work_dir
 from millguard.sources import log as logio
 from millguard.sources import telemetry as tm
 from millguard.sources.topic import publish
-from millguard.streaming.runner import DRAIN, batch_versions, drain, latest_version, start
+from millguard.streaming.runner import DRAIN, batch_versions, drain, latest_version, previous_version, start
 
 REDELIVERY_WINDOW = "1 day"
 SCORED_OUTPUT = [
@@ -131,7 +131,7 @@ def start_machine_status(telemetry: DataFrame, model: TreeEnsemble, out: str, ch
             health_status(F.col("latest.ml_failure_probability")).alias("health_status"),
             F.col("messages").cast("bigint").alias("messages"),
         )
-        previous = latest_version(spark, out, before=batch_id)
+        previous = previous_version(spark, out, batch_id)
         table = updates if previous is None else previous.join(updates.select("machine_id"), "machine_id", "left_anti").unionByName(updates)
         table.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
