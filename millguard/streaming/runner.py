@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millguard.sources.tables import path_exists as _exists
+from millguard.sources.tables import path_exists
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 DRAIN = {"availableNow": True}
@@ -31,7 +31,7 @@ def drain(query: StreamingQuery) -> None:
 
 def batch_versions(spark: SparkSession, path: str) -> DataFrame | None:
     """A folder of ``batch_id=N`` partitions, or None if nothing was written yet."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path)
 
@@ -44,7 +44,7 @@ def previous_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     folder of versions; only if it is absent (for example after the folder was
     pruned) does this fall back to the newest older version."""
     direct = f"{path}/batch_id={batch_id - 1}"
-    if batch_id > 0 and _exists(spark, direct):
+    if batch_id > 0 and path_exists(spark, direct):
         return spark.read.parquet(direct)
     return latest_version(spark, path, before=batch_id)
 
