@@ -72,7 +72,17 @@ def save(model: GBTClassificationModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load(path: str) -> GBTClassificationModel:
+def load(path: str, missing_ok: bool = False) -> GBTClassificationModel | None:
+    """Load a saved model; with ``missing_ok``, a missing model gives None
+    (callers then skip scoring) instead of an error."""
+    if missing_ok:
+        from pyspark.sql import SparkSession
+
+        from millguard.sources.tables import path_exists
+
+        spark = SparkSession.getActiveSession()
+        if spark is not None and not path_exists(spark, f"{path}/metadata"):
+            return None
     return GBTClassificationModel.load(path)
 
 

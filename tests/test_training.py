@@ -77,3 +77,11 @@ def test_click_batches_rows(spark, sf001, scratch):
     seen = Counter((r["refresh_id"], r["seq"]) for r in rows)
     assert max(seen.values()) == 1
     assert all(0 <= r["ml_failure_probability"] <= 1 for r in rows)
+
+
+def test_missing_model_is_none_when_allowed(spark, scratch):
+    from millguard.operators import training as ops
+
+    assert ops.load(os.path.join(scratch, "no-model-here"), missing_ok=True) is None
+    with pytest.raises(Exception):
+        ops.load(os.path.join(scratch, "no-model-here"))
