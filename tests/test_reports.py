@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millguard.operators import metrics
 from millguard.plans import log_reports, model as model_jobs, readings
+from millguard.sources.readings import read_readings
 from millguard.schemas import FEATURES, LOG_COLUMNS, MESSAGE_BODY
 from tests.conftest import data_root
 
@@ -148,3 +149,16 @@ def test_features_of_the_example_reading(spark):
     assert rows[2]["is_high_speed_anomalous"] == 1.0 and rows[2]["is_critical_wear_risk"] == 0.0
     assert rows[3]["is_high_speed_anomalous"] == 0.0 and rows[3]["is_critical_wear_risk"] == 0.0
     assert list(FEATURES) == [c for c in feature_table(df).columns if c not in ("udi", "has_failed")]
+
+
+def test_ingest_reports_every_distinct_row_once(spark, sf001, scratch):
+    counts = readings.ingest(read_readings(spark, sf001), os.path.join(scratch, "ingest"))
+    distinct = spark.read.parquet(os.path.join(sf001, "readings.parquet")).distinct().count()
+    assert sum(counts.values()) == distinct
+    assert set(counts) <= {"clean", "conflicting_udi", "incomplete"}
+
+
+def test_sampled_batch_scoring(spark, sf001, scratch):
+    rows = model_jobs.score_batch(spark, sf001, log_dir=os.path.join(scratch, "sampled"), n=10).collect()
+    assert len(rows) == 10
+    assert len({r["timestamp_utc"] for r in rows}) == 10

@@ -204,3 +204,28 @@ def test_monitor_matches_snapshot_after_restart(spark, sf001):
     got = monitor.current_snapshot(spark, out).collect()
     expected = dashboard.status_snapshot(spark, sf001).collect()
     assert got == expected
+
+
+def test_replay_publishes_each_reading_once(spark, sf001):
+    import json
+    import math
+
+    from millguard.streaming import replay
+
+    out = replay.telemetry_stream(spark, sf001).collect()
+    ids = [r["machine_id"] for r in out]
+    assert len(ids) == len(set(ids))
+    raw = {r["udi"]: r for r in spark.read.parquet(os.path.join(sf001, "readings.parquet")).collect()}
+    masked = 0
+    for r in out:
+        body = json.loads(bytes(r["value"]).decode("utf-8"))
+        assert body["machine_id"] == r["machine_id"] and len(body) == 10
+        k = raw[r["machine_id"]]["air_temperature_k"]
+        if k is None or math.isnan(k):
+            assert r["air_temperature_c"] is None
+        else:
+            assert abs(r["air_temperature_c"] - (k - 273.15)) <= 0.055 + 1e-9
+        if r["tool_wear_min"] is None and raw[r["machine_id"]]["tool_wear_min"] is not None:
+            masked += 1
+    n = len(out)
+    assert abs(masked - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
