@@ -32,7 +32,7 @@ from millguard.session import work_dir
 from millguard.sources import log as logio
 from millguard.sources import telemetry as tm
 from millguard.sources.topic import publish
-from millguard.streaming.runner import DRAIN, batch_versions, drain, latest_version, previous_version, start
+from millguard.streaming.runner import DRAIN, batch_versions, drain, latest_version, start
 
 REDELIVERY_WINDOW = "1 day"
 SCORED_OUTPUT = [
@@ -108,13 +108,22 @@ def start_health_counts(telemetry: DataFrame, model: TreeEnsemble, out: str, che
     return start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
 
 
+MACHINE_COLUMNS = ["machine_id", "message_id", "timestamp_utc", "ml_failure_probability", "health_status", "messages"]
+
+
 def start_machine_status(telemetry: DataFrame, model: TreeEnsemble, out: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Per machine: the message with the greatest (timestamp_utc, message_id)
-    and the count of distinct valid messages, kept in the state store and
-    merged into a machine table each micro-batch (update mode: only machines
-    whose aggregate changed are rewritten). A late message changes the row only
-    if it is newer, because the aggregate is a max, not the last arrival."""
+    and the count of distinct valid messages, kept in the state store. A late
+    message changes the row only if it is newer, because the aggregate is a
+    max, not the last arrival.
+
+    The table is merge-on-read: each micro-batch writes, under its batch id,
+    only the machines whose aggregate changed (update mode), each with its
+    complete current values; :func:`read_machine_table` takes every machine's
+    row from its highest batch id. A batch therefore costs in proportion to
+    the machines it touched, not to the table, and a retried batch replaces
+    its own folder."""
     scored = scored_messages(valid_unique(telemetry), model)
     latest = scored.groupBy("machine_id").agg(
         F.max(F.struct("timestamp_utc", "message_id", "ml_failure_probability")).alias("latest"),
@@ -122,7 +131,6 @@ def start_machine_status(telemetry: DataFrame, model: TreeEnsemble, out: str, ch
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         updates = batch.select(
             "machine_id",
             F.col("latest.message_id").alias("message_id"),
@@ -131,13 +139,25 @@ def start_machine_status(telemetry: DataFrame, model: TreeEnsemble, out: str, ch
             health_status(F.col("latest.ml_failure_probability")).alias("health_status"),
             F.col("messages").cast("bigint").alias("messages"),
         )
-        previous = previous_version(spark, out, batch_id)
-        table = updates if previous is None else previous.join(updates.select("machine_id"), "machine_id", "left_anti").unionByName(updates)
-        table.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        updates.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     return start(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger)
 
 
+def read_machine_table(spark: SparkSession, out: str) -> DataFrame | None:
+    """The machine table: each machine's row from the highest batch that wrote
+    it (one aggregate with partial aggregation), or None before the first batch."""
+    versions = batch_versions(spark, out)
+    if versions is None:
+        return None
+    row = F.struct(*[F.col(c) for c in MACHINE_COLUMNS[1:]])
+    return (
+        versions.groupBy("machine_id")
+        .agg(F.max_by(row, F.col("batch_id")).alias("r"))
+        .select("machine_id", "r.*")
+    )
+
+
 def start_delivery(telemetry: DataFrame, model: TreeEnsemble, log_path: str, topic_path: str, checkpoint: str,
                    writer: str = "stream", trigger: dict | None = None) -> StreamingQuery:
     """Deliver scored telemetry to the prediction log and the scored topic.
@@ -245,7 +265,7 @@ def machine_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "machine_status_upsert")
     drain(start_machine_status(_source(spark, data_dir), load_model(spark, data_dir), f"{base}/out",
                                f"{base}/checkpoint", DRAIN))
-    final = latest_version(spark, f"{base}/out")
+    final = read_machine_table(spark, f"{base}/out")
     if final is None:
         return spark.createDataFrame(
             [], "machine_id bigint, message_id string, timestamp_utc timestamp, ml_failure_probability double, "

@@ -173,7 +173,7 @@ def test_alerts_counts_and_machine_table_match_batch(spark, sf001, flagging_mode
     assert counts == expected
 
     drain(st.start_machine_status(source(), flagging_model, f"{work}/machines", f"{work}/ck4", DRAIN))
-    table = {r["machine_id"]: r for r in latest_version(spark, f"{work}/machines").collect()}
+    table = {r["machine_id"]: r for r in st.read_machine_table(spark, f"{work}/machines").collect()}
     newest = scored.groupBy("machine_id").agg(
         F.max(F.struct("timestamp_utc", "message_id")).alias("m"), F.count("*").alias("n")
     ).collect()
@@ -229,3 +229,32 @@ def test_replay_publishes_each_reading_once(spark, sf001):
             masked += 1
     n = len(out)
     assert abs(masked - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
+
+
+def test_machine_table_over_many_batches_and_a_restart(spark, sf001, flagging_model):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = spark.read.parquet(os.path.join(sf001, "telemetry.parquet"))
+    paths = split_by_publish_time(spark, raw, 4, os.path.join(work, "parts"))
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    out, ck = os.path.join(work, "machines"), os.path.join(work, "ck")
+
+    def run():
+        stream = spark.readStream.schema(TELEMETRY).option("maxFilesPerTrigger", 1).parquet(source)
+        drain(st.start_machine_status(stream, flagging_model, out, ck, DRAIN))
+
+    feed(paths[:2], source)
+    run()
+    forget_last_commit(ck)
+    run()
+    feed(paths[2:], source)
+    run()
+    scored = telemetry.scored_messages(telemetry.unique_valid_messages(spark, sf001), flagging_model)
+    expected = {
+        r["machine_id"]: (r["m"]["message_id"], r["n"])
+        for r in scored.groupBy("machine_id").agg(
+            F.max(F.struct("timestamp_utc", "message_id")).alias("m"), F.count("*").alias("n")
+        ).collect()
+    }
+    got = {r["machine_id"]: (r["message_id"], r["messages"]) for r in st.read_machine_table(spark, out).collect()}
+    assert got == expected
