@@ -162,3 +162,20 @@ def test_sampled_batch_scoring(spark, sf001, scratch):
     rows = model_jobs.score_batch(spark, sf001, log_dir=os.path.join(scratch, "sampled"), n=10).collect()
     assert len(rows) == 10
     assert len({r["timestamp_utc"] for r in rows}) == 10
+
+
+def test_compaction_is_idempotent_and_empty_appends_write_nothing(spark, sf001, scratch):
+    from millguard.schemas import LOG
+    from millguard.sources import log as logio
+
+    first = os.path.join(scratch, "compact-1")
+    second = os.path.join(scratch, "compact-2")
+    logio.compact_log(logio.read_log(spark, sf001), first)
+    once = logio.read_log_folder(spark, first).select(*LOG_COLUMNS)
+    logio.compact_log(once, second)
+    twice = logio.read_log_folder(spark, second).select(*LOG_COLUMNS)
+    assert once.count() == twice.count()
+    assert once.exceptAll(twice).count() == 0
+    empty_target = os.path.join(scratch, "empty-append")
+    assert logio.append_log(spark.createDataFrame([], LOG), empty_target, "w") is False
+    assert not os.path.exists(empty_target)
