@@ -83,51 +83,66 @@ def confusion_by(df: DataFrame, keys: list, label: str, prediction: str) -> Data
     )
 
 
-def roc_auc(df: DataFrame, label: str, score: str, digits: int = 4) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str, digits: int = 4, keys: list[str] = ()) -> DataFrame:
     """Exact ROC area: the share of (positive, negative) pairs where the positive
-    scores higher, ties counting one half. One row: positives, negatives, roc_auc.
+    scores higher, ties counting one half. One row (per group of ``keys``, if
+    given): positives, negatives, roc_auc.
 
     Rows are first reduced to one row per distinct score (partial aggregation),
     then the count of negatives below each score comes from a two-level prefix
     sum: within coarse score buckets by a window partitioned by bucket, and
-    across buckets by a window over a table of at most 65,537 bucket totals.
+    across buckets by a window over at most 65,537 bucket totals per group.
     No global sort and no single-task window over the data. The area is a ratio
     of exact integers (doubled to keep the half counts whole)."""
+    keys = list(keys)
     y, s = F.col(label), F.col(score)
     per_score = (
         df.where(y.isNotNull() & s.isNotNull())
-        .groupBy(s.alias("score"))
+        .groupBy(*keys, s.alias("score"))
         .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
         .withColumn(
             "bucket",
             F.least(F.greatest(F.floor(F.col("score") * _AUC_BUCKETS), F.lit(-1)), F.lit(_AUC_BUCKETS)),
         )
     )
-    buckets = per_score.groupBy("bucket").agg(F.sum("neg").alias("bucket_neg"))
+    buckets = per_score.groupBy(*keys, "bucket").agg(F.sum("neg").alias("bucket_neg"))
     buckets = buckets.withColumn(
         "neg_before_bucket",
         F.coalesce(
-            F.sum("bucket_neg").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("bucket_neg").over(
+                Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+            ),
             F.lit(0),
         ),
-    ).select("bucket", "neg_before_bucket")
-    within = Window.partitionBy("bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    ).select(*keys, "bucket", "neg_before_bucket")
+    within = Window.partitionBy(*keys, "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    # Without keys the bucket table has at most 65,537 rows, so it is broadcast;
+    # with keys its size grows with the groups and adaptive execution decides.
+    renamed = buckets.select(
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], F.col("bucket").alias("_bucket"),
+        "neg_before_bucket",
+    )
+    lookup = renamed if keys else F.broadcast(renamed)
+    scored = per_score.withColumn("neg_before_in_bucket", F.coalesce(F.sum("neg").over(within), F.lit(0)))
+    match = scored["bucket"] == lookup["_bucket"]
+    for i, k in enumerate(keys):
+        match = match & scored[k].eqNullSafe(lookup[f"_key_{i}"])
     ranked = (
-        per_score.withColumn("neg_before_in_bucket", F.coalesce(F.sum("neg").over(within), F.lit(0)))
-        .join(F.broadcast(buckets), "bucket")
+        scored.join(lookup, match)
         .select(
-            "pos", "neg",
+            *keys, "pos", "neg",
             (F.col("pos") * (2 * (F.col("neg_before_bucket") + F.col("neg_before_in_bucket")) + F.col("neg")))
             .alias("twice_wins"),
         )
     )
-    totals = ranked.agg(
+    totals = ranked.groupBy(*keys).agg(
         F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"),
         F.coalesce(F.sum("twice_wins"), F.lit(0)).alias("twice_wins"),
     )
     auc = F.col("twice_wins").cast("double") / (F.lit(2.0) * F.col("positives") * F.col("negatives"))
     return totals.select(
+        *keys,
         "positives",
         "negatives",
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0), round_to(auc, digits)).alias("roc_auc"),

@@ -81,17 +81,22 @@ def drift_by_day(rescored: DataFrame) -> DataFrame:
 
 
 def quality_by_grade(scored: DataFrame) -> DataFrame:
-    """Confusion counts, precision and recall of class 1 per normalized grade.
-    The grade normalizer runs on the distinct raw ``type`` values only."""
+    """Confusion counts, precision, recall and F1 of class 1, and the exact ROC
+    area, per normalized grade. The grade normalizer runs on the distinct raw
+    ``type`` values only."""
     ship_package(scored.sparkSession)
     grades = scored.select("type").distinct().withColumn("grade", normalize_grade(F.col("type")))
     labeled = scored.join(grades, scored["type"].eqNullSafe(grades["type"]), "left").drop(grades["type"])
     predicted = labeled.withColumn("prediction", failure_flag(F.col("probability")))
     counts = metrics.confusion_by(predicted, ["grade"], "machine_failure", "prediction")
-    return counts.withColumn(
+    counts = counts.withColumn(
         "f1", F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")),
                          F.lit(0.0))
     )
+    auc = metrics.roc_auc(labeled, "machine_failure", "probability", keys=["grade"]).select(
+        F.col("grade").alias("_grade"), "roc_auc"
+    )
+    return counts.join(auc, counts["grade"].eqNullSafe(auc["_grade"]), "left").drop("_grade")
 
 
 def machine_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,3 +179,15 @@ def test_compaction_is_idempotent_and_empty_appends_write_nothing(spark, sf001,
     empty_target = os.path.join(scratch, "empty-append")
     assert logio.append_log(spark.createDataFrame([], LOG), empty_target, "w") is False
     assert not os.path.exists(empty_target)
+
+
+def test_grouped_auc_matches_pairs(spark):
+    # Made-up scores: two groups, ties across labels, a group with one class only.
+    rows = [("a", 1, 0.9), ("a", 0, 0.9), ("a", 0, 0.2), ("a", 1, 0.4), ("b", 1, 0.3), ("b", 1, 0.8),
+            (None, 0, 0.1), (None, 1, 0.7), (None, 0, 0.7)]
+    df = spark.createDataFrame(rows, "g string, y int, s double")
+    got = {r["g"]: r for r in metrics.roc_auc(df, "y", "s", keys=["g"]).collect()}
+    for g in ("a", None):
+        expected = exact_auc([(y, s) for gg, y, s in rows if gg == g])
+        assert got[g]["roc_auc"] == pytest.approx(round(expected, 4))
+    assert got["b"]["roc_auc"] is None and got["b"]["positives"] == 2
