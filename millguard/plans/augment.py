@@ -73,7 +73,7 @@ def split_readings(readings: DataFrame, test_share: float = 0.2, seed: int = SEE
     )
 
 
-def telemetry_fields(unique: DataFrame, at: Column, amplitude: float | None, mask_rate: float | None,
+def telemetry_fields(at: Column, amplitude: float | None, mask_rate: float | None,
                      seed: int = SEED) -> list[Column]:
     """The ten telemetry fields of each reading stamped ``at``; noise and dropped
     wear values are applied when ``amplitude`` / ``mask_rate`` are given."""
@@ -148,5 +148,5 @@ def mask_tool_wear(spark: SparkSession, data_dir: str, rate: float = 0.01, seed:
 def telemetry_records(spark: SparkSession, data_dir: str, at=DEFAULT_AT) -> DataFrame:
     """The ten-field telemetry message of every reading, without noise, as JSON."""
     unique = unique_readings(read_readings(spark, data_dir))
-    fields = telemetry_fields(unique, F.lit(at), None, None)
+    fields = telemetry_fields(F.lit(at), None, None)
     return with_message(unique.select(*fields)).select("machine_id", "value")

@@ -32,7 +32,7 @@ def start_replay(readings_stream: DataFrame, topic: str, checkpoint: str, trigge
                  seed: int = SEED) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
         unique = unique_readings(batch)
-        fields = telemetry_fields(unique, F.current_timestamp(), AMPLITUDE, MASK_RATE, seed)
+        fields = telemetry_fields(F.current_timestamp(), AMPLITUDE, MASK_RATE, seed)
         messages = with_message(unique.select(*fields))
         messages.write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
 
