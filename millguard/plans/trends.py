@@ -3,7 +3,7 @@ per machine, model drift, and model quality per product grade."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millguard.functions.rules import failure_flag
@@ -139,47 +139,41 @@ FROM r WHERE crit GROUP BY machine_id, rn - rc
 """
 
 
-def critical_episodes(log: DataFrame, critical: float = 0.7) -> DataFrame:
-    """Maximal runs of consecutive CRITICAL predictions (stored probability above
-    ``critical``) per machine, in the log's order (oldest first, ties broken by
-    the other columns); a non-critical or unscored prediction ends a run.
+def run_rows(log: DataFrame, flag: Column) -> DataFrame:
+    """The rows of machines' logs (oldest first, ties broken by the other
+    columns) where ``flag`` holds, each with the key (machine_id, _anchor,
+    _local) of the maximal run of consecutive flagged rows it belongs to.
 
     Two levels, so no task holds a whole machine's history:
     1. Inside each (machine, hour), one ordered window numbers the rows and
-       counts status changes; the running count names each local run. Both come
+       counts flag changes; the running count names each local run. Both come
        from a single sort, so exact duplicate rows cannot be ordered two ways.
        A run notes whether it touches the hour's first or last row.
     2. Per machine, a table of its non-empty hours (one row per hour, even for
-       a machine with a third of the log) links an hour that ends critical to
-       the next one that starts critical. Each linked chain gets the hour where
+       a machine with a third of the log) links an hour that ends flagged to
+       the next one that starts flagged. Each linked chain gets the hour where
        it began as its anchor, by a running maximum over that small table.
-    Runs are then grouped by (machine, anchor) for chains, or by their own local
-    key for runs inside one hour."""
+    Runs inside one hour keep their own local key instead."""
     from millguard.sources.log import oldest_first
 
-    p = F.col("ml_failure_probability")
     rows = (
         log.where(F.col("machine_id").isNotNull())
-        .withColumn("_crit", F.coalesce(p > F.lit(critical), F.lit(False)))
+        .withColumn("_flag", F.coalesce(flag, F.lit(False)))
         .withColumn("_b", utc_hour(F.col("timestamp_utc")))
     )
     in_hour = Window.partitionBy("machine_id", "_b").orderBy(*oldest_first())
     upto = in_hour.rowsBetween(Window.unboundedPreceding, 0)
-    changed = F.when(F.lag("_crit").over(in_hour).eqNullSafe(F.col("_crit")), F.lit(0)).otherwise(F.lit(1))
+    changed = F.when(F.lag("_flag").over(in_hour).eqNullSafe(F.col("_flag")), F.lit(0)).otherwise(F.lit(1))
     ranked = (
         rows.withColumn("_rn", F.row_number().over(in_hour))
         .withColumn("_chg", changed)
         .withColumn("_g", F.sum("_chg").over(upto))
         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("machine_id", "_b")))
     )
+    flagged = ranked.where(F.col("_flag"))
     runs = (
-        ranked.where(F.col("_crit"))
-        .groupBy("machine_id", "_b", "_g")
-        .agg(
-            F.min("_rn").alias("_first"), F.max("_rn").alias("_last"), F.max("_n").alias("_n"),
-            F.min("timestamp_utc").alias("start"), F.max("timestamp_utc").alias("end"),
-            F.count(F.lit(1)).alias("rows"), F.max(p).alias("peak"),
-        )
+        flagged.groupBy("machine_id", "_b", "_g")
+        .agg(F.min("_rn").alias("_first"), F.max("_rn").alias("_last"), F.max("_n").alias("_n"))
         .withColumn("_touch_start", F.col("_first") == 1)
         .withColumn("_touch_end", F.col("_last") == F.col("_n"))
     )
@@ -203,22 +197,102 @@ def critical_episodes(log: DataFrame, critical: float = 0.7) -> DataFrame:
     hours = hours.withColumn(
         "_anchor_end", F.when(F.col("_through") == 1, F.col("_anchor_start")).otherwise(F.col("_b"))
     ).select("machine_id", "_b", "_anchor_start", "_anchor_end")
+    keys = (
+        runs.join(hours, ["machine_id", "_b"])
+        .withColumn(
+            "_anchor",
+            F.when(F.col("_touch_start"), F.col("_anchor_start")).when(F.col("_touch_end"), F.col("_anchor_end")),
+        )
+        .withColumn("_local", F.when(F.col("_anchor").isNull(), F.struct("_b", "_g")))
+        .select("machine_id", "_b", "_g", "_anchor", "_local")
+    )
+    return flagged.join(keys, ["machine_id", "_b", "_g"])
+
 
-    keyed = runs.join(hours, ["machine_id", "_b"]).withColumn(
-        "_anchor",
-        F.when(F.col("_touch_start"), F.col("_anchor_start")).when(F.col("_touch_end"), F.col("_anchor_end")),
-    ).withColumn(
-        "_local", F.when(F.col("_anchor").isNull(), F.struct("_b", "_g"))
-    )
-    return keyed.groupBy("machine_id", "_anchor", "_local").agg(
-        F.min("start").alias("episode_start"),
-        F.max("end").alias("episode_end"),
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.max("peak").alias("peak_probability"),
+def critical_episodes(log: DataFrame, critical: float = 0.7) -> DataFrame:
+    """Maximal runs of consecutive CRITICAL predictions (stored probability above
+    ``critical``) per machine, in the log's order (oldest first, ties broken by
+    the other columns); a non-critical or unscored prediction ends a run. See
+    :func:`run_rows` for how runs are found without a per-machine window."""
+    p = F.col("ml_failure_probability")
+    rows = run_rows(log, p > F.lit(critical))
+    return rows.groupBy("machine_id", "_anchor", "_local").agg(
+        F.min("timestamp_utc").alias("episode_start"),
+        F.max("timestamp_utc").alias("episode_end"),
+        F.count(F.lit(1)).alias("rows"),
+        F.max(p).alias("peak_probability"),
     ).drop("_anchor", "_local")
 
 
+def failure_lead_times(log: DataFrame) -> DataFrame:
+    """For every logged true failure (failure_target = 1), whether the model had
+    flagged that prediction (ml_prediction_lead = 1) and, if so, how long before
+    it the unbroken run of flagged predictions containing it began.
+
+    Runs come from :func:`run_rows`; the failure rows are joined to the start
+    time of their run, so each failure costs a lookup, not a scan of its
+    machine's history."""
+    flag = F.col("ml_prediction_lead") == 1
+    rows = run_rows(log, flag)
+    starts = rows.groupBy("machine_id", "_anchor", "_local").agg(F.min("timestamp_utc").alias("first_flag_time"))
+    starts = starts.select(
+        F.col("machine_id").alias("_m"), F.col("_anchor").alias("_a"), F.col("_local").alias("_l"), "first_flag_time"
+    )
+    failures = rows.where(F.col("failure_target") == 1)
+    # A run key has either an anchor hour or a local key, the other being NULL.
+    same_run = (
+        (failures["machine_id"] == starts["_m"])
+        & failures["_anchor"].eqNullSafe(starts["_a"])
+        & failures["_local"].eqNullSafe(starts["_l"])
+    )
+    flagged_failures = (
+        failures.join(starts, same_run)
+        .select(
+            "machine_id", F.col("timestamp_utc").alias("failure_time"), F.lit(True).alias("flagged"),
+            "first_flag_time",
+            ((F.unix_micros("timestamp_utc") - F.unix_micros("first_flag_time")) / F.lit(1e6)).alias("lead_seconds"),
+        )
+    )
+    missed = log.where(
+        F.col("machine_id").isNotNull() & (F.col("failure_target") == 1) & ~F.coalesce(flag, F.lit(False))
+    ).select(
+        "machine_id", F.col("timestamp_utc").alias("failure_time"), F.lit(False).alias("flagged"),
+        F.lit(None).cast("timestamp").alias("first_flag_time"), F.lit(None).cast("double").alias("lead_seconds"),
+    )
+    return flagged_failures.unionByName(missed)
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine, each unbroken run of CRITICAL predictions: start, end, rows
     and peak probability."""
     return critical_episodes(read_log(spark, data_dir))
+
+
+FAILURE_LEAD_TIME_SQL = f"""
+WITH u AS (
+  SELECT *, count(*) AS copies FROM predictions_log WHERE machine_id IS NOT NULL GROUP BY ALL
+),
+r AS (
+  SELECT *, coalesce(ml_prediction_lead = 1, false) AS flag,
+         row_number() OVER (PARTITION BY machine_id ORDER BY {OLDEST_FIRST_SQL}) AS rn,
+         row_number() OVER (PARTITION BY machine_id, coalesce(ml_prediction_lead = 1, false)
+                            ORDER BY {OLDEST_FIRST_SQL}) AS rc
+  FROM u
+),
+i AS (SELECT machine_id, rn - rc AS g, min(timestamp_utc) AS first_flag FROM r WHERE flag GROUP BY 1, 2),
+f AS (
+  SELECT r.machine_id, r.timestamp_utc AS failure_time, r.flag AS flagged,
+         CASE WHEN r.flag THEN i.first_flag END AS first_flag_time,
+         CASE WHEN r.flag THEN (epoch_us(r.timestamp_utc) - epoch_us(i.first_flag)) / 1e6 END AS lead_seconds,
+         r.copies
+  FROM r LEFT JOIN i ON r.flag AND i.machine_id = r.machine_id AND i.g = r.rn - r.rc
+  WHERE r.failure_target = 1
+)
+SELECT machine_id, failure_time, flagged, first_flag_time, lead_seconds
+FROM (SELECT *, unnest(range(copies)) AS copy FROM f)
+"""
+
+
+def machine_failure_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early the model warned before each logged true failure."""
+    return failure_lead_times(read_log(spark, data_dir))

@@ -54,3 +54,9 @@ def test_episodes_stitch_across_hours(spark):
         (r["rows"], r["peak_probability"]) for r in trends.critical_episodes(spark.createDataFrame(rows, LOG)).collect()
     )
     assert got == [(1, 0.99), (5, 0.95)]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_failure_lead_time_matches_sql(spark, dataset):
+    data_dir = os.path.join(data_root(), dataset)
+    assert_same(trends.machine_failure_lead_time(spark, data_dir), trends.FAILURE_LEAD_TIME_SQL, data_dir)
