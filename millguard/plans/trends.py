@@ -296,3 +296,56 @@ FROM (SELECT *, unnest(range(copies)) AS copy FROM f)
 def machine_failure_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early the model warned before each logged true failure."""
     return failure_lead_times(read_log(spark, data_dir))
+
+
+GAP_MINUTES = 60
+
+# Equivalent SQL (DuckDB) over a view ``telemetry_valid`` of the valid messages
+# (message_id, machine_id, timestamp_utc), used to test telemetry_gaps.
+TELEMETRY_GAPS_SQL = """
+WITH m AS (
+  SELECT DISTINCT message_id, machine_id, timestamp_utc FROM telemetry_valid
+),
+s AS (
+  SELECT machine_id, lag(timestamp_utc) OVER (PARTITION BY machine_id ORDER BY timestamp_utc) AS gap_start,
+         timestamp_utc AS gap_end
+  FROM m
+)
+SELECT machine_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 6e7 AS gap_minutes
+FROM s WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 3600000000::BIGINT
+"""
+
+
+def silent_periods(messages: DataFrame, minutes: int = GAP_MINUTES) -> DataFrame:
+    """Per machine, every stretch longer than ``minutes`` between two consecutive
+    valid messages (by message time): gap_start, gap_end and gap_minutes.
+
+    Consecutive messages are either in the same (machine, hour), found with a
+    window inside that hour, or the last message of one non-empty hour and the
+    first of the machine's next non-empty hour, found with a window over a
+    table of one row per machine-hour. No window spans a machine's history."""
+    limit = minutes * 60_000_000
+    m = messages.select("machine_id", "timestamp_utc").withColumn("_b", utc_hour(F.col("timestamp_utc")))
+    in_hour = Window.partitionBy("machine_id", "_b").orderBy("timestamp_utc")
+    inside = m.select(
+        "machine_id", F.lag("timestamp_utc").over(in_hour).alias("gap_start"), F.col("timestamp_utc").alias("gap_end")
+    )
+    hours = m.groupBy("machine_id", "_b").agg(F.min("timestamp_utc").alias("_first"), F.max("timestamp_utc").alias("_last"))
+    across = hours.select(
+        "machine_id",
+        F.lag("_last").over(Window.partitionBy("machine_id").orderBy("_b")).alias("gap_start"),
+        F.col("_first").alias("gap_end"),
+    )
+    span = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return (
+        inside.unionByName(across)
+        .where(F.col("gap_start").isNotNull() & (span > F.lit(limit)))
+        .withColumn("gap_minutes", span / F.lit(60_000_000.0))
+    )
+
+
+def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine, periods of more than an hour without a valid telemetry message."""
+    from millguard.plans.telemetry import unique_valid_messages
+
+    return silent_periods(unique_valid_messages(spark, data_dir))

@@ -60,3 +60,22 @@ def test_episodes_stitch_across_hours(spark):
 def test_failure_lead_time_matches_sql(spark, dataset):
     data_dir = os.path.join(data_root(), dataset)
     assert_same(trends.machine_failure_lead_time(spark, data_dir), trends.FAILURE_LEAD_TIME_SQL, data_dir)
+
+
+def test_telemetry_gaps_match_a_plain_window(spark):
+    from millguard.plans.telemetry import unique_valid_messages
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    messages = unique_valid_messages(spark, data_dir).select("message_id", "machine_id", "timestamp_utc")
+    rows = messages.collect()
+    import duckdb
+    import pandas as pd
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("telemetry_valid", pd.DataFrame([r.asDict() for r in rows]))
+    expected = sorted(
+        (r[0], round(r[3], 6)) for r in con.execute(trends.TELEMETRY_GAPS_SQL).fetchall()
+    )
+    got = sorted((r["machine_id"], round(r["gap_minutes"], 6)) for r in trends.telemetry_gaps(spark, data_dir).collect())
+    assert got == expected and len(got) > 0
