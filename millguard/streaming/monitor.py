@@ -22,9 +22,11 @@ from millguard.streaming.runner import DRAIN, drain, latest_version, previous_ve
 
 
 def start_monitor(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                  n: int = RECENT_LIMIT) -> StreamingQuery:
+                  n: int = RECENT_LIMIT, model=None) -> StreamingQuery:
     """Refresh the snapshot every trigger (default 5 s of processing time) into
-    ``out/snapshots/batch_id=N``; the carried rows live in ``out/recent``."""
+    ``out/snapshots/batch_id=N``; the carried rows live in ``out/recent``.
+    Given a tree model, the newest row's feature impacts are refreshed too,
+    into ``out/impacts/batch_id=N`` (eight rows)."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -34,6 +36,11 @@ def start_monitor(log_stream: DataFrame, out: str, checkpoint: str, trigger: dic
         recent(merged, n).write.mode("overwrite").parquet(f"{out}/recent/batch_id={batch_id}")
         kept = spark.read.parquet(f"{out}/recent/batch_id={batch_id}")
         snapshot(kept).write.mode("overwrite").parquet(f"{out}/snapshots/batch_id={batch_id}")
+        if model is not None:
+            from millguard.plans.model import dashboard_tables
+
+            impacts = dashboard_tables(kept, model)["impacts"]
+            impacts.write.mode("overwrite").parquet(f"{out}/impacts/batch_id={batch_id}")
 
     return start(log_stream.writeStream.foreachBatch(refresh), checkpoint, trigger)
 

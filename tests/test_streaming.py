@@ -258,3 +258,13 @@ def test_machine_table_over_many_batches_and_a_restart(spark, sf001, flagging_mo
     }
     got = {r["machine_id"]: (r["message_id"], r["messages"]) for r in st.read_machine_table(spark, out).collect()}
     assert got == expected
+
+
+def test_monitor_refreshes_impacts_with_a_model(spark, sf001):
+    from millguard.plans import model as model_jobs
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = spark.readStream.schema(LOG).parquet(os.path.join(sf001, "predictions_log.parq[u]et"))
+    drain(monitor.start_monitor(stream, f"{work}/out", f"{work}/ck", DRAIN, model=model_jobs.load_model(spark, sf001)))
+    impacts = latest_version(spark, f"{work}/out/impacts").orderBy("feature_index").collect()
+    assert [r["feature_index"] for r in impacts] == list(range(8))
