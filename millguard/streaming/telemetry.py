@@ -159,7 +159,8 @@ def read_machine_table(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def start_delivery(telemetry: DataFrame, model: TreeEnsemble, log_path: str, topic_path: str, checkpoint: str,
-                   writer: str = "stream", trigger: dict | None = None) -> StreamingQuery:
+                   writer: str = "stream", trigger: dict | None = None, topic_format: str = "parquet",
+                   topic_options: dict | None = None) -> StreamingQuery:
     """Deliver scored telemetry to the prediction log and the scored topic.
 
     Each micro-batch is persisted once, appended to the date-partitioned log
@@ -167,7 +168,9 @@ def start_delivery(telemetry: DataFrame, model: TreeEnsemble, log_path: str, top
     row into the topic folder's ``batch_id`` partition. Both writes replace
     their own earlier attempt, so a failure between them, a retried batch or
     a restart from the checkpoint never duplicates or loses a row. Write
-    errors propagate and fail the query."""
+    errors propagate and fail the query. With ``topic_format="kafka"``,
+    ``topic_path`` is the topic name and a retried batch may publish its
+    messages again (a broker sink is at-least-once)."""
     scored = scored_messages(valid_unique(telemetry), model).select(*SCORED_OUTPUT)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -177,7 +180,10 @@ def start_delivery(telemetry: DataFrame, model: TreeEnsemble, log_path: str, top
             messages = rows.select(
                 "message_id", encode_json(*[F.col(c) for c in LOG_COLUMNS]).alias("value")
             )
-            publish(messages, f"{topic_path}/batch_id={batch_id}", mode="overwrite")
+            if topic_format == "kafka":
+                publish(messages.withColumnRenamed("message_id", "key"), topic_path, "kafka", topic_options)
+            else:
+                publish(messages, f"{topic_path}/batch_id={batch_id}", topic_format, mode="overwrite")
         finally:
             rows.unpersist()
 
