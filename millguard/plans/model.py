@@ -72,6 +72,16 @@ def importance(explained: DataFrame) -> DataFrame:
     return ranked.withColumn("importance_rank", order.cast("int"))
 
 
+def missing_as_zero(df: DataFrame) -> DataFrame:
+    """The five sensor columns with NULL and NaN read as 0 (the dashboard's view
+    of an incomplete newest row)."""
+    from millguard.functions.numeric import nan_to_null
+
+    filled = {c: F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(0.0)).cast(df.schema[c].dataType)
+              for c in SENSORS_C}
+    return df.withColumns(filled)
+
+
 def batch_rows(eligible: DataFrame, model: TreeEnsemble, start=None) -> DataFrame:
     """Batch-scored log rows: numbered in udi order, stamped start + 3 s * i
     (``start`` None means the time the job runs), with unrounded Celsius
@@ -150,7 +160,7 @@ def latest_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     whose missing values are read as 0."""
     log = logio.read_log(spark, data_dir)
     newest = log.agg(F.max(logio.log_row_struct()).alias("r")).where(F.col("r").isNotNull()).select("r.*")
-    filled = newest.fillna(0, subset=SENSORS_C)
+    filled = missing_as_zero(newest)
     frame = logged_frame(filled, [])
     explained = shap.explain(frame, load_model(spark, data_dir), LOGGED_FEATURES, LOGGED_FEATURES)
     renamed = explained.select(
@@ -271,7 +281,7 @@ def dashboard_tables(log: DataFrame, model: TreeEnsemble) -> dict[str, DataFrame
     from millguard.plans import dashboard
 
     recent = dashboard.recent(log).persist()
-    newest = dashboard.recent(recent, 1).fillna(0, subset=SENSORS_C)
+    newest = missing_as_zero(dashboard.recent(recent, 1))
     explained = shap.explain(logged_frame(newest, []), model, LOGGED_FEATURES, LOGGED_FEATURES)
     renamed = explained.select(
         *[F.col(f).alias(name) for f, name in zip(LOGGED_FEATURES, FEATURES)], *shap.CONTRIB_COLUMNS

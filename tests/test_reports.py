@@ -191,3 +191,23 @@ def test_grouped_auc_matches_pairs(spark):
         expected = exact_auc([(y, s) for gg, y, s in rows if gg == g])
         assert got[g]["roc_auc"] == pytest.approx(round(expected, 4))
     assert got["b"]["roc_auc"] is None and got["b"]["positives"] == 2
+
+
+def test_latest_explanation_reads_missing_as_zero(spark, scratch):
+    import datetime as dt
+
+    from millguard.plans import model as model_jobs
+    from millguard.schemas import LOG
+
+    # A made-up log whose newest row lacks torque (NULL) and air temperature (NaN).
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(t, 1, None, None, float("nan"), 35.0, 1500, None, 10, 0, 0.1, 0),
+            (t - dt.timedelta(hours=1), 1, None, None, 25.0, 35.0, 1500, 40.0, 10, 0, 0.1, 0)]
+    folder = os.path.join(scratch, "nan-log")
+    spark.createDataFrame(rows, LOG).write.parquet(os.path.join(folder, "predictions_log.parquet"))
+    data_dir = os.path.join(data_root(), "sf0.01")
+    for name in ("tree_nodes",):
+        spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    got = {r["label"]: r for r in model_jobs.latest_explanation(spark, folder).collect()}
+    assert got["Air Temp"]["feature_value"] == 0.0 and got["Torque"]["feature_value"] == 0.0
+    assert all(r["contribution"] is not None for r in got.values())
