@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millguard.operators.trees import TreeEnsemble, feature_matrix, missing_sensor, spread
+from millguard.operators.trees import MAX_BROADCAST_BYTES, TreeEnsemble, feature_matrix, missing_sensor, spread
 from millguard.schemas import FEATURE_LABELS, FEATURES
 from millguard.session import ship_package
 
@@ -108,6 +108,8 @@ class ShapTables:
                 leaf_slot_lists.append(mine)
                 leaf_feats.append(feats)
                 m = len(feats)
+                if (offset + (1 << m)) * len(FEATURES) * 8 > MAX_BROADCAST_BYTES:
+                    raise ValueError("Shapley tables for this model exceed the broadcast limit")
                 bits = ((np.arange(1 << m)[:, None] >> np.arange(m)[None, :]) & 1).astype(float)
                 tables.append(_leaf_table(bits, z, value, np.array(feats)))
                 leaf_offset.append(offset)

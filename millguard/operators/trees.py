@@ -27,6 +27,8 @@ from millguard.schemas import FEATURES, SENSOR_FEATURES, TREE_NODE_COLUMNS
 from millguard.session import ship_package
 
 MAX_NODES = 200_000
+# Upper bound on what a kernel broadcasts to every executor.
+MAX_BROADCAST_BYTES = 512 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -144,6 +146,8 @@ class WalkArrays:
         tids = ensemble.tree_ids
         width = max(len(t) for t in ensemble.nodes.values()) if tids else 1
         size = len(tids) * width
+        if size * 40 > MAX_BROADCAST_BYTES:
+            raise ValueError(f"scoring arrays for {len(tids)} trees of up to {width} nodes exceed the broadcast limit")
         feature = np.zeros(size, np.int64)
         threshold = np.zeros(size)
         left = np.zeros(size, np.int64)
