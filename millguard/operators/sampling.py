@@ -85,6 +85,15 @@ def dense_index(df: DataFrame, key: str, out: str = "row_index", buckets: int =
     )
 
 
+def space_timestamps(df: DataFrame, key: str, start=None, step_seconds: int = 3, out: str = "timestamp_utc") -> DataFrame:
+    """Stamp the i-th row in ``key`` order (from 0) with start + step_seconds * i.
+    ``start`` None means the time the job runs. Uses :func:`dense_index`, so no
+    single task numbers the whole table."""
+    base = F.current_timestamp() if start is None else F.lit(start).cast("timestamp")
+    indexed = dense_index(df, key, "_i")
+    return indexed.withColumn(out, F.timestamp_add("SECOND", F.col("_i") * F.lit(step_seconds), base)).drop("_i")
+
+
 def jitter(col: Column, key: Column, name: str, amplitude: float = 0.05, seed: int = 42) -> Column:
     """col + e with e uniform in [-amplitude, amplitude), drawn from (seed, name, key)."""
     e = (F.lit(2.0) * unit_uniform(seed, name, key) - F.lit(1.0)) * F.lit(amplitude)

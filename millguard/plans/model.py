@@ -83,18 +83,15 @@ def missing_as_zero(df: DataFrame) -> DataFrame:
 
 
 def batch_rows(eligible: DataFrame, model: TreeEnsemble, start=None) -> DataFrame:
-    """Batch-scored log rows: numbered in udi order, stamped start + 3 s * i
-    (``start`` None means the time the job runs), with unrounded Celsius
-    temperatures and the probability at 4 decimals."""
-    indexed = sampling.dense_index(eligible, "udi")
+    """Batch-scored log rows: stamped start + 3 s * i in udi order (``start``
+    None means the time the job runs), with unrounded Celsius temperatures and
+    the probability at 4 decimals."""
+    stamped = sampling.space_timestamps(eligible, "udi", start, BATCH_SPACING_SECONDS)
     kelvin = ["air_temperature_k", "process_temperature_k"]
-    keep = ["row_index", *kelvin, "rotational_speed_rpm", "torque_nm", "tool_wear_min"]
-    scored = score(reading_frame(indexed, ["row_index", *kelvin]), model, keep)
+    keep = ["timestamp_utc", *kelvin, "rotational_speed_rpm", "torque_nm", "tool_wear_min"]
+    scored = score(reading_frame(stamped, ["timestamp_utc", *kelvin]), model, keep)
     return scored.select(
-        F.timestamp_add(
-            "SECOND", F.col("row_index") * BATCH_SPACING_SECONDS,
-            F.current_timestamp() if start is None else F.lit(start).cast("timestamp"),
-        ).alias("timestamp_utc"),
+        "timestamp_utc",
         to_celsius(F.col("air_temperature_k")).alias("air_temperature_c"),
         to_celsius(F.col("process_temperature_k")).alias("process_temperature_c"),
         "rotational_speed_rpm", "torque_nm", "tool_wear_min",
