@@ -229,14 +229,16 @@ def snapshots_at(log: DataFrame, refreshes: DataFrame, bucket_seconds: int | Non
             F.col("refresh_time").alias("t"), F.lit(1).alias("kind"), F.lit(0).cast("bigint").alias("n"),
             F.lit(None).cast(best_type).alias("best"), F.col("refresh_id"),
         )
-    ).withColumn("bucket", F.floor(F.unix_micros("t") / F.lit(micros)))
+    ).withColumn("bucket", F.coalesce(F.floor(F.unix_micros("t") / F.lit(micros)), F.lit(-1)))
 
     in_bucket = Window.partitionBy("bucket").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
     running = events.withColumn("run_n", F.sum("n").over(in_bucket)).withColumn(
         "run_best", F.max("best").over(in_bucket)
     )
 
-    totals = events.groupBy("bucket").agg(F.sum("n").alias("bucket_n"), F.max("best").alias("bucket_best"))
+    # A bucket's totals are its largest running values, so both branches read
+    # the same windowed rows and share one shuffle of the events.
+    totals = running.groupBy("bucket").agg(F.max("run_n").alias("bucket_n"), F.max("run_best").alias("bucket_best"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
         "bucket",
