@@ -20,6 +20,10 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
+def _count_when(cond: Column) -> Column:
+    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+
+
 def _f1(p: Column, r: Column) -> Column:
     return _ratio(F.lit(2.0) * p * r, p + r)
 
@@ -99,10 +103,18 @@ def roc_auc(df: DataFrame, label: str, score: str, digits: int = 4, keys: list[s
     per_score = (
         df.where(y.isNotNull() & s.isNotNull())
         .groupBy(*keys, s.alias("score"))
-        .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
+        # Plain conditional sums (not count_if, whose rewrite gets fresh names per
+        # use) let the two branches below share this aggregation's shuffle.
+        .agg(_count_when(y == 1).alias("pos"), _count_when(y == 0).alias("neg"))
         .withColumn(
             "bucket",
-            F.least(F.greatest(F.floor(F.col("score") * _AUC_BUCKETS), F.lit(-1)), F.lit(_AUC_BUCKETS)),
+            # Never NULL (scores are filtered above); saying so keeps the optimizer
+            # from adding a NULL filter to one branch only, so both branches share
+            # the per-score aggregation.
+            F.coalesce(
+                F.least(F.greatest(F.floor(F.col("score") * _AUC_BUCKETS), F.lit(-1)), F.lit(_AUC_BUCKETS)),
+                F.lit(-1),
+            ),
         )
     )
     buckets = per_score.groupBy(*keys, "bucket").agg(F.sum("neg").alias("bucket_neg"))
