@@ -7,6 +7,7 @@ on a machine-local path, so that they survive the loss of an executor.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -48,19 +49,33 @@ def ship_package(spark: SparkSession) -> None:
 
     The scoring and explanation kernels run in Python workers, which must be
     able to import ``millguard``. When it is installed on every node this is
-    unnecessary; otherwise the driver zips the package once per SparkContext
-    and Spark distributes it."""
+    unnecessary; otherwise the package is zipped in memory once per
+    SparkContext, written to the shared checkpoint folder and distributed by
+    Spark (a driver-local folder is used only when no shared folder is set)."""
     sc = spark.sparkContext
     if any(os.path.basename(p) == "millguard.zip" for p in getattr(sc, "_python_includes", None) or []):
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="millguard-"), "millguard.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    try:
+        target = f"{work_dir(spark, 'pyfiles')}/millguard.zip"
+        jvm = sc._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(target)
+        stream = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, True)
+        try:
+            stream.write(bytearray(buffer.getvalue()))
+        finally:
+            stream.close()
+    except RuntimeError:
+        target = os.path.join(tempfile.mkdtemp(prefix="millguard-"), "millguard.zip")
+        with open(target, "wb") as f:
+            f.write(buffer.getvalue())
     sc.addPyFile(target)
 
 
