@@ -63,3 +63,17 @@ def test_dashboard_tables_bundle(spark):
     assert tables["snapshot"].first()["recent_count"] == 100
     assert tables["impacts"].count() == 8
     assert [r["position"] for r in tables["series"].orderBy("position").collect()] == list(range(1, 101))
+
+
+def test_command_line_runs_a_job(spark, scratch, capsys):
+    from millguard.__main__ import main, resolve
+    from millguard.plans import dashboard
+    from tests.conftest import data_root
+
+    assert resolve("plans.dashboard:recent_count") is dashboard.recent_count
+    with pytest.raises(SystemExit):
+        resolve("plans.dashboard")
+    out = os.path.join(scratch, "cli-count")
+    main(["plans.dashboard:recent_count", os.path.join(data_root(), "sf0.01"), out])
+    assert spark.read.parquet(out).first()["recent_count"] == 100
+    assert "1 rows written" in capsys.readouterr().out
