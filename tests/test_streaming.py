@@ -268,3 +268,16 @@ def test_monitor_refreshes_impacts_with_a_model(spark, sf001):
     drain(monitor.start_monitor(stream, f"{work}/out", f"{work}/ck", DRAIN, model=model_jobs.load_model(spark, sf001)))
     impacts = latest_version(spark, f"{work}/out/impacts").orderBy("feature_index").collect()
     assert [r["feature_index"] for r in impacts] == list(range(8))
+
+
+def test_stream_scoring_on_odd_telemetry(spark, sf001):
+    from millguard.plans.model import load_model
+
+    odd = os.path.join(data_root(), "odd")
+    model = load_model(spark, sf001)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    drain(st.start_scoring(tm.stream_telemetry(spark, odd), model, f"{work}/out", f"{work}/ck", DRAIN))
+    streamed = spark.read.parquet(f"{work}/out").select(*st.SCORED_OUTPUT)
+    batch = telemetry.scored_messages(telemetry.unique_valid_messages(spark, odd), model).select(*st.SCORED_OUTPUT)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
