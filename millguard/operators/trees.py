@@ -200,10 +200,16 @@ def missing_sensor(x: np.ndarray) -> np.ndarray:
     return np.isnan(x[:, : len(SENSOR_FEATURES)]).any(axis=1)
 
 
-def score(df: DataFrame, ensemble: TreeEnsemble, keep: list[str], features: list[str] = FEATURES) -> DataFrame:
+def score(df: DataFrame, ensemble: TreeEnsemble, keep: list[str], features: list[str] = FEATURES,
+          distinct_key: str | None = None) -> DataFrame:
     """``keep`` columns plus ``log_odds`` and ``probability`` (unrounded) for each
     row of ``df``; ``features`` names its eight feature columns in model order.
-    Both outputs are NULL when a sensor feature is missing."""
+    Both outputs are NULL when a sensor feature is missing.
+
+    With ``distinct_key`` (a column in ``keep`` whose equal values mark exact
+    copies), each Arrow batch keeps only the first row per key. Rows arrive
+    round-robin, so a storm of copies of one key is spread over all tasks and
+    collapses there, before any shuffle by that key."""
     ship_package(df.sparkSession)
     arrays = df.sparkSession.sparkContext.broadcast(ensemble.arrays())
     out_schema = T.StructType(
@@ -215,6 +221,8 @@ def score(df: DataFrame, ensemble: TreeEnsemble, keep: list[str], features: list
     def kernel(batches):
         walk = arrays.value
         for batch in batches:
+            if distinct_key is not None and batch.num_rows > 1:
+                batch = first_per_key(batch, distinct_key)
             x = feature_matrix(batch, features)
             lo = walk.log_odds(x)
             with np.errstate(over="ignore"):
@@ -229,6 +237,15 @@ def score(df: DataFrame, ensemble: TreeEnsemble, keep: list[str], features: list
     return spread(rows).mapInArrow(kernel, out_schema)
 
 
+def first_per_key(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
+    """The batch with only the first row of each distinct ``key`` value."""
+    values = batch.column(key).to_numpy(zero_copy_only=False)
+    _, first = np.unique(values.astype(str), return_index=True)
+    if len(first) == batch.num_rows:
+        return batch
+    return batch.take(pa.array(np.sort(first)))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over as many partitions as the cluster has cores
     before a CPU-bound kernel. The kernels cost tens to hundreds of

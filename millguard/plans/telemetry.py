@@ -20,14 +20,17 @@ SCORED_COLUMNS = [
 FEATURE_NAMES = [f"feature_{i}" for i in range(8)]
 
 
-def scored_messages(messages: DataFrame, model: TreeEnsemble, extra: list[str] = ()) -> DataFrame:
+def scored_messages(messages: DataFrame, model: TreeEnsemble, extra: list[str] = (),
+                    collapse_copies: bool = False) -> DataFrame:
     """Valid messages with the model's probability ``p`` (unrounded), the stored
     probability at 4 decimals and the 0/1 flag. A probability inside the message
-    is ignored. Stateless: works on streams."""
+    is ignored. Stateless: works on streams. With ``collapse_copies``, copies of
+    a message id within one Arrow batch are dropped before scoring (see
+    :func:`millguard.operators.trees.score`)."""
     keep = list(dict.fromkeys([*SCORED_COLUMNS, *extra]))
     feats = [c.alias(n) for c, n in zip(logged_features(), FEATURE_NAMES)]
     framed = messages.select(*keep, *feats)
-    scored = score(framed, model, keep, FEATURE_NAMES)
+    scored = score(framed, model, keep, FEATURE_NAMES, "message_id" if collapse_copies else None)
     return scored.select(
         *keep,
         F.col("probability").alias("p"),

@@ -58,19 +58,33 @@ def valid_unique(telemetry: DataFrame, window: str = REDELIVERY_WINDOW) -> DataF
     return deduplicated(tm.valid(tm.parse(telemetry)), window)
 
 
+def scored_unique(telemetry: DataFrame, model: TreeEnsemble, extra: list[str] = (),
+                  window: str = REDELIVERY_WINDOW) -> DataFrame:
+    """Valid messages scored, then de-duplicated by message id.
+
+    Scoring runs first because it is stateless and row-wise: rows reach the
+    kernel round-robin and each Arrow batch drops its repeated message ids, so
+    a storm of redelivered copies is spread over all tasks and collapsed before
+    the de-duplication shuffles by message id. Copies are identical, so which
+    one survives does not matter."""
+    scored = scored_messages(tm.valid(tm.parse(telemetry)), model, ["publish_time", *extra], collapse_copies=True)
+    unique = deduplicated(scored, window)
+    return unique if "publish_time" in extra else unique.drop("publish_time")
+
+
 # Library API: explicit paths and triggers --------------------------------
 
 def start_scoring(telemetry: DataFrame, model: TreeEnsemble, out: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Score each valid, de-duplicated message into a Parquet folder (exactly-once file sink)."""
-    scored = scored_messages(valid_unique(telemetry), model).select(*SCORED_OUTPUT)
+    scored = scored_unique(telemetry, model).select(*SCORED_OUTPUT)
     return start(scored.writeStream.format("parquet").option("path", out), checkpoint, trigger)
 
 
 def start_critical_alerts(telemetry: DataFrame, model: TreeEnsemble, out: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """An alert record for every message flagged as a failure risk (p > 0.5)."""
-    scored = scored_messages(valid_unique(telemetry), model).where(F.col("p") > 0.5)
+    scored = scored_unique(telemetry, model).where(F.col("p") > 0.5)
     alerts = scored.select(
         "message_id", "timestamp_utc", "machine_id", "product_id",
         risk_percent(F.col("p")).alias("risk_percent"),
@@ -82,7 +96,7 @@ def start_critical_alerts(telemetry: DataFrame, model: TreeEnsemble, out: str, c
 def start_critical_explanations(telemetry: DataFrame, model: TreeEnsemble, out: str, checkpoint: str,
                                 trigger: dict | None = None) -> StreamingQuery:
     """Eight explanation rows for every message flagged as a failure risk."""
-    flagged = scored_messages(valid_unique(telemetry), model, ["air_temperature_c"]).where(F.col("p") > 0.5)
+    flagged = scored_unique(telemetry, model).where(F.col("p") > 0.5)
     feats = [c.alias(n) for c, n in zip(logged_features(), FEATURE_NAMES)]
     framed = flagged.select("message_id", *feats)
     explained = shap.explain(framed, model, ["message_id"], FEATURE_NAMES)
@@ -97,7 +111,7 @@ def start_health_counts(telemetry: DataFrame, model: TreeEnsemble, out: str, che
     """Running count of distinct messages per health status (state store
     aggregate). Each micro-batch writes the full, small count table under its
     batch id; the newest batch id is the current table."""
-    scored = scored_messages(valid_unique(telemetry), model)
+    scored = scored_unique(telemetry, model)
     counts = scored.groupBy(health_status(F.col("ml_failure_probability")).alias("health_status")).agg(
         F.count(F.lit(1)).alias("messages")
     )
@@ -124,7 +138,7 @@ def start_machine_status(telemetry: DataFrame, model: TreeEnsemble, out: str, ch
     row from its highest batch id. A batch therefore costs in proportion to
     the machines it touched, not to the table, and a retried batch replaces
     its own folder."""
-    scored = scored_messages(valid_unique(telemetry), model)
+    scored = scored_unique(telemetry, model)
     latest = scored.groupBy("machine_id").agg(
         F.max(F.struct("timestamp_utc", "message_id", "ml_failure_probability")).alias("latest"),
         F.count(F.lit(1)).alias("messages"),
@@ -171,7 +185,7 @@ def start_delivery(telemetry: DataFrame, model: TreeEnsemble, log_path: str, top
     errors propagate and fail the query. With ``topic_format="kafka"``,
     ``topic_path`` is the topic name and a retried batch may publish its
     messages again (a broker sink is at-least-once)."""
-    scored = scored_messages(valid_unique(telemetry), model).select(*SCORED_OUTPUT)
+    scored = scored_unique(telemetry, model).select(*SCORED_OUTPUT)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()

@@ -281,3 +281,25 @@ def test_stream_scoring_on_odd_telemetry(spark, sf001):
     batch = telemetry.scored_messages(telemetry.unique_valid_messages(spark, odd), model).select(*st.SCORED_OUTPUT)
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_copy_storm_is_collapsed_and_counted_once(spark, sf001, flagging_model):
+    import pyarrow as pa
+
+    from millguard.operators.trees import first_per_key
+
+    batch = pa.RecordBatch.from_arrays([pa.array(["a", "b", "a", "c", "b"]), pa.array([1, 2, 3, 4, 5])], names=["k", "v"])
+    assert first_per_key(batch, "k").column("v").to_pylist() == [1, 2, 4]
+
+    # One made-up message redelivered 3,000 times among the regular telemetry.
+    raw = spark.read.parquet(os.path.join(sf001, "telemetry.parquet"))
+    storm = raw.where(F.col("data").cast("string").startswith("{")).limit(1)
+    copies = storm.select(*raw.columns, F.explode(F.sequence(F.lit(1), F.lit(3000))).alias("copy")).drop("copy")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw.unionByName(copies).write.parquet(os.path.join(work, "src"))
+    stream = spark.readStream.schema(TELEMETRY).parquet(os.path.join(work, "src"))
+    drain(st.start_scoring(stream, flagging_model, f"{work}/out", f"{work}/ck", DRAIN))
+    out = spark.read.parquet(f"{work}/out")
+    assert out.count() == out.select("message_id").distinct().count()
+    expected = telemetry.unique_valid_messages(spark, sf001).count()
+    assert out.count() == expected
