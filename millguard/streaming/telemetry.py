@@ -24,11 +24,11 @@ from millguard.functions.encode import encode_json
 from millguard.functions.rules import health_status, stream_alert_status
 from millguard.operators import explain as shap
 from millguard.operators.features import logged_features
-from millguard.operators.trees import TreeEnsemble
+from millguard.operators.trees import TreeEnsemble, first_per_key
 from millguard.plans.model import load_model
 from millguard.plans.telemetry import FEATURE_NAMES, risk_percent, scored_messages
 from millguard.schemas import LOG_COLUMNS
-from millguard.session import work_dir
+from millguard.session import ship_package, work_dir
 from millguard.sources import log as logio
 from millguard.sources import telemetry as tm
 from millguard.sources.topic import publish
@@ -204,8 +204,23 @@ def start_delivery(telemetry: DataFrame, model: TreeEnsemble, log_path: str, top
     return start(scored.writeStream.foreachBatch(deliver), checkpoint, trigger)
 
 
+def collapse_copies(messages: DataFrame, key: str = "message_id") -> DataFrame:
+    """Drop repeated ``key`` values inside each Arrow batch of each input
+    partition (no shuffle). Copies of a message are identical, so this only
+    removes work: a storm of copies landing in the same files shrinks to one row
+    per batch before the de-duplication shuffles by message id."""
+    ship_package(messages.sparkSession)
+
+    def kernel(batches):
+        for batch in batches:
+            yield first_per_key(batch, key) if batch.num_rows > 1 else batch
+
+    return messages.mapInArrow(kernel, messages.schema)
+
+
 def start_landing(telemetry: DataFrame, table: str, quarantine: str, checkpoint: str,
-                  trigger: dict | None = None, window: str = REDELIVERY_WINDOW) -> StreamingQuery:
+                  trigger: dict | None = None, window: str = REDELIVERY_WINDOW,
+                  collapse: bool = True) -> StreamingQuery:
     """Land telemetry into a typed table keyed by message_id.
 
     Redeliveries are merged by the stream's de-duplication on message_id

@@ -303,3 +303,17 @@ def test_copy_storm_is_collapsed_and_counted_once(spark, sf001, flagging_model):
     assert out.count() == out.select("message_id").distinct().count()
     expected = telemetry.unique_valid_messages(spark, sf001).count()
     assert out.count() == expected
+
+
+def test_landing_collapses_a_copy_storm(spark, sf001):
+    # One made-up message redelivered 3,000 times among the regular telemetry.
+    raw = spark.read.parquet(os.path.join(sf001, "telemetry.parquet"))
+    storm = raw.where(F.col("data").cast("string").startswith("{")).limit(1)
+    copies = storm.select(*raw.columns, F.explode(F.sequence(F.lit(1), F.lit(3000))).alias("copy")).drop("copy")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw.unionByName(copies).write.parquet(os.path.join(work, "src"))
+    stream = spark.readStream.schema(TELEMETRY).parquet(os.path.join(work, "src"))
+    drain(st.start_landing(stream, f"{work}/table", f"{work}/quarantine", f"{work}/ck", DRAIN))
+    landed = spark.read.parquet(f"{work}/table")
+    assert landed.count() == landed.select("message_id").distinct().count()
+    assert landed.count() == telemetry.unique_valid_messages(spark, sf001).count()
