@@ -3,7 +3,7 @@ scored alerts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millguard.functions.numeric import round_to
@@ -39,7 +39,7 @@ def scored_messages(messages: DataFrame, model: TreeEnsemble, extra: list[str] =
     )
 
 
-def risk_percent(p):
+def risk_percent(p: Column) -> Column:
     """The probability as a percentage at two decimals: rint(10000 p) / 100."""
     return F.rint(p * F.lit(10000.0)) / F.lit(100.0)
 
