@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 U64 = np.uint64
 SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
+BASE = 0x9E3779B97F4A7C15
 _random = np.random.default_rng(20)
 BYTE_CODES = _random.integers(1, 2**63, 256, dtype=U64)
 #: Factors of a byte by its place in the word; places beyond repeat with another factor.
@@ -65,3 +66,20 @@ def words(data: np.ndarray, offsets: np.ndarray, wide: bool = False) -> tuple[np
     codes = BYTE_CODES[data[starts[0] :]] * (PLACES[place & 4095] + (place >> 12).astype(U64))
     codes[~inside[starts[0] :]] = 0
     return mix(np.add.reduceat(codes, starts - starts[0])), bounds
+
+
+class SpanHashes:
+    """Hashes of any span of a sequence of 64-bit codes, from prefix sums. Equal spans
+    have equal hashes, wherever they lie."""
+
+    def __init__(self, codes: np.ndarray):
+        later = np.arange(len(codes) + 1) > 0
+        self.down = np.cumprod(np.where(later, U64(pow(BASE, -1, 1 << 64)), U64(1)))
+        self.sums = np.append(U64(0), np.cumsum(codes * np.cumprod(np.where(later, U64(BASE), U64(1)))[:-1]))
+
+    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+    def without(self, starts: np.ndarray, gaps: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Of the spans that are left when the code at ``gaps`` is deleted."""
+        return mix((self.sums[gaps] - self.sums[starts]) * self.down[starts] + (self.sums[ends] - self.sums[gaps + 1]) * self.down[starts + 1])
