@@ -2,9 +2,8 @@
 
 Every job reads telemetry with its declared schema, validates and parses the
 JSON body without state, and drops redeliveries with
-``dropDuplicatesWithinWatermark`` on message_id, keyed to the broker's
-publish time: a redelivery repeats the whole row, publish time included, so
-state for a message can be dropped once the watermark passes it. Scoring is
+``dropDuplicates`` on message_id without a watermark, so that no message is
+ever too late. Scoring is
 a stateless Arrow batch kernel (:func:`millguard.operators.trees.score`), so
 no stage of these queries sends a machine's messages to one task.
 
@@ -34,7 +33,6 @@ from millguard.sources import telemetry as tm
 from millguard.sources.topic import publish
 from millguard.streaming.runner import DRAIN, batch_versions, drain, latest_version, start
 
-REDELIVERY_WINDOW = "1 day"
 SCORED_OUTPUT = [
     "message_id", "timestamp_utc", "machine_id", "product_id", "type", "air_temperature_c",
     "process_temperature_c", "rotational_speed_rpm", "torque_nm", "tool_wear_min", "failure_target",
@@ -42,24 +40,15 @@ SCORED_OUTPUT = [
 ]
 
 
-def deduplicated(messages: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Each message_id once. Copies arriving within ``window`` of publish time
-    (the watermark delay) are dropped; state is bounded by that window.
+def deduplicated(messages: DataFrame) -> DataFrame:
+    """Each message_id once, however late a message or a copy of it arrives.
 
-    The topic delivers messages roughly in publish order, so the window only
-    has to cover redelivery delay and reordering. Rows published more than
-    ``window`` before the newest row already seen are treated as late and
-    dropped by Spark; to backfill old files, run a query with a fresh
-    checkpoint (or a larger window) over them."""
-    return messages.withWatermark("publish_time", window).dropDuplicatesWithinWatermark(["message_id"])
+    Delivered ids stay in the query's state store (RocksDB, on disk, dealt out by
+    id), which therefore grows with the topic; only ids are kept."""
+    return messages.dropDuplicates(["message_id"])
 
 
-def valid_unique(telemetry: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    return deduplicated(tm.valid(tm.parse(telemetry)), window)
-
-
-def scored_unique(telemetry: DataFrame, model: TreeEnsemble, extra: list[str] = (),
-                  window: str = REDELIVERY_WINDOW) -> DataFrame:
+def scored_unique(telemetry: DataFrame, model: TreeEnsemble, extra: list[str] = ()) -> DataFrame:
     """Valid messages scored, then de-duplicated by message id.
 
     Scoring runs first because it is stateless and row-wise: rows reach the
@@ -68,10 +57,20 @@ def scored_unique(telemetry: DataFrame, model: TreeEnsemble, extra: list[str] =
     the de-duplication shuffles by message id. Copies are identical, so which
     one survives does not matter."""
     scored = scored_messages(tm.valid(tm.parse(telemetry)), model, ["publish_time", *extra], collapse_copies=True)
-    unique = deduplicated(scored, window)
+    unique = deduplicated(scored)
     return unique if "publish_time" in extra else unique.drop("publish_time")
 
 
+def written_by(batch: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch's output: the query's id, which lives in its checkpoint, and
+    the batch number. A retried batch replaces itself; a query with another
+    checkpoint, whose numbers begin again, adds to the same target."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not query:
+        raise RuntimeError("the micro-batch has no query id")
+    return f"{query}-{batch_id}"
+
+
 # Library API: explicit paths and triggers --------------------------------
 
 def start_scoring(telemetry: DataFrame, model: TreeEnsemble, out: str, checkpoint: str,
@@ -178,7 +177,7 @@ def start_delivery(telemetry: DataFrame, model: TreeEnsemble, log_path: str, top
     """Deliver scored telemetry to the prediction log and the scored topic.
 
     Each micro-batch is persisted once, appended to the date-partitioned log
-    under write id '<writer>-<batch id>' and published as one JSON message per
+    under write id '<writer>-<query id>-<batch id>' and published as one JSON message per
     row into the topic folder's ``batch_id`` partition. Both writes replace
     their own earlier attempt, so a failure between them, a retried batch or
     a restart from the checkpoint never duplicates or loses a row. Write
@@ -190,14 +189,14 @@ def start_delivery(telemetry: DataFrame, model: TreeEnsemble, log_path: str, top
     def deliver(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
-            logio.append_log(rows, log_path, f"{writer}-{batch_id}")
+            logio.append_log(rows, log_path, f"{writer}-{written_by(batch, batch_id)}")
             messages = rows.select(
                 "message_id", encode_json(*[F.col(c) for c in LOG_COLUMNS]).alias("value")
             )
             if topic_format == "kafka":
                 publish(messages.withColumnRenamed("message_id", "key"), topic_path, "kafka", topic_options)
             else:
-                publish(messages, f"{topic_path}/batch_id={batch_id}", topic_format, mode="overwrite")
+                publish(messages, f"{topic_path}/batch_id={written_by(batch, batch_id)}", topic_format, mode="overwrite")
         finally:
             rows.unpersist()
 
@@ -219,18 +218,16 @@ def collapse_copies(messages: DataFrame, key: str = "message_id") -> DataFrame:
 
 
 def start_landing(telemetry: DataFrame, table: str, quarantine: str, checkpoint: str,
-                  trigger: dict | None = None, window: str = REDELIVERY_WINDOW,
-                  collapse: bool = True) -> StreamingQuery:
+                  trigger: dict | None = None) -> StreamingQuery:
     """Land telemetry into a typed table keyed by message_id.
 
     Redeliveries are merged by the stream's de-duplication on message_id
-    (state bounded by the redelivery window), so each micro-batch costs time
-    in proportion to its own size, not to the table. Valid messages are written
+    after copies in the same input batch have collapsed. Valid messages are written
     partitioned by the UTC date of timestamp_utc (late messages of any age land
     in their own day) and by batch id; invalid ones go to the quarantine with
     their reason. A retried batch replaces its own partitions, and a restart
     resumes from the checkpoint."""
-    parsed = deduplicated(tm.parse(telemetry), window)
+    parsed = deduplicated(collapse_copies(tm.parse(telemetry)))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
@@ -238,12 +235,12 @@ def start_landing(telemetry: DataFrame, table: str, quarantine: str, checkpoint:
             (
                 tm.valid(rows)
                 .withColumn("event_date", tm.event_date())
-                .withColumn("batch_id", F.lit(batch_id))
+                .withColumn("batch_id", F.lit(written_by(batch, batch_id)))
                 .hint("rebalance", "event_date")
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("event_date", "batch_id").parquet(table)
             )
-            tm.invalid(rows).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            tm.invalid(rows).write.mode("overwrite").parquet(f"{quarantine}/batch_id={written_by(batch, batch_id)}")
         finally:
             rows.unpersist()
 
