@@ -196,12 +196,13 @@ def run_rows(log: DataFrame, flag: Column) -> DataFrame:
     hours = hours.withColumn("_anchor_start", F.when(F.col("_new"), F.col("_b")).otherwise(F.col("_prior_origin")))
     hours = hours.withColumn(
         "_anchor_end", F.when(F.col("_through") == 1, F.col("_anchor_start")).otherwise(F.col("_b"))
-    ).select("machine_id", "_b", "_anchor_start", "_anchor_end")
+    ).select("machine_id", "_b", "_new", "_anchor_start", "_anchor_end")
     keys = (
         runs.join(hours, ["machine_id", "_b"])
         .withColumn(
             "_anchor",
-            F.when(F.col("_touch_start"), F.col("_anchor_start")).when(F.col("_touch_end"), F.col("_anchor_end")),
+            # A run that begins with its hour continues another only if that one is linked.
+            F.when(F.col("_touch_start") & ~F.col("_new"), F.col("_anchor_start")).when(F.col("_touch_end"), F.col("_anchor_end")),
         )
         .withColumn("_local", F.when(F.col("_anchor").isNull(), F.struct("_b", "_g")))
         .select("machine_id", "_b", "_g", "_anchor", "_local")
