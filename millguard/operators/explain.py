@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millguard.operators.trees import MAX_BROADCAST_BYTES, TreeEnsemble, feature_matrix, missing_sensor, spread
+from millguard.operators.trees import MAX_BROADCAST_BYTES, TreeEnsemble, feature_matrix, missing_sensor
 from millguard.schemas import FEATURE_LABELS, FEATURES
 from millguard.session import ship_package
 
@@ -204,7 +204,7 @@ def explain(df: DataFrame, ensemble: TreeEnsemble, keep: list[str], features: li
             yield pa.RecordBatch.from_arrays(cols, names=names)
 
     rows = df.select(*dict.fromkeys([*keep, *features]))
-    return spread(rows).mapInArrow(kernel, out_schema)
+    return rows.mapInArrow(kernel, out_schema)
 
 
 def impact(contribution: Column) -> Column:

@@ -87,6 +87,11 @@ def confusion_by(df: DataFrame, keys: list, label: str, prediction: str) -> Data
     )
 
 
+def _pairs(a: Column, b: Column) -> Column:
+    """The product of two counts, exact beyond 64 bits."""
+    return a.cast("decimal(19,0)") * b.cast("decimal(19,0)")
+
+
 def roc_auc(df: DataFrame, label: str, score: str, digits: int = 4, keys: list[str] = ()) -> DataFrame:
     """Exact ROC area: the share of (positive, negative) pairs where the positive
     scores higher, ties counting one half. One row (per group of ``keys``, if
@@ -143,7 +148,7 @@ def roc_auc(df: DataFrame, label: str, score: str, digits: int = 4, keys: list[s
         scored.join(lookup, match)
         .select(
             *keys, "pos", "neg",
-            (F.col("pos") * (2 * (F.col("neg_before_bucket") + F.col("neg_before_in_bucket")) + F.col("neg")))
+            _pairs(F.col("pos"), 2 * (F.col("neg_before_bucket") + F.col("neg_before_in_bucket")) + F.col("neg"))
             .alias("twice_wins"),
         )
     )
@@ -179,7 +184,7 @@ def binned_roc_auc(df: DataFrame, label: str, score: str, bins: int = 10000) ->
     totals = scored.agg(
         F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"),
-        F.coalesce(F.sum(F.col("pos") * (2 * F.col("neg_below") + F.col("neg"))), F.lit(0)).alias("twice_wins"),
+        F.coalesce(F.sum(_pairs(F.col("pos"), 2 * F.col("neg_below") + F.col("neg"))), F.lit(0)).alias("twice_wins"),
     )
     auc = F.col("twice_wins").cast("double") / (F.lit(2.0) * F.col("positives") * F.col("negatives"))
     return totals.select(

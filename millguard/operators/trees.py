@@ -207,9 +207,8 @@ def score(df: DataFrame, ensemble: TreeEnsemble, keep: list[str], features: list
     Both outputs are NULL when a sensor feature is missing.
 
     With ``distinct_key`` (a column in ``keep`` whose equal values mark exact
-    copies), each Arrow batch keeps only the first row per key. Rows arrive
-    round-robin, so a storm of copies of one key is spread over all tasks and
-    collapses there, before any shuffle by that key."""
+    copies), each Arrow batch keeps only the first row per key, so a storm of
+    copies collapses where it is read, before any shuffle by that key."""
     ship_package(df.sparkSession)
     arrays = df.sparkSession.sparkContext.broadcast(ensemble.arrays())
     out_schema = T.StructType(
@@ -234,7 +233,7 @@ def score(df: DataFrame, ensemble: TreeEnsemble, keep: list[str], features: list
             yield pa.RecordBatch.from_arrays(cols, names=names)
 
     rows = df.select(*dict.fromkeys([*keep, *features]))
-    return spread(rows).mapInArrow(kernel, out_schema)
+    return rows.mapInArrow(kernel, out_schema)
 
 
 def first_per_key(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
@@ -246,14 +245,5 @@ def first_per_key(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
     return batch.take(pa.array(np.sort(first)))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over as many partitions as the cluster has cores
-    before a CPU-bound kernel. The kernels cost tens to hundreds of
-    microseconds per row, so spreading them outweighs one shuffle of ~100-byte
-    rows; without it, adaptive execution may coalesce a small upstream shuffle
-    into one or two tasks."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-
 def sigmoid(x: float) -> float:
     return 1.0 / (1.0 + math.exp(-x))
