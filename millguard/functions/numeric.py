@@ -43,4 +43,6 @@ def as_long(c: Column) -> Column:
     """Integer from text or number, truncated toward zero (2.7 gives 2, -2.7
     gives -2); NULL when it does not parse or is out of range."""
     d = as_double(c)
-    return F.when(d.isNotNull(), F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))).try_cast("bigint")
+    inside = F.abs(d) < F.lit(2.0**63)  # beyond, floor and ceil stop at the largest long
+    whole = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
+    return F.coalesce(c.try_cast("bigint"), F.when(inside, whole).try_cast("bigint"))

@@ -185,8 +185,9 @@ def score_batch(spark: SparkSession, data_dir: str, start=DEFAULT_START, log_dir
                 n: int | None = None, seed: int = 42) -> DataFrame:
     """Scores every complete reading (or ``n`` of them, sampled repeatably),
     stamps the rows 3 s apart from ``start`` in udi order and appends them to
-    the prediction log; returns the written rows."""
+    the prediction log; returns the written rows. ``start=None`` stamps from now."""
     log_dir = log_dir or work_dir(spark, "score_batch")
+    start = start or dt.datetime.now(dt.timezone.utc)
     eligible = eligible_readings(read_readings(spark, data_dir))
     if n is not None:
         eligible = sampling.sample_rows(eligible, "udi", n, seed)

@@ -18,7 +18,7 @@ from millguard.sources.tables import read_table
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log table ``predictions_log`` with its declared twelve columns."""
-    return read_table(spark, data_dir, "predictions_log", LOG)
+    return read_table(spark, data_dir, "predictions_log", LOG).select(*LOG_COLUMNS)
 
 
 def read_log_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -8,9 +8,8 @@ matching reason: 'empty', 'not_json', 'bad_timestamp', 'bad_machine_id'.
 
 Parsing is Spark's JSON reader (``from_json``) with a declared body schema:
 integer fields only accept JSON integers, so a quoted number does not parse.
-Rows whose parse reports a problem are parsed a second time with every field
-as text, which separates broken JSON from a merely mistyped field; that
-second pass runs only for the flagged rows.
+The body is read as the only element of an array: then text behind the object
+or a second object makes it invalid, and a mistyped field alone is NULL.
 """
 
 from __future__ import annotations
@@ -27,11 +26,8 @@ from millguard.sources.tables import read_table, stream_table
 # ISO-8601 date-time with an explicit offset (Z or +hh:mm / -hh:mm).
 ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
-_CORRUPT = "_corrupt_record"
-_TYPED = T.StructType(MESSAGE_BODY.fields + [T.StructField(_CORRUPT, T.StringType())])
-_TEXT = T.StructType([T.StructField(f.name, T.StringType()) for f in MESSAGE_BODY.fields]
-                     + [T.StructField(_CORRUPT, T.StringType())])
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
+_BODIES = T.ArrayType(T.StructType(MESSAGE_BODY.fields))
+_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 MESSAGE_COLUMNS = [
     "message_id", "publish_time", "timestamp_utc", "machine_id", "product_id", "type",
@@ -62,14 +58,11 @@ def parse(messages: DataFrame) -> DataFrame:
     """Adds the typed body fields and ``reason`` (NULL for a valid message).
     Works on batch and streaming DataFrames alike (no state)."""
     text = F.col("data").cast("string")
-    staged = messages.select("message_id", "publish_time", "data", _once(F.from_json(text, _TYPED, _OPTIONS), "_body"))
-    flagged = F.col(f"_body.{_CORRUPT}").isNotNull()
-    loose = F.when(flagged, F.from_json(text, _TEXT, _OPTIONS))
-    not_object = (
-        ~F.is_valid_utf8(F.col("data"))
-        | F.col("_body").isNull()
-        | (flagged & (loose.isNull() | loose.getField(_CORRUPT).isNotNull()))
+    bodies = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _BODIES, _OPTIONS)
+    staged = messages.select("message_id", "publish_time", "data", _once(bodies, "_bodies")).select(
+        "*", F.when(F.size("_bodies") == 1, F.get("_bodies", F.lit(0))).alias("_body")
     )
+    not_object = ~F.is_valid_utf8(F.col("data")) | F.col("_body").isNull() | ~text.rlike(r"^\s*\{")
     ts_text = F.col("_body.timestamp_utc")
     ts = F.when(ts_text.rlike(ISO_WITH_OFFSET), F.try_to_timestamp(ts_text))
     checked = staged.select(
