@@ -78,17 +78,19 @@ def matches(texts: list[bytes], windows: np.ndarray, length: int) -> tuple[np.nd
     rank = np.zeros(len(data), U64)
     for k in range(8):
         rank[: size + length] |= data[k : k + size + length].astype(U64) << U64(8 * (7 - k))
-    known = 8
-    rank = np.searchsorted(distinct := _distinct(rank), rank).astype(U64)
-    while known < length:
-        step = min(known, length - known)
-        pairs = rank << U64(32)
-        pairs[:-step] |= rank[step:]
-        rank, known = np.searchsorted(distinct := _distinct(pairs), pairs).astype(U64), known + step
-    del distinct
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    heads = np.repeat(np.cumsum(lengths) - lengths, windows) + np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-    prefix = rank[heads]
+    heads = np.repeat(np.cumsum(lengths) - lengths - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+    prefix, known = rank[heads], min(8, length)
+    if length < 8:
+        prefix >>= U64(8 * (8 - length))
+    while known < length:
+        rank, step = _ranks(rank), min(known, length - known)
+        if known + step == length:  # the last comparison needs the windows' own suffixes only
+            prefix = rank[heads] << U64(32) | rank[heads + step]
+        else:
+            rank[:-step] = rank[:-step] << U64(32) | rank[step:]
+            rank[-step:] <<= U64(32)
+        known += step
     order = np.argsort(prefix, kind="stable")
     same = prefix[order][1:] == prefix[order][:-1]
     earlier, later = np.zeros(len(heads), bool), np.zeros(len(heads), bool)
@@ -96,9 +98,13 @@ def matches(texts: list[bytes], windows: np.ndarray, length: int) -> tuple[np.nd
     return earlier, later
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[np.append(True, values[1:] != values[:-1])]
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """The place of each value among the distinct values."""
+    order = np.argsort(values)
+    ordered = values[order]
+    ranks = np.empty(len(values), U64)
+    ranks[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+    return ranks
 
 
 def repeated_spans(documents: DataFrame, length: int = 200, first_stays: bool = True) -> DataFrame:
@@ -113,7 +119,7 @@ def repeated_spans(documents: DataFrame, length: int = 200, first_stays: bool =
         for batch in batches:
             data, offsets = utf8(batch.column(1))
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for i, j in blocks(offsets):
+            for i, j in blocks(offsets, 1 << 17):  # its arrays stay in the processor's cache
                 near = offsets[i : j + 1] - offsets[i]
                 start, windows, group, whole, periodic = window_runs(data[offsets[i] : offsets[j]], near, length, anchor)
                 row = np.searchsorted(near, start, "right") - 1

@@ -7,6 +7,7 @@ they agree between tasks, machines and runs.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,14 +69,19 @@ def words(data: np.ndarray, offsets: np.ndarray, wide: bool = False) -> tuple[np
     return mix(np.add.reduceat(codes, starts - starts[0])), bounds
 
 
+@functools.lru_cache(maxsize=8)
+def _powers(factor: int, size: int) -> np.ndarray:
+    return np.cumprod(np.append(U64(1), np.full(size, factor, U64)))
+
+
 class SpanHashes:
     """Hashes of any span of a sequence of 64-bit codes, from prefix sums. Equal spans
     have equal hashes, wherever they lie."""
 
     def __init__(self, codes: np.ndarray):
-        later = np.arange(len(codes) + 1) > 0
-        self.down = np.cumprod(np.where(later, U64(pow(BASE, -1, 1 << 64)), U64(1)))
-        self.sums = np.append(U64(0), np.cumsum(codes * np.cumprod(np.where(later, U64(BASE), U64(1)))[:-1]))
+        size = 1 << max(len(codes), 1).bit_length()  # few sizes, so that the powers are kept
+        self.down = _powers(pow(BASE, -1, 1 << 64), size)[: len(codes) + 1]
+        self.sums = np.append(U64(0), np.cumsum(codes * _powers(BASE, size)[: len(codes)]))
 
     def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
