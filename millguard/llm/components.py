@@ -22,11 +22,11 @@ def components(edges: DataFrame) -> DataFrame:
     chains to stars within about log2 of the longest chain's length in rounds,
     and never add edges, so a node with very many neighbours stays a sum of
     partial minima. Edges with a null end or between equal nodes are ignored."""
-    edges = keep(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    edges = edges.where("a <> b").select("a", "b")
     state = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _towards_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = _towards_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         small = _towards_least(large)
         small = small.select("a", F.col("least").alias("b")).union(
             small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))

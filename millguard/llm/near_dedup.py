@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millguard.llm.components import components
-from millguard.llm.storage import keep, read
+from millguard.llm.storage import keep, keep_bucketed, read
 from millguard.llm.text import LOWER, U64, blocks, mix, utf8, words
 
 SHINGLE = 5
@@ -113,9 +113,9 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similar: tuple[int, int]) -> D
 
     The documents of one head are dealt out in cells; each gets one copy of the head's text."""
     cells = pairs.groupBy("head").agg(F.ceil(F.count("*") / CELL).alias("cells"))
-    dealt = keep(pairs.join(cells, "head").select("doc", "head", F.pmod(F.xxhash64("doc"), "cells").alias("cell")), "pairs")
+    dealt = pairs.join(cells, "head").select("doc", "head", F.pmod(F.xxhash64("doc"), "cells").alias("cell"))
     visits = dealt.select(F.col("doc").alias("doc_id"), "head", "cell", F.lit(1).alias("role")).union(
-        dealt.select(F.col("head").alias("doc_id"), "head", "cell", F.lit(0).alias("role")).distinct()
+        cells.select(F.col("head").alias("doc_id"), "head", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)).alias("cell"), F.lit(0).alias("role"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,14 +155,16 @@ def near_duplicate_groups(documents: DataFrame, similar: tuple[int, int] = SIMIL
     sketched = keep(sketches(documents), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
     sets = keep(sketched.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first")), "shingle_sets")
-    firsts = keep(sketched.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature"), "signatures")
+    firsts = sketched.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature")
+    firsts = keep_bucketed(firsts, "signatures", "doc_id")
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(HASHES // ROWS - 1)), lambda b: F.xxhash64(b, F.substring("signature", b * (2 * ROWS) + 1, F.lit(2 * ROWS)))))
     bands = firsts.select(F.col("doc_id").alias("doc"), band.alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     shared = keep(bands.join(shared, "band"), "shared_bands")
-    suspects = keep(documents.join(shared.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), "suspects")
+    suspects = documents.join(shared.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    suspects = keep_bucketed(suspects, "suspects", "doc_id")
     groups = shared.select("doc").distinct().withColumn("component", F.col("doc"))
-    edges = tested = None
+    tested = None
     turn = 0
     while True:
         order = F.xxhash64("doc", F.lit(turn), *(["band"] if turn else []))
@@ -180,12 +182,14 @@ def near_duplicate_groups(documents: DataFrame, similar: tuple[int, int] = SIMIL
         found = keep(found.select("doc", "head"), "plausible_pairs")
         new = keep(confirmed(found, suspects, similar), "links")
         linked = bool(new.take(1))
-        edges = new if edges is None else edges.union(new)
         tested = found if tested is None else tested.union(found)
         if linked:
-            labels = components(edges)
-            groups = keep(groups.select("doc").join(labels.withColumnRenamed("node", "doc"), "doc", "left").select(
-                "doc", F.coalesce("component", "doc").alias("component")
+            ends = new
+            for end in ("a", "b"):
+                ends = ends.join(groups.select(F.col("doc").alias(end), F.col("component").alias(f"{end}_group")), end)
+            merged = components(ends.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
+            groups = keep(groups.join(merged.withColumnRenamed("component", "now"), F.col("component") == F.col("node"), "left").select(
+                "doc", F.coalesce("now", "component").alias("component")
             ), "groups")
         if not linked and turn:
             break

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millguard.session import work_dir
@@ -17,3 +19,11 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keep_bucketed(df: DataFrame, name: str, column: str) -> DataFrame:
+    """Like ``keep``, but stored in buckets by ``column``: later joins on it move only their other side."""
+    spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, column).sortBy(column).option("path", work_dir(spark, name)).saveAsTable(table)
+    return spark.table(table)
