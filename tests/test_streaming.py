@@ -317,3 +317,21 @@ def test_landing_collapses_a_copy_storm(spark, sf001):
     landed = spark.read.parquet(f"{work}/table")
     assert landed.count() == landed.select("message_id").distinct().count()
     assert landed.count() == telemetry.unique_valid_messages(spark, sf001).count()
+
+
+def test_no_message_is_too_late_and_a_new_checkpoint_adds(spark, flagging_model, tmp_path):
+    import datetime as dt
+
+    body = '{"timestamp_utc": "2026-01-0%dT00:00:00+00:00", "machine_id": %d}'  # made up for the test
+    folder, log = str(tmp_path / "in"), str(tmp_path / "log")
+
+    def deliver(ids, published, checkpoint):
+        rows = [(str(i), published, (body % (1 + i % 5, i)).encode()) for i in ids]
+        spark.createDataFrame(rows, TELEMETRY).coalesce(1).write.mode("append").parquet(folder)
+        source = spark.readStream.schema(TELEMETRY).parquet(folder)
+        drain(st.start_delivery(source, flagging_model, log, str(tmp_path / "topic"), str(tmp_path / checkpoint), trigger=DRAIN))
+        return spark.read.parquet(log).count(), spark.read.parquet(str(tmp_path / "topic")).count()
+
+    assert deliver(range(10), dt.datetime(2026, 3, 1), "one") == (10, 10)
+    assert deliver(range(5, 20), dt.datetime(2026, 1, 1), "one") == (20, 20)
+    assert deliver([], dt.datetime(2026, 1, 1), "two") == (40, 40)

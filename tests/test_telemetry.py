@@ -102,3 +102,15 @@ def test_stream_alert_labels(spark):
             assert (r["alert_status"] == "CRITICAL FAILURE RISK") == (r["risk_percent"] > 50) or math.isclose(
                 r["risk_percent"], 50.0
             )
+
+
+def test_only_one_strict_json_object_is_a_body(spark):
+    from millguard.schemas import TELEMETRY
+    from millguard.sources import telemetry as tm
+
+    # Made-up bodies, the later ones deliberately malformed.
+    good = '{"timestamp_utc": "2026-01-01T00:00:00+00:00", "machine_id": 7, "torque_nm": NaN}'
+    bodies = [good, good + " xyz", good + good, good + "," + good, good.replace('"', "'"), "[1]", "3"]
+    frame = spark.createDataFrame([(str(i), None, b.encode()) for i, b in enumerate(bodies)], "message_id string, publish_time timestamp, data binary")
+    reasons = {r.message_id: r.reason for r in tm.parse(frame.select(*TELEMETRY.names)).collect()}
+    assert reasons["0"] is None and {reasons[str(i)] for i in range(1, 7)} == {"not_json"}

@@ -79,3 +79,22 @@ def test_telemetry_gaps_match_a_plain_window(spark):
     )
     got = sorted((r["machine_id"], round(r["gap_minutes"], 6)) for r in trends.telemetry_gaps(spark, data_dir).collect())
     assert got == expected and len(got) > 0
+
+
+def test_episodes_equal_a_plain_grouping(spark):
+    import datetime as dt
+    import itertools
+    import random
+
+    from millguard.schemas import LOG
+
+    draw, start, rows, expected = random.Random(6), dt.datetime(2026, 1, 1), [], []
+    for machine in range(60):
+        levels = [draw.choice([0.9, 0.9, 0.1]) for _ in range(draw.randrange(1, 12))]
+        at = start
+        for level in levels:
+            at += dt.timedelta(minutes=draw.choice([5, 20, 50, 130]))
+            rows.append({"timestamp_utc": at, "machine_id": machine, "ml_failure_probability": level})
+        expected += [(machine, len(list(g))) for high, g in itertools.groupby(levels, lambda x: x > 0.7) if high]
+    log = spark.createDataFrame([tuple(r.get(c) for c in LOG.names) for r in rows], LOG)
+    assert sorted((r.machine_id, r["rows"]) for r in trends.critical_episodes(log).collect()) == sorted(expected)
