@@ -46,8 +46,10 @@ def test_mix_meets_its_targets(documents):
     for source, (_, target) in sources.items():
         own = sorted((r for r in mixed if r.source == source), key=lambda r: r["size"])
         taken = sum(r.copies * r["size"] for r in own)
-        # Whole copies of about ten documents can't come closer than a typical one.
-        assert taken == pytest.approx(target, abs=own[len(own) // 2]["size"])
+        # Whole copies of about ten documents can't come closer than a typical one, and
+        # those without a source are all but one document of 20,000 words.
+        nearest = own[len(own) // 2]["size"] if source else own[-1]["size"] / 2
+        assert taken == pytest.approx(target, abs=nearest)
     assert sorted(mixed) == sorted(mixing.mixed_documents(documents.repartition(5)).collect())
 
 
