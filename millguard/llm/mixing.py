@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millguard.llm.storage import keep, read
@@ -49,6 +49,11 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget:
     return level.select("source", "source_size", F.least(full, shared * F.col("weight")).alias("target"))
 
 
+def exact_sum(value: Column) -> Column:
+    """A sum that doesn't depend on the order of its rows, unlike one of doubles, so that reruns agree."""
+    return F.sum(value.cast("decimal(28,9)")).cast("double")
+
+
 def tilts(classes: DataFrame, targets: DataFrame, cap: float, rounds: int = 60) -> DataFrame:
     """source and tilt. ``classes`` (source, bend, tokens) sums up the documents, so that an
     iteration reads a few hundred rows a source. A step that leaves the interval known
@@ -66,8 +71,8 @@ def tilts(classes: DataFrame, targets: DataFrame, cap: float, rounds: int = 60)
             break
         sums = classes.join(state, classes["source"].eqNullSafe(state["source"])).groupBy(state["source"]).agg(
             *(F.first(c).alias(c) for c in ("target", "tilt", "low", "high")),
-            F.sum(F.col("tokens") * F.least(rate, F.lit(cap))).alias("taken"),
-            F.sum(F.when(rate < cap, F.col("tokens") * F.col("bend") * rate).otherwise(0.0)).alias("slope"),
+            exact_sum(F.col("tokens") * F.least(rate, F.lit(cap))).alias("taken"),
+            exact_sum(F.when(rate < cap, F.col("tokens") * F.col("bend") * rate).otherwise(0.0)).alias("slope"),
         )
         above = F.col("taken") > F.col("target")
         low, high = F.when(above, F.col("low")).otherwise(F.col("tilt")), F.when(above, F.col("tilt")).otherwise(F.col("high"))
@@ -113,7 +118,7 @@ def mix(documents: DataFrame, targets: DataFrame, cap: float = 2.0) -> DataFrame
     placed = keep(documents.join(rates, ["key", "class"]).withColumn("cell", F.pmod(F.xxhash64("doc_id"), "cells")), "rated_documents")
     rest = F.col("rate") - F.floor("rate")
     cells = placed.groupBy("key", "class", "cell").agg(
-        F.sum(rest * F.col("size")).alias("extra_tokens"), F.avg("size").alias("mean"), F.count("*").alias("documents"),
+        exact_sum(rest * F.col("size")).alias("extra_tokens"), F.avg("size").alias("mean"), F.count("*").alias("documents"),
     )
     extra = cells.groupBy("key").applyInPandas(_settle, "key long, class long, cell long, extra long")
     place = F.row_number().over(Window.partitionBy("key", "class", "cell").orderBy(order, "doc_id"))
