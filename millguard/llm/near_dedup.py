@@ -4,10 +4,11 @@ Two documents are linked when their sets of five-word shingles have a Jaccard
 similarity of 0.75 or more. Signatures are banded; documents that share a band
 are candidates. A candidate pair's signatures are compared batch by batch, and
 the pair is given up as soon as the posterior probability that it is similar
-enough falls below a chosen miss probability. What survives is confirmed on
-the full shingle sets. Equal sets are merged beforehand, and each band's group
-compares with one head at a time, so work grows with the documents and not
-with the square of a group.
+enough falls below a chosen miss probability. The first batch is one bit of
+every hash, which travels with the bands, so most pairs end before they are
+made. What survives is confirmed on the full shingle sets. Equal sets are merged
+beforehand, and each band's group compares with a few heads at a time, so work
+grows with the documents and not with the square of a group.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millguard.llm.components import components
@@ -28,6 +29,8 @@ SHINGLE = 5
 SIMILAR = (75, 100)
 HASHES, ROWS, BATCH = 128, 4, 32
 MISS = 1e-6
+#: Heads that a band's documents meet in one turn.
+HEADS = 8
 #: Documents that are confirmed against one copy of their head's text.
 CELL = 256
 _factors = np.random.default_rng(5).integers(1, 2**62, (HASHES + SHINGLE, 1), dtype=U64) * U64(2) + U64(1)
@@ -51,7 +54,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 
 
 def sketches(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, two hashes of the whole set, and 128 minimum hashes of 16 bits."""
+    """doc_id, n_shingles, two hashes of the whole set, 128 minimum hashes of 16 bits, and the lowest bit of each."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(1))
@@ -66,13 +69,15 @@ def sketches(documents: DataFrame) -> DataFrame:
                         least[k, full] = np.minimum.reduceat(every * _factors[k], heads)
                     sums[0, full], sums[1, full] = np.add.reduceat(every, heads), np.add.reduceat(mix(every), heads)
                 signature = (mix(least) >> U64(48)).astype("<u2").T
+                bits = np.ascontiguousarray(np.packbits((signature & 1).astype(np.uint8), axis=1)).view(np.int64).T
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[i:j], pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums), pa.array([s.tobytes() for s in signature], pa.binary())],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "signature"],
+                    [batch.column(0)[i:j], pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums),
+                     pa.array([s.tobytes() for s in signature], pa.binary()), *(pa.array(b) for b in bits)],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "signature", "bits_a", "bits_b"],
                 )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
+        sketch, "doc_id long, n_shingles long, set_a long, set_b long, signature binary, bits_a long, bits_b long"
     )
 
 
@@ -147,18 +152,20 @@ def near_duplicate_groups(documents: DataFrame, similar: tuple[int, int] = SIMIL
     A component's id is its smallest doc_id, which is the document that stays. Null
     texts and texts without words have no shingles and are linked with nothing.
 
-    In each turn, every document whose bands it shares with another component meets
-    the heads of those bands; heads are drawn anew each turn, until a turn links
-    nothing more."""
+    In each turn, every document whose bands it shares with other components meets
+    the likeliest head of each of them; heads are drawn anew each turn, until a turn
+    links nothing more."""
     threshold = similar[0] / similar[1]
+    # Bits of different hashes agree half of the time.
+    most_bits = HASHES - least_matches(HASHES, (1 + threshold) / 2, miss)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     sketched = keep(sketches(documents), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
     sets = keep(sketched.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first")), "shingle_sets")
-    firsts = sketched.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature")
+    firsts = sketched.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature", "bits_a", "bits_b")
     firsts = keep_bucketed(firsts, "signatures", "doc_id")
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(HASHES // ROWS - 1)), lambda b: F.xxhash64(b, F.substring("signature", b * (2 * ROWS) + 1, F.lit(2 * ROWS)))))
-    bands = firsts.select(F.col("doc_id").alias("doc"), band.alias("band"))
+    bands = firsts.select(F.col("doc_id").alias("doc"), band.alias("band"), "bits_a", "bits_b")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     shared = keep(bands.join(shared, "band"), "shared_bands")
     suspects = documents.join(shared.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
@@ -167,18 +174,26 @@ def near_duplicate_groups(documents: DataFrame, similar: tuple[int, int] = SIMIL
     tested = None
     turn = 0
     while True:
+        # In the first turn, a group's bands mostly have the same heads.
         order = F.xxhash64("doc", F.lit(turn), *(["band"] if turn else []))
+        head = F.struct(order.alias("order"), F.col("doc").alias("head"), F.col("component").alias("of"), "bits_a", "bits_b")
         labelled = shared.join(groups, "doc")
         heads = labelled.groupBy("band").agg(
-            F.min(F.struct(order.alias("order"), F.col("doc").alias("head"), F.col("component").alias("of"))).alias("h"),
+            F.array_compact(F.array(*(F.min(F.when(F.pmod(order, F.lit(HEADS)) == k, head)) for k in range(HEADS)))).alias("heads"),
             F.min("component").alias("low"), F.max("component").alias("high"),
-        ).where("low < high").select("band", "h.head", "h.of")
-        pairs = labelled.join(heads, "band").where("component <> of").select("doc", "head").distinct()
+        ).where("low < high").select("band", "heads")
+
+        def differing(head: Column) -> Column:
+            return F.bit_count(head["bits_a"].bitwiseXOR(F.col("bits_a"))) + F.bit_count(head["bits_b"].bitwiseXOR(F.col("bits_b")))
+
+        likely = F.filter("heads", lambda h: (h["of"] != F.col("component")) & (differing(h) <= most_bits))
+        met = labelled.join(heads, "band").select("doc", "bits_a", "bits_b", F.explode(likely).alias("h"))
+        pairs = met.select("doc", "h.head", "h.of", differing(F.col("h")).alias("differing"))
         if tested is not None:
             pairs = pairs.join(tested, ["doc", "head"], "left_anti")
+        # One link settles most documents; the other components are for those that it doesn't.
+        pairs = pairs.groupBy("doc", *(["of"] if turn else [])).agg(F.min(F.struct("differing", "head"))["head"].alias("head")).select("doc", "head")
         found = plausible(pairs, firsts, threshold, miss)
-        if turn == 0:  # one head links most documents; the others are for those that it doesn't
-            found = found.groupBy("doc").agg(F.max(F.struct("matches", "head"))["head"].alias("head"))
         found = keep(found.select("doc", "head"), "plausible_pairs")
         new = keep(confirmed(found, suspects, similar), "links")
         linked = bool(new.take(1))
