@@ -153,8 +153,9 @@ def near_duplicate_groups(documents: DataFrame, similar: tuple[int, int] = SIMIL
     texts and texts without words have no shingles and are linked with nothing.
 
     In each turn, every document whose bands it shares with other components meets
-    the likeliest head of each of them; heads are drawn anew each turn, until a turn
-    links nothing more."""
+    heads of those bands: the likeliest one in the first turn, the likeliest of each
+    component in the second, then all. Heads are drawn anew each turn, until one that
+    compares with all of them links nothing more."""
     threshold = similar[0] / similar[1]
     # Bits of different hashes agree half of the time.
     most_bits = HASHES - least_matches(HASHES, (1 + threshold) / 2, miss)
@@ -191,8 +192,10 @@ def near_duplicate_groups(documents: DataFrame, similar: tuple[int, int] = SIMIL
         pairs = met.select("doc", "h.head", "h.of", differing(F.col("h")).alias("differing"))
         if tested is not None:
             pairs = pairs.join(tested, ["doc", "head"], "left_anti")
-        # One link settles most documents; the other components are for those that it doesn't.
-        pairs = pairs.groupBy("doc", *(["of"] if turn else [])).agg(F.min(F.struct("differing", "head"))["head"].alias("head")).select("doc", "head")
+        # One link settles most documents, then one to each component; after that, every head counts.
+        if turn < 2:
+            pairs = pairs.groupBy("doc", *["of"][:turn]).agg(F.min(F.struct("differing", "head"))["head"].alias("head"))
+        pairs = pairs.select("doc", "head").distinct()
         found = plausible(pairs, firsts, threshold, miss)
         found = keep(found.select("doc", "head"), "plausible_pairs")
         new = keep(confirmed(found, suspects, similar), "links")
@@ -206,7 +209,7 @@ def near_duplicate_groups(documents: DataFrame, similar: tuple[int, int] = SIMIL
             groups = keep(groups.join(merged.withColumnRenamed("component", "now"), F.col("component") == F.col("node"), "left").select(
                 "doc", F.coalesce("now", "component").alias("component")
             ), "groups")
-        if not linked and turn:
+        if not linked and turn > 1:
             break
         turn += 1
     labels = sets.join(groups, F.col("first") == F.col("doc"), "left").select(*same, F.coalesce("component", "first").alias("component"))
