@@ -8,6 +8,9 @@ whole group, a whole label or the whole table through one task.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from millguard.functions.numeric import r2, to_celsius
 from millguard.functions.randomness import HASH_BITS, hash_bits, unit_uniform
 
 SPLIT_BUCKET_BITS = 16
-INDEX_BUCKETS = 1 << 16
+INDEX_BUCKETS = 1 << 10
 
 
 def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -58,17 +61,16 @@ def sample_rows(df: DataFrame, key: str, n: int = 10, seed: int = 42) -> DataFra
 def dense_index(df: DataFrame, key: str, out: str = "row_index", buckets: int = INDEX_BUCKETS) -> DataFrame:
     """Adds ``out`` = 0, 1, 2, ... in ascending order of the unique integral ``key``.
 
-    Rows are bucketed into at most ``buckets`` equal-width key ranges (each
-    range holds at most its width of unique keys); a small table of bucket
+    Rows are bucketed at approximate quantiles of the key, so a few keys far from
+    the rest leave the buckets even; a small table of bucket
     counts gives each bucket's starting offset and rows are numbered within
     their bucket. No single-task window over the data."""
-    lo_hi = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if lo_hi["lo"] is None:
+    edges = df.approxQuantile(key, [i / buckets for i in range(1, buckets)], 0.5 / buckets)
+    if not edges:
         return df.withColumn(out, F.lit(None).cast("bigint"))
-    lo, hi = int(lo_hi["lo"]), int(lo_hi["hi"])
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    bucket = F.expr(f"(`{key}` - {lo}) div {width}")
-    staged = df.withColumn("_ib", bucket)
+    splits = [-math.inf, *sorted(set(edges)), math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_ib", handleInvalid="skip")
+    staged = bucketed.transform(df.withColumn("_key", F.col(key).cast("double"))).drop("_key")
     offsets = (
         staged.groupBy("_ib").agg(F.count(F.lit(1)).alias("_c"))
         .withColumn(

@@ -4,16 +4,26 @@ On disk the log is Parquet partitioned by ``event_date`` (UTC date of the
 prediction) and ``write_id`` (one id per written batch). Writing a batch
 replaces exactly the partitions of its own write id, so a retried batch
 overwrites its earlier attempt instead of adding a second copy.
+
+Compaction adds partitions and then one small file to ``_compactions``, which
+lists the partitions that they replace. Readers go by that list, so the switch
+is the appearance of a single file. Replaced partitions stay on disk until
+someone deletes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millguard.functions.time import utc_date
 from millguard.schemas import LOG, LOG_COLUMNS
-from millguard.sources.tables import read_table
+from millguard.sources.tables import path_exists, read_table
+
+COMPACTED = "compacted-"
+REPLACED = "event_date date, write_id string, compaction string"
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +32,21 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A log folder written by :func:`append_log` or :func:`compact_log`: the
-    twelve typed columns plus the partition columns found in the folder."""
-    df = spark.read.parquet(path)
+    """A log folder written by :func:`append_log` and :func:`compact_log`: the
+    twelve typed columns, event_date and write_id."""
+    compactions = f"{path}/_compactions"
+    # Before the log's files are listed: those of every compaction found here exist by then.
+    replaced = spark.read.schema(REPLACED).parquet(compactions) if path_exists(spark, compactions) else None
     typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in LOG.fields]
-    extra = [F.col(c) for c in df.columns if c not in LOG_COLUMNS]
-    return df.select(*typed, *extra)
+    log = spark.read.parquet(path).select(*typed, F.col("event_date").cast("date"), F.col("write_id").cast("string"))
+    if replaced is None:
+        return log.where(~F.col("write_id").startswith(COMPACTED))
+    gone = replaced.select(F.col("event_date").alias("_date"), F.col("write_id").alias("_id"))
+    finished = replaced.select(F.col("compaction").alias("_id")).distinct()
+    compacted = log.where(F.col("write_id").startswith(COMPACTED)).join(finished, F.col("write_id") == F.col("_id"), "left_semi")
+    return log.where(~F.col("write_id").startswith(COMPACTED)).union(compacted).join(
+        gone, F.col("event_date").eqNullSafe(F.col("_date")) & (F.col("write_id") == F.col("_id")), "left_anti"
+    )
 
 
 def newest_first() -> list:
@@ -85,21 +104,26 @@ def append_log(df: DataFrame, path: str, write_id) -> bool:
 
 
 def compact_log(log: DataFrame, path: str) -> None:
-    """Write the log without exact duplicate rows, partitioned by event_date.
+    """Add ``log`` to the log folder ``path`` without exact duplicate rows.
 
-    Rows equal in all twelve columns (NULLs equal) are one row. Each date
-    partition present in the input is replaced as a whole when the job
-    commits, so readers see either the old or the new partition. Running it
-    on its own output changes nothing. The rebalance hint lets adaptive
+    Rows equal in all twelve columns (NULLs equal) are one row. If ``log`` comes from
+    :func:`read_log_folder` on the same folder, its rows replace the partitions that
+    they were read from: readers see all of the old ones or all of the new ones, and
+    batches appended meanwhile stay. The rebalance hint lets adaptive
     execution split a hot date over several tasks and merge small dates, so
     each date gets a few right-sized files instead of one per shuffle task."""
+    compaction = COMPACTED + uuid.uuid4().hex
     (
         log.select(*LOG_COLUMNS)
         .distinct()
         .withColumn("event_date", utc_date(F.col("timestamp_utc")))
+        .withColumn("write_id", F.lit(compaction))
         .hint("rebalance", "event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
+        .write.mode("append")
+        .partitionBy("event_date", "write_id")
         .parquet(path)
     )
+    mark = log.sparkSession.createDataFrame([(None, "", compaction)], REPLACED)
+    if "write_id" in log.columns:
+        mark = mark.union(log.select("event_date", "write_id", F.lit(compaction)).distinct())
+    mark.coalesce(1).write.mode("append").parquet(f"{path}/_compactions")

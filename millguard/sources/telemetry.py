@@ -26,7 +26,9 @@ from millguard.sources.tables import read_table, stream_table
 # ISO-8601 date-time with an explicit offset (Z or +hh:mm / -hh:mm).
 ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
-_BODIES = T.ArrayType(T.StructType(MESSAGE_BODY.fields))
+# Numbers would become text if these two were read as strings.
+_TEXTS = ("product_id", "type")
+_BODIES = T.ArrayType(T.StructType([T.StructField(f.name, T.VariantType() if f.name in _TEXTS else f.dataType) for f in MESSAGE_BODY.fields]))
 _OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 MESSAGE_COLUMNS = [
@@ -98,7 +100,8 @@ def parse(messages: DataFrame) -> DataFrame:
 
 
 def body(name: str) -> Column:
-    return F.col(f"_body.{name}")
+    value = F.col(f"_body.{name}")
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if name in _TEXTS else value
 
 
 def valid(parsed: DataFrame) -> DataFrame:

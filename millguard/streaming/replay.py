@@ -6,9 +6,10 @@ about one message in a hundred, as a sensor feed would deliver it. Messages
 are written to the topic folder under the micro-batch id, so a retried batch
 replaces itself.
 
-Exact repeats and ambiguous udis (two different rows) are resolved within
-each micro-batch: a correction arriving in a later batch cannot recall a
-message already published.
+A udi is published once: readings that an earlier micro-batch has published are
+left out. Ambiguous udis (two different rows) are left out too where both rows
+arrive in one micro-batch; a correction arriving later cannot recall a message
+already published.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ def start_replay(readings_stream: DataFrame, topic: str, checkpoint: str, trigge
                  seed: int = SEED) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
         unique = unique_readings(batch)
+        topic_so_far = batch_versions(batch.sparkSession, topic) if batch_id else None
+        if topic_so_far is not None:
+            published = topic_so_far.where(F.col("batch_id") < batch_id).select(F.col("machine_id").alias("udi"))
+            unique = unique.join(published, "udi", "left_anti")
         fields = telemetry_fields(F.current_timestamp(), AMPLITUDE, MASK_RATE, seed)
         messages = with_message(unique.select(*fields))
         messages.write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")

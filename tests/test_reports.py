@@ -181,6 +181,30 @@ def test_compaction_is_idempotent_and_empty_appends_write_nothing(spark, sf001,
     assert not os.path.exists(empty_target)
 
 
+def test_a_compacted_log_takes_appends_and_is_never_doubled(spark, sf001, scratch):
+    from millguard.sources import log as logio
+
+    path = os.path.join(scratch, "live-log")
+    rows = logio.read_log(spark, sf001)
+    early, late = rows.where("machine_id % 2 = 0"), rows.where("machine_id % 2 = 1")
+    logio.append_log(early, path, "a")
+    logio.append_log(early, path, "b")  # the same rows once more
+    before = logio.read_log_folder(spark, path)
+    logio.append_log(late, path, "c")  # arrives while the rest is compacted
+    logio.compact_log(before, path)
+    expected = early.distinct().count() + late.count()
+    assert logio.read_log_folder(spark, path).count() == expected
+    logio.append_log(early, path, "d")
+    assert logio.read_log_folder(spark, path).count() == expected + early.count()
+    logio.compact_log(logio.read_log_folder(spark, path), path)
+    final = logio.read_log_folder(spark, path).select(*LOG_COLUMNS)
+    assert final.count() == rows.where("machine_id is not null").distinct().count()
+    # A compaction that was cut off before its list was written doesn't count.
+    rows.withColumn("event_date", F.to_date("timestamp_utc")).withColumn("write_id", F.lit("compacted-broken")).write.mode(
+        "append").partitionBy("event_date", "write_id").parquet(path)
+    assert logio.read_log_folder(spark, path).count() == final.count()
+
+
 def test_grouped_auc_matches_pairs(spark):
     # Made-up scores: two groups, ties across labels, a group with one class only.
     rows = [("a", 1, 0.9), ("a", 0, 0.9), ("a", 0, 0.2), ("a", 1, 0.4), ("b", 1, 0.3), ("b", 1, 0.8),

@@ -46,6 +46,15 @@ def test_dense_index_is_a_permutation_in_key_order(spark):
     assert [i for i, _ in got] == list(range(len(keys)))
 
 
+def test_an_outlying_key_leaves_the_buckets_even(spark):
+    df = spark.range(2000).selectExpr("if(id = 7, 1L << 60, id) AS udi")
+    indexed = sampling.dense_index(df, "udi", buckets=16)
+    got = {r["udi"]: r["row_index"] for r in indexed.collect()}
+    assert got == {u: i for i, u in enumerate(sorted(got))} and len(got) == 2000
+    splits = df.approxQuantile("udi", [i / 16 for i in range(1, 16)], 0.5 / 16)
+    assert len(set(splits)) == 15
+
+
 def test_sample_is_exact_and_capped(spark):
     df = spark.range(0, 50).withColumnRenamed("id", "udi")
     assert sampling.sample_rows(df, "udi", 10).count() == 10

@@ -231,6 +231,22 @@ def test_replay_publishes_each_reading_once(spark, sf001):
     assert abs(masked - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
 
 
+def test_replay_leaves_out_what_an_earlier_batch_published(spark, sf0001):
+    from millguard.schemas import READINGS
+    from millguard.sources.readings import unique_readings
+    from millguard.sources.tables import read_table, stream_table
+    from millguard.streaming import replay
+    from millguard.streaming.runner import DRAIN, drain
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    export = read_table(spark, sf0001, "readings", READINGS)
+    for _ in range(2):  # the same export, delivered twice
+        export.write.mode("append").parquet(f"{work}/readings")
+        drain(replay.start_replay(stream_table(spark, work, "readings", READINGS), f"{work}/topic", f"{work}/checkpoint", DRAIN))
+    published = spark.read.parquet(f"{work}/topic")
+    assert published.count() == published.select("machine_id").distinct().count() == unique_readings(export).count()
+
+
 def test_machine_table_over_many_batches_and_a_restart(spark, sf001, flagging_model):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     raw = spark.read.parquet(os.path.join(sf001, "telemetry.parquet"))

@@ -114,3 +114,14 @@ def test_only_one_strict_json_object_is_a_body(spark):
     frame = spark.createDataFrame([(str(i), None, b.encode()) for i, b in enumerate(bodies)], "message_id string, publish_time timestamp, data binary")
     reasons = {r.message_id: r.reason for r in tm.parse(frame.select(*TELEMETRY.names)).collect()}
     assert reasons["0"] is None and {reasons[str(i)] for i in range(1, 7)} == {"not_json"}
+
+
+def test_numbers_are_not_text(spark):
+    from millguard.sources import telemetry as tm
+
+    # Made-up bodies with text fields of several JSON types.
+    values = ['"L1"', "12", "true", '{"a": 1}', "null", '"12"']
+    bodies = ['{"timestamp_utc": "2026-01-01T00:00:00Z", "machine_id": 7, "product_id": %s, "type": %s}' % (v, v) for v in values]
+    frame = spark.createDataFrame([(str(i), None, b.encode()) for i, b in enumerate(bodies)], "message_id string, publish_time timestamp, data binary")
+    got = {int(r.message_id): (r.product_id, r.type, r.reason) for r in tm.parse(frame).collect()}
+    assert [got[i] for i in range(6)] == [(v, v, None) for v in ("L1", None, None, None, None, "12")]
