@@ -6,9 +6,12 @@ are candidates. A candidate pair's signatures are compared batch by batch, and
 the pair is given up as soon as the posterior probability that it is similar
 enough falls below a chosen miss probability. The first batch is one bit of
 every hash, which travels with the bands, so most pairs end before they are
-made. What survives is confirmed on the full shingle sets. Equal sets are merged
-beforehand, and each band's group compares with a few heads at a time, so work
-grows with the documents and not with the square of a group.
+made. What survives is confirmed on the full shingle sets.
+
+Equal sets are merged beforehand, and each band's group first compares with a few
+heads, which links most of what is similar. Then all members of a band that are
+still in different components meet, in cells of bounded size; pairs are compared
+inside a cell and only links leave it.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ MISS = 1e-6
 HEADS = 8
 #: Documents that are confirmed against one copy of their head's text.
 CELL = 256
+#: Members of a band that share one part; a cell holds two parts.
+PART = 1024
 _factors = np.random.default_rng(5).integers(1, 2**62, (HASHES + SHINGLE, 1), dtype=U64) * U64(2) + U64(1)
 
 
@@ -92,9 +97,14 @@ def least_matches(compared: int, threshold: float, miss: float) -> int:
     return compared
 
 
+def batch_bounds(threshold: float, miss: float) -> list[tuple[int, int]]:
+    """The fewest matches after each batch of hashes."""
+    return [(n, least_matches(n, threshold, miss)) for n in range(BATCH, HASHES + 1, BATCH)]
+
+
 def plausible(pairs: DataFrame, signatures: DataFrame, threshold: float, miss: float) -> DataFrame:
     """The ``pairs`` (doc, head) that no batch of hashes rules out, with their matches."""
-    bounds = [(n, least_matches(n, threshold, miss)) for n in range(BATCH, HASHES + 1, BATCH)]
+    bounds = batch_bounds(threshold, miss)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,16 +156,138 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similar: tuple[int, int]) -> D
     )
 
 
+def cells(members: DataFrame) -> DataFrame:
+    """Deal out the ``members`` (doc, band, component) of bands with several components, so
+    that any two of different components meet in one cell.
+
+    The members of a band's largest component needn't meet each other: they have parts
+    of their own, which only meet those of the others."""
+    per_component = members.groupBy("band", "component").agg(F.count("*").alias("n"))
+    sizes = per_component.groupBy("band").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"), F.count("*").alias("several"))
+    large = F.col("n") > PART
+    sizes = sizes.where("several > 1").select(
+        "band", F.when(large, F.col("most.component")).alias("crowd"),
+        F.when(large, F.ceil((F.col("n") - F.col("most.n")) / PART)).otherwise(1).alias("parts"),
+        F.when(large, F.ceil(F.col("most.n") / PART)).otherwise(0).alias("crowd_parts"),
+    )
+    crowded = F.coalesce(F.col("component") == F.col("crowd"), F.lit(False))
+    own = F.when(crowded, F.col("parts") + F.pmod(F.xxhash64("doc"), F.greatest("crowd_parts", F.lit(1)))).otherwise(F.pmod(F.xxhash64("doc"), "parts"))
+    others = F.sequence(F.lit(0).cast("long"), F.when(crowded, F.col("parts")).otherwise(F.col("parts") + F.col("crowd_parts")) - 1)
+    return members.join(sizes, "band").select("doc", "band", "component", own.alias("part"), F.explode(others).alias("other")).select(
+        F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "doc", "component",
+        F.col("band").bitwiseAND(HASHES // ROWS - 1).alias("band"), "part", "other",
+    )
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by their first column, in batches that don't part equal values."""
+    rest = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = batch.column(0).to_numpy()
+        last = int(np.searchsorted(values, values[-1]))
+        if rest and (last or rest[-1].column(0)[0].as_py() != values[0]):
+            yield pa.concat_batches([*rest, batch.slice(0, last)])
+            rest = []
+        elif last:
+            yield batch.slice(0, last)
+        rest.append(batch.slice(last))
+    if rest:
+        yield pa.concat_batches(rest)
+
+
+def cell_pairs(batch: pa.RecordBatch, bounds: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of one cell (see ``cells``, with the signature behind) that no batch of hashes
+    rules out and whose components differ. A pair counts in the first band that it shares."""
+    cell, _, component, band, part, other = (batch.column(k).to_numpy() for k in range(6))
+    signatures = np.frombuffer(b"".join(batch.column(6).to_pylist()), "<u2").reshape(-1, HASHES)
+    bands = signatures.view(np.uint64)
+    left, right, rows, step = [], [], np.arange(len(cell)), 0
+    while len(rows):
+        step += 1
+        rows = rows[rows + step < len(cell)]
+        rows = rows[cell[rows] == cell[rows + step]]
+        # Members of one part meet where the part meets itself.
+        a = rows[(component[rows] != component[rows + step]) & ((part[rows] != part[rows + step]) | (part[rows] == other[rows]))]
+        matches = np.zeros(len(a), np.int64)
+        for n, least in bounds:
+            matches += (signatures[a, n - BATCH : n] == signatures[a + step, n - BATCH : n]).sum(1)
+            a, matches = a[matches >= least], matches[matches >= least]
+        a = a[(bands[a] == bands[a + step]).argmax(1) == band[a]]
+        left.append(a)
+        right.append(a + step)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def cell_links(sets: list[np.ndarray], component: np.ndarray, left: np.ndarray, right: np.ndarray, similar: tuple[int, int]) -> list[tuple[int, int]]:
+    """Pairs of ``left`` and ``right`` with similar ``sets``, as many as it takes to join their components."""
+    component, edges = component.copy(), []
+    sizes = np.array([len(s) for s in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    codes = np.split(codes, np.cumsum(sizes)[:-1])
+    own = np.zeros(sizes.sum(), bool)
+    order = np.argsort(left, kind="stable")
+    left, right = left[order], right[order]
+    starts = np.flatnonzero(np.append(True, left[1:] != left[:-1])) if len(left) else left
+    for i, partners in zip(left[starts], np.split(right, starts[1:]), strict=False):
+        partners = partners[component[partners] != component[i]]
+        if not len(partners):
+            continue
+        own[codes[i]] = True
+        shared = np.add.reduceat(own[np.concatenate([codes[j] for j in partners])], np.cumsum(sizes[partners]) - sizes[partners], dtype=np.int64)
+        own[codes[i]] = False
+        found = partners[shared * similar[1] >= (sizes[i] + sizes[partners] - shared) * similar[0]]
+        joined, first = np.unique(component[found], return_index=True)
+        edges += [(i, j) for j in found[first]]
+        component[np.isin(component, joined)] = component[i]
+    return edges
+
+
+def remaining_links(members: DataFrame, signatures: DataFrame, texts: DataFrame, similar: tuple[int, int], miss: float) -> DataFrame:
+    """Edges a, b that join all components of ``members`` (doc, band, component) with similar
+    documents in one band. Texts only go to cells in which signatures leave a pair open."""
+    bounds = batch_bounds(similar[0] / similar[1], miss)
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_cells(batches):
+            yield batch.take(pa.array(np.unique(np.concatenate(cell_pairs(batch, bounds)))))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_cells(batches):
+            data, offsets = utf8(batch.column(7))
+            sets = [s for i, j in blocks(offsets) for s in shingles(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])]
+            edges = cell_links(sets, batch.column(2).to_numpy(), *cell_pairs(batch, bounds), similar)
+            ids = batch.column(1).to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array([ids[e[n]] for e in edges], pa.int64()) for n in (0, 1)], ["a", "b"])
+
+    dealt = cells(members).join(signatures.select(F.col("doc_id").alias("doc"), "signature"), "doc")
+    dealt = dealt.select("cell", "doc", "component", "band", "part", "other", "signature").repartition("cell").sortWithinPartitions("cell")
+    left = keep(dealt.mapInArrow(opened, dealt.schema), "open_cells")
+    return (
+        left.join(texts.select(F.col("doc_id").alias("doc"), "text"), "doc").select(*left.columns, "text")
+        .repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long")
+    )
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (doc, component) after joining the components at both ends of ``links`` (a, b)."""
+    ends = links
+    for end in ("a", "b"):
+        ends = ends.join(groups.select(F.col("doc").alias(end), F.col("component").alias(f"{end}_group")), end)
+    now = components(ends.select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))).withColumnRenamed("component", "now")
+    return keep(groups.join(now, F.col("component") == F.col("node"), "left").select("doc", F.coalesce("now", "component").alias("component")), "groups")
+
+
 def near_duplicate_groups(documents: DataFrame, similar: tuple[int, int] = SIMILAR, miss: float = MISS) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``documents`` (doc_id, text).
 
     A component's id is its smallest doc_id, which is the document that stays. Null
     texts and texts without words have no shingles and are linked with nothing.
 
-    In each turn, every document whose bands it shares with other components meets
-    heads of those bands: the likeliest one in the first turn, the likeliest of each
-    component in the second, then all. Heads are drawn anew each turn, until one that
-    compares with all of them links nothing more."""
+    Every document whose bands it shares with other components first meets the likeliest
+    head of those bands, then the likeliest of each component. After these two turns,
+    all members of a band whose components still differ are compared."""
     threshold = similar[0] / similar[1]
     # Bits of different hashes agree half of the time.
     most_bits = HASHES - least_matches(HASHES, (1 + threshold) / 2, miss)
@@ -165,16 +297,15 @@ def near_duplicate_groups(documents: DataFrame, similar: tuple[int, int] = SIMIL
     sets = keep(sketched.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first")), "shingle_sets")
     firsts = sketched.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature", "bits_a", "bits_b")
     firsts = keep_bucketed(firsts, "signatures", "doc_id")
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(HASHES // ROWS - 1)), lambda b: F.xxhash64(b, F.substring("signature", b * (2 * ROWS) + 1, F.lit(2 * ROWS)))))
+    # The lowest five bits of a band's key are its number.
+    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(HASHES // ROWS - 1)), lambda b: F.shiftleft(F.xxhash64(F.substring("signature", b * (2 * ROWS) + 1, F.lit(2 * ROWS))), 5).bitwiseOR(b)))
     bands = firsts.select(F.col("doc_id").alias("doc"), band.alias("band"), "bits_a", "bits_b")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     shared = keep(bands.join(shared, "band"), "shared_bands")
     suspects = documents.join(shared.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
     suspects = keep_bucketed(suspects, "suspects", "doc_id")
     groups = shared.select("doc").distinct().withColumn("component", F.col("doc"))
-    tested = None
-    turn = 0
-    while True:
+    for turn in range(2):
         # In the first turn, a group's bands mostly have the same heads.
         order = F.xxhash64("doc", F.lit(turn), *(["band"] if turn else []))
         head = F.struct(order.alias("order"), F.col("doc").alias("head"), F.col("component").alias("of"), "bits_a", "bits_b")
@@ -190,28 +321,12 @@ def near_duplicate_groups(documents: DataFrame, similar: tuple[int, int] = SIMIL
         likely = F.filter("heads", lambda h: (h["of"] != F.col("component")) & (differing(h) <= most_bits))
         met = labelled.join(heads, "band").select("doc", "bits_a", "bits_b", F.explode(likely).alias("h"))
         pairs = met.select("doc", "h.head", "h.of", differing(F.col("h")).alias("differing"))
-        if tested is not None:
-            pairs = pairs.join(tested, ["doc", "head"], "left_anti")
-        # One link settles most documents, then one to each component; after that, every head counts.
-        if turn < 2:
-            pairs = pairs.groupBy("doc", *["of"][:turn]).agg(F.min(F.struct("differing", "head"))["head"].alias("head"))
-        pairs = pairs.select("doc", "head").distinct()
-        found = plausible(pairs, firsts, threshold, miss)
-        found = keep(found.select("doc", "head"), "plausible_pairs")
-        new = keep(confirmed(found, suspects, similar), "links")
-        linked = bool(new.take(1))
-        tested = found if tested is None else tested.union(found)
-        if linked:
-            ends = new
-            for end in ("a", "b"):
-                ends = ends.join(groups.select(F.col("doc").alias(end), F.col("component").alias(f"{end}_group")), end)
-            merged = components(ends.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
-            groups = keep(groups.join(merged.withColumnRenamed("component", "now"), F.col("component") == F.col("node"), "left").select(
-                "doc", F.coalesce("now", "component").alias("component")
-            ), "groups")
-        if not linked and turn > 1:
-            break
-        turn += 1
+        # One link settles most documents, then one to each component.
+        pairs = pairs.groupBy("doc", *["of"][:turn]).agg(F.min(F.struct("differing", "head"))["head"].alias("head"))
+        found = plausible(pairs.select("doc", "head").distinct(), firsts, threshold, miss)
+        groups = merged(groups, keep(confirmed(found.select("doc", "head"), suspects, similar), "links"))
+    members = shared.select("doc", "band").join(groups, "doc")
+    groups = merged(groups, keep(remaining_links(members, firsts, suspects, similar, miss), "links"))
     labels = sets.join(groups, F.col("first") == F.col("doc"), "left").select(*same, F.coalesce("component", "first").alias("component"))
     return sketched.select("doc_id", *same).join(labels, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),

@@ -113,6 +113,21 @@ def test_near_duplicates(spark):
     assert near_dedup.near_duplicate_groups(table(spark, [])).count() == 0
 
 
+def test_pairs_in_a_large_family_of_almost_similar_texts(spark):
+    draw = random.Random(6)
+    template, rows = [f"t{k}" for k in range(171)], []
+
+    def own(words):
+        return [f"u{draw.randrange(10**9)}" for _ in range(words)]
+
+    for i in range(2000):  # similarity 0.72 to each other
+        rows.append((i, template + own(33)))
+    for i in range(0, 2000, 50):  # and 0.76 to one of them
+        rows.append((9000 + i, rows[i][1][:-27] + own(27)))
+    found = near_dedup.near_duplicate_groups(table(spark, [(i, " ".join(text)) for i, text in rows])).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - 9000 if i >= 9000 else i for i, _ in rows}
+
+
 def test_unlikely_pairs_are_given_up_and_likely_ones_never():
     bounds = [near_dedup.least_matches(n, 0.75, 1e-6) for n in (32, 64, 96, 128)]
     assert bounds == sorted(bounds) and bounds[-1] < 0.65 * 128 and bounds[0] > 0
