@@ -7,7 +7,8 @@ substrings of ANCHOR bytes in a window of ``length`` bytes names the window's
 group, equal windows fall into one group, and neighbouring windows mostly share
 theirs. Groups with one member hold nothing repeated; runs of windows that agree
 as a whole are settled by their hash. Only the rest, where repeated passages
-begin and end, is put into suffix order.
+begin and end, is put into suffix order. Groups too large for one task's memory are
+dealt out again there, window by window.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from millguard.llm.storage import keep, read
 from millguard.llm.text import BASE, BYTE_CODES, U64, SpanHashes, blocks, utf8
 
 ANCHOR = 64
-#: Bytes of text that are put into suffix order at once.
+#: Bytes of text that are put into suffix order at once. Larger groups are dealt out by window.
 SORTED = 1 << 21
 
 
@@ -107,6 +108,30 @@ def _ranks(values: np.ndarray) -> np.ndarray:
     return ranks
 
 
+def repeated_windows(documents: DataFrame, length: int, first_stays: bool) -> DataFrame:
+    """doc_id, start and windows (1) of every window in the ``spans`` of ``documents``
+    (doc_id, text, spans) that another one equals, or an earlier one with ``first_stays``.
+    Windows meet by their own hash, so a group of any size is spread over all tasks."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column(1))
+            ids = batch.column(0).to_numpy()
+            for i, j in blocks(offsets, 1 << 17):
+                hashes = SpanHashes(BYTE_CODES[data[offsets[i] : offsets[j]]])
+                spans = [(k, s["start"], s["windows"]) for k, found in enumerate(batch.column(2)[i:j].to_pylist(), i) for s in found]
+                row, first, windows = np.array(spans, np.int64).reshape(-1, 3).T
+                start = np.repeat(first - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+                row = np.repeat(row, windows)
+                at = start + offsets[row] - offsets[i]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes.of(at, at + length).view(np.int64), ids[row], start)], ["window", "doc_id", "start"])
+
+    windows = keep(documents.select("doc_id", "text", "spans").mapInArrow(hashed, "window long, doc_id long, start long"), "windows")
+    at = F.struct("doc_id", "start")
+    shared = windows.groupBy("window").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
+    found = windows.join(shared, "window")
+    return (found.where(at != F.col("first")) if first_stays else found).select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
+
+
 def repeated_spans(documents: DataFrame, length: int = 200, first_stays: bool = True) -> DataFrame:
     """doc_id and spans: runs of byte positions in ``documents`` (doc_id, text) at which a
     repeated string of ``length`` bytes starts. With ``first_stays`` its first occurrence,
@@ -182,13 +207,18 @@ def repeated_spans(documents: DataFrame, length: int = 200, first_stays: bool =
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[row], first[row] + starts - skipped[row], ends - starts)], ["doc_id", "start", "windows"])
 
     span = F.struct("start", "windows", "group")
-    opened = marked.where("open").groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    unsettled = marked.where("open")
+    large = keep(unsettled.groupBy("group").agg(F.sum(F.col("windows") + length - 1).alias("size")).where(F.col("size") > SORTED).select("group"), "large_groups")
+    opened = unsettled.join(large, "group", "left_anti").groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     sorted_out = (
         documents.join(opened, "doc_id").mapInArrow(texts, ", ".join(f"{n} {k}" for n, k in OPEN))
         .repartition("group").sortWithinPartitions("group", "doc_id", "start")
         .mapInArrow(sort, "doc_id long, start long, windows long")
     )
     every = marked.where("copied").select("doc_id", "start", "windows").union(sorted_out)
+    if large.take(1):
+        spans = unsettled.join(large, "group", "left_semi").groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+        every = every.union(repeated_windows(documents.join(spans, "doc_id"), length, first_stays))
     return every.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
 

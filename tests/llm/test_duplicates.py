@@ -133,14 +133,7 @@ def test_unlikely_pairs_are_given_up_and_likely_ones_never():
     assert bounds == sorted(bounds) and bounds[-1] < 0.65 * 128 and bounds[0] > 0
 
 
-@pytest.mark.parametrize("first_stays", [True, False])
-def test_repeated_passages(spark, first_stays):
-    draw, length = random.Random(3), 40
-    base = ["".join(draw.choice("abé ") for _ in range(400)) for _ in range(4)]
-    rows = [*ODD[:3], (907, "a" * 300), (908, "ab" * 120), (909, "xyz" * 100 + "q" * 250)]
-    for i in range(50):
-        at = draw.randrange(300)
-        rows.append((i, "".join(draw.choice("xyz") for _ in range(draw.randrange(80))) + draw.choice(base)[at : at + draw.randrange(300)] + draw.choice(base)[: draw.randrange(250)]))
+def check_passages(spark, rows, length, first_stays):
     places = defaultdict(list)
     texts = {i: (text or "").encode() for i, text in rows}
     for i in sorted(texts):
@@ -155,3 +148,30 @@ def test_repeated_passages(spark, first_stays):
     assert {r.doc_id: (bytes(r.kept), r.n_removed) for r in cleaned} == {
         i: (bytes(b for b, g in zip(t, gone[i], strict=True) if not g), sum(gone[i])) for i, t in texts.items()
     }
+
+
+@pytest.mark.parametrize("first_stays", [True, False])
+def test_repeated_passages(spark, first_stays):
+    draw, length = random.Random(3), 40
+    base = ["".join(draw.choice("abé ") for _ in range(400)) for _ in range(4)]
+    rows = [*ODD[:3], (907, "a" * 300), (908, "ab" * 120), (909, "xyz" * 100 + "q" * 250)]
+    for i in range(50):
+        at = draw.randrange(300)
+        rows.append((i, "".join(draw.choice("xyz") for _ in range(draw.randrange(80))) + draw.choice(base)[at : at + draw.randrange(300)] + draw.choice(base)[: draw.randrange(250)]))
+    check_passages(spark, rows, length, first_stays)
+
+
+@pytest.mark.parametrize("first_stays", [True, False])
+def test_a_passage_in_very_many_documents_is_sorted_in_parts(spark, monkeypatch, first_stays):
+    limit, matches = 1 << 12, repeats.matches
+
+    def bounded(texts, windows, length):
+        assert sum(map(len, texts)) <= 2 * limit + 200
+        return matches(texts, windows, length)
+
+    monkeypatch.setattr(repeats, "SORTED", limit)
+    monkeypatch.setattr(repeats, "matches", bounded)
+    draw = random.Random(8)
+    passage = "".join(draw.choice("abcdefgh") for _ in range(150))
+    rows = [(i, "".join(draw.choice("xyz") for _ in range(60)) + passage + "".join(draw.choice("xyz") for _ in range(60))) for i in range(400)]
+    check_passages(spark, rows, 40, first_stays)
