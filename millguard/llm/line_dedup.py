@@ -1,6 +1,7 @@
 """Deleting lines that an earlier line of the corpus repeats, up to one edited word.
 
-Lines are compared as sequences of words. Two of them are within one edit if one
+Lines are compared as sequences of words, or of characters in scripts without
+spaces. Two of them are within one edit if one
 becomes the other by changing, inserting or deleting a word. Then deleting the
 edited word from the longer one, or from both, gives the same sequence: every
 line emits its deletion variants as hashed keys, equal keys meet, and a line
@@ -22,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millguard.llm.storage import keep, read
-from millguard.llm.text import BASE, U64, SpanHashes, blocks, mix, utf8, words
+from millguard.llm.text import BASE, SPACE, SPACELESS, U64, SpanHashes, blocks, mix, spaceless, utf8, words
 
-#: Shorter lines repeat by chance and always stay.
+#: Shorter lines may repeat by chance. They count with LONG characters besides spaces,
+#: or with LEAST_CHARACTERS if they are in COMMON documents.
 LEAST_WORDS = 4
+LONG, LEAST_CHARACTERS, COMMON = 16, 8, 20
 #: Shorter lines must be repeated exactly.
 LEAST_FOR_EDIT = 8
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = rf"[^\x20\x09-\x0D][^\x20\x09-\x0D{SPACELESS}]*"
 
 
 def line_offsets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,27 +44,33 @@ def line_offsets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line's number of words, hash, and hashes of its halves; see half lengths below."""
+    """Each line's number of words, hash, whether it is too long to repeat by chance, whether it
+    is new in its document, and hashes of its halves; see half lengths below."""
     for batch in batches:
         data, offsets = utf8(batch.column(1))
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for i, j in blocks(offsets):
             part, near = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
             starts, lines = line_offsets(part, near)
-            codes, bounds = words(part, starts)
+            codes, bounds = words(part, starts, begins=spaceless(part))
             size, first, end = np.diff(bounds), bounds[:-1], bounds[1:]
             number = np.arange(len(size)) - np.repeat(np.cumsum(lines) - lines, lines)
-            long = size >= LEAST_WORDS
+            characters = np.diff(np.append(0, np.cumsum(~SPACE[part] & (part & 0xC0 != 0x80)))[starts])
+            long = (size >= LEAST_WORDS) | (characters >= LEAST_CHARACTERS)
             size, first, end = size[long], first[long], end[long]
+            certain = (size >= LEAST_WORDS) | (characters[long] >= LONG)
             hashes = SpanHashes(codes)
+            whole, row = hashes.of(first, end), np.repeat(np.arange(i, j), lines)[long]
+            new = np.zeros(len(whole), bool)
+            new[np.unique(mix(whole + row.astype(U64) * U64(BASE)), return_index=True)[1]] = True
             halves = []
             for shorter in (size, size - 1):  # the other line may have a word less
                 half = shorter // 2
                 tag = (2 * shorter).astype(U64)
                 halves += [mix(hashes.of(first, first + half) + tag), mix(hashes.of(end - half, end) + tag + U64(1))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (np.repeat(ids[i:j], lines)[long], number[long], size, hashes.of(first, end).view(np.int64), *(h.view(np.int64) for h in halves))],
-                ["doc_id", "line", "words", "whole", "h0", "h1", "h2", "h3"],
+                [pa.array(x) for x in (ids[row], number[long], size, whole.view(np.int64), certain, new, *(h.view(np.int64) for h in halves))],
+                ["doc_id", "line", "words", "whole", "certain", "new", "h0", "h1", "h2", "h3"],
             )
 
 
@@ -72,7 +81,8 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = utf8(batch.column(2))
         for i, j in blocks(offsets, 1 << 18):
-            codes, bounds = words(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+            part = data[offsets[i] : offsets[j]]
+            codes, bounds = words(part, offsets[i : j + 1] - offsets[i], begins=spaceless(part))
             hashes, size = SpanHashes(codes), np.diff(bounds)
             row = np.repeat(np.arange(j - i), size)
             gap = np.arange(len(row)) + bounds[0]
@@ -97,15 +107,16 @@ def within_one_edit(a, b):
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """doc_id and lines: the numbers (from 0) of lines in ``documents`` (doc_id, text) that an
-    earlier line, by doc_id and number, repeats. Lines of 4 to 7 words count if their
-    words are equal, longer ones also with one word changed, inserted or deleted, whether
+    earlier line, by doc_id and number, repeats. Lines of up to 7 words count if their
+    words are equal and that is no chance (see LEAST_WORDS), longer ones also with one word changed, inserted or deleted, whether
     or not the earlier line stays. Documents without such lines have no row."""
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     halves = ["h0", "h1", "h2", "h3"]
-    lines = keep(documents.mapInArrow(_lines, "doc_id long, line long, words long, whole long, " + ", ".join(f"{h} long" for h in halves)), "lines")
+    lines = keep(documents.mapInArrow(_lines, "doc_id long, line long, words long, whole long, certain boolean, new boolean, " + ", ".join(f"{h} long" for h in halves)), "lines")
     at = F.struct("doc_id", "line")
-    firsts = lines.groupBy("whole").agg(F.min(at).alias("first"), F.count("*").alias("n"))
-    exact = lines.join(firsts.where("n > 1"), "whole").where(at != F.col("first")).select("doc_id", "line")
+    firsts = lines.groupBy("whole").agg(F.min(at).alias("first"), F.count("*").alias("n"), F.max("certain").alias("certain"), F.count_if("new").alias("documents"))
+    firsts = firsts.where((F.col("n") > 1) & (F.col("certain") | (F.col("documents") >= COMMON))).select("whole", "first")
+    exact = lines.join(firsts, "whole").where(at != F.col("first")).select("doc_id", "line")
 
     distinct = lines.where(F.col("words") >= LEAST_FOR_EDIT).groupBy("whole", *halves).agg(F.min(at).alias("first"))
     by_half = distinct.select("first", F.explode(F.array(*halves)).alias("half"))

@@ -49,14 +49,30 @@ def blocks(offsets: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[int, int]
         start = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray, wide: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def spaceless(data: np.ndarray) -> np.ndarray:
+    """Where UTF-8 characters of scripts without spaces begin: Thai, Lao, Burmese, Khmer, Chinese and
+    Japanese. ``SPACELESS`` names the same characters in a regular expression."""
+    begins = (data >= 0xE3) & (data <= 0xE9)
+    at = np.flatnonzero(np.isin(data[:-1], [0xE0, 0xE1, 0xF0]))
+    lead, after = data[at], data[at + 1]
+    begins[at] = np.where(lead == 0xE0, (after >= 0xB8) & (after <= 0xBB), np.where(lead == 0xE1, np.isin(after, [0x80, 0x81, 0x9E, 0x9F]), (after >= 0xA0) & (after <= 0xAF)))
+    return begins
+
+
+SPACELESS = r"\x{E00}-\x{EFF}\x{1000}-\x{107F}\x{1780}-\x{17FF}\x{3000}-\x{9FFF}\x{20000}-\x{2FFFF}"
+
+
+def words(data: np.ndarray, offsets: np.ndarray, wide: bool = False, begins: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the bounds of each row's words. With ``wide``,
-    characters of three or four bytes begin words too, for scripts without spaces."""
+    characters of three or four bytes begin words too, for scripts without spaces; else
+    those at ``begins``, if given."""
     inside = ~SPACE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     if wide:
         first |= data >= 0xE0
+    elif begins is not None:
+        first |= begins
     heads = offsets[:-1][np.diff(offsets) > 0]
     first[heads] = inside[heads]
     starts = np.flatnonzero(first)

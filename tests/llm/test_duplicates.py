@@ -93,6 +93,17 @@ def test_repeated_lines(spark):
         assert cleaned[i].text == "\n".join(x for k, x in enumerate(text.split("\n")) if (i, k) not in expected)
 
 
+def test_repeated_lines_that_are_short_or_have_no_spaces(spark):
+    # Made-up lines; each is followed by whether its repeats go.
+    twice = {
+        "All rights reserved.": True, "Yes.": False, "Page two.": False, "请在启动机器之前检查冷却液": True, "ตรวจสอบเครื่องก่อนใช้งาน": True,
+    }
+    rows = [(i, "\n".join(twice)) for i in range(2)] + [(i, "Read more here\nNo.") for i in range(10, 35)]
+    rows += [(40, "请在启动机器之后检查冷却液"), (41, "यह मशीन हर दिन सुबह आठ बजे चलती है"), (42, "यह मशीन हर दिन सुबह नौ बजे चलती है"), (43, "Next page\n" * 30)]
+    found = {r.doc_id: sorted(r.lines) for r in line_dedup.repeated_lines(table(spark, rows)).collect()}
+    assert found == {1: [k for k, goes in enumerate(twice.values()) if goes], **{i: [0] for i in range(11, 35)}, 40: [0], 42: [0]}
+
+
 def test_near_duplicates(spark):
     draw = random.Random(4)
     base = [[f"w{draw.randrange(400)}" for _ in range(draw.choice([3, 30, 90]))] for _ in range(12)]
