@@ -30,34 +30,33 @@ def fit(train: DataFrame, label: str, trees: int = TREES, depth: int = DEPTH, ra
         positive_weight: float = POSITIVE_WEIGHT, seed: int = SEED, max_bins: int = MAX_BINS) -> GBTClassificationModel:
     """Fit on rows that carry the eight features (no NULLs) and a 0/1 label.
 
-    The assembled training set is cached for the boosting iterations and
-    sized to :func:`training_partitions`; MLlib checkpoints its own state every
+    The assembled training set is cached for the boosting iterations, dealt out by
+    its values into :func:`training_partitions`. MLlib samples candidate splits per
+    partition, so this makes the trees depend on the rows alone, not on the cluster or
+    the order of the files. MLlib checkpoints its own state every
     10 iterations under spark.checkpoint.dir."""
-    frame = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train).select(
+    parts, values = training_partitions(train.count()), [*FEATURES, label]
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    sized = assembled.transform(train.repartition(parts, *values).sortWithinPartitions(*values)).select(
         "features",
         F.col(label).cast("double").alias("label"),
         F.when(F.col(label) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0)).alias("weight"),
     ).persist()
-    rows = frame.count()
-    parts = training_partitions(rows, frame.sparkSession.sparkContext.defaultParallelism)
-    sized = frame.coalesce(parts) if parts < frame.rdd.getNumPartitions() else frame
     try:
         return GBTClassifier(
             featuresCol="features", labelCol="label", weightCol="weight", maxIter=trees, maxDepth=depth,
             stepSize=rate, seed=seed, maxBins=max_bins, checkpointInterval=10,
         ).fit(sized)
     finally:
-        frame.unpersist()
+        sized.unpersist()
 
 
-def training_partitions(rows: int, cores: int, per_task: int = 10_000, max_per_task: int = 1_000_000) -> int:
-    """Partitions for the boosting loop. Every iteration runs several Spark jobs
-    over the cached training set, so on small data per-task overhead dominates:
-    use about ``per_task`` rows per partition, at most one partition per core,
-    but never more than ``max_per_task`` rows in one partition."""
-    wanted = max(1, -(-rows // per_task))
-    ceiling = max(cores, -(-rows // max_per_task))
-    return max(1, min(wanted, ceiling))
+def training_partitions(rows: int, per_task: int = 10_000, max_per_task: int = 1_000_000, several: int = 64) -> int:
+    """Partitions for the boosting loop, from the number of rows alone. Every iteration
+    runs several Spark jobs over the cached training set, so on small data per-task
+    overhead dominates: use about ``per_task`` rows per partition up to ``several``
+    partitions, and beyond that let them grow to ``max_per_task`` rows first."""
+    return max(1, min(-(-rows // per_task), max(several, -(-rows // max_per_task))))
 
 
 def model_probability(model: GBTClassificationModel, df: DataFrame, keep: list[str]) -> DataFrame:

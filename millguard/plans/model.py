@@ -4,6 +4,7 @@ node table (``tree_nodes``)."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,16 +83,16 @@ def missing_as_zero(df: DataFrame) -> DataFrame:
     return df.withColumns(filled)
 
 
-def batch_rows(eligible: DataFrame, model: TreeEnsemble, start=None) -> DataFrame:
+def batch_rows(eligible: DataFrame, model: TreeEnsemble, start=None, extra: list[str] = ()) -> DataFrame:
     """Batch-scored log rows: stamped start + 3 s * i in udi order (``start``
     None means the time the job runs), with unrounded Celsius temperatures and
-    the probability at 4 decimals."""
+    the probability at 4 decimals, behind the ``extra`` columns."""
     stamped = sampling.space_timestamps(eligible, "udi", start, BATCH_SPACING_SECONDS)
     kelvin = ["air_temperature_k", "process_temperature_k"]
-    keep = ["timestamp_utc", *kelvin, "rotational_speed_rpm", "torque_nm", "tool_wear_min"]
-    scored = score(reading_frame(stamped, ["timestamp_utc", *kelvin]), model, keep)
+    keep = [*extra, "timestamp_utc", *kelvin, "rotational_speed_rpm", "torque_nm", "tool_wear_min"]
+    scored = score(reading_frame(stamped, [*extra, "timestamp_utc", *kelvin]), model, keep)
     return scored.select(
-        "timestamp_utc",
+        *extra, "timestamp_utc",
         to_celsius(F.col("air_temperature_k")).alias("air_temperature_c"),
         to_celsius(F.col("process_temperature_k")).alias("process_temperature_c"),
         "rotational_speed_rpm", "torque_nm", "tool_wear_min",
@@ -182,10 +183,13 @@ def rescore_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_batch(spark: SparkSession, data_dir: str, start=DEFAULT_START, log_dir: str | None = None,
-                n: int | None = None, seed: int = 42) -> DataFrame:
+                n: int | None = None, seed: int = 42, run_id: str | None = None) -> DataFrame:
     """Scores every complete reading (or ``n`` of them, sampled repeatably),
     stamps the rows 3 s apart from ``start`` in udi order and appends them to
-    the prediction log; returns the written rows. ``start=None`` stamps from now."""
+    the prediction log; returns the written rows. ``start=None`` stamps from now.
+
+    Every run adds its own rows. To repeat a run that failed, pass both times the same
+    ``run_id``: its rows then replace those of the first attempt."""
     log_dir = log_dir or work_dir(spark, "score_batch")
     start = start or dt.datetime.now(dt.timezone.utc)
     eligible = eligible_readings(read_readings(spark, data_dir))
@@ -194,7 +198,7 @@ def score_batch(spark: SparkSession, data_dir: str, start=DEFAULT_START, log_dir
     eligible = eligible.persist()
     try:
         rows = batch_rows(eligible, load_model(spark, data_dir), start)
-        write_id = f"batch-{int(start.timestamp() * 1_000_000)}"
+        write_id = f"batch-{run_id or uuid.uuid4().hex}"
         if not logio.append_log(rows, log_dir, write_id):
             return logio.to_log_rows(rows).limit(0)
     finally:

@@ -6,17 +6,21 @@ replaces exactly the partitions of its own write id, so a retried batch
 overwrites its earlier attempt instead of adding a second copy.
 
 Compaction adds partitions and then one small file to ``_compactions``, which
-lists the partitions that they replace. Readers go by that list, so the switch
-is the appearance of a single file. Replaced partitions stay on disk until
-someone deletes them.
+lists the partitions that they replace. Readers go by that list and open only the
+folders that still count, so the switch is the appearance of a single file.
+Replaced partitions stay on disk until someone deletes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millguard.functions.time import utc_date
 from millguard.schemas import LOG, LOG_COLUMNS
@@ -24,6 +28,10 @@ from millguard.sources.tables import path_exists, read_table
 
 COMPACTED = "compacted-"
 REPLACED = "event_date date, write_id string, compaction string"
+STORED = T.StructType([*LOG.fields, T.StructField("event_date", T.DateType()), T.StructField("write_id", T.StringType())])
+#: The folder of rows without a time.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+PARTITION = re.compile(r"event_date=([^/]+)/write_id=([^/\n]+)")
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,22 +39,37 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predictions_log", LOG).select(*LOG_COLUMNS)
 
 
+def _replaced(spark: SparkSession, path: str) -> tuple[set[tuple[str, str]], set[str]]:
+    """The partitions (event_date, write_id) that compactions of the log folder ``path``
+    have replaced, and the finished compactions. Metadata: one row per partition."""
+    compactions = f"{path}/_compactions"
+    if not path_exists(spark, compactions):
+        return set(), set()
+    rows = spark.read.schema(REPLACED).parquet(compactions).collect()
+    return {(str(r.event_date or NO_DATE), r.write_id) for r in rows}, {r.compaction for r in rows}
+
+
+def live_partitions(spark: SparkSession, path: str) -> list[str]:
+    """The partition folders of the log folder ``path`` that hold its current rows."""
+    # Before the log's folders are listed: those of every compaction found here exist by then.
+    replaced, finished = _replaced(spark, path)
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/event_date=*/write_id=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    names = PARTITION.findall("\n".join(folder.getPath().toString() for folder in found or []))
+    return [
+        f"{path}/event_date={date}/write_id={write_id}" for date, write_id in names
+        if (date, unquote(write_id)) not in replaced and (not write_id.startswith(COMPACTED) or write_id in finished)
+    ]
+
+
 def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
     """A log folder written by :func:`append_log` and :func:`compact_log`: the
-    twelve typed columns, event_date and write_id."""
-    compactions = f"{path}/_compactions"
-    # Before the log's files are listed: those of every compaction found here exist by then.
-    replaced = spark.read.schema(REPLACED).parquet(compactions) if path_exists(spark, compactions) else None
-    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in LOG.fields]
-    log = spark.read.parquet(path).select(*typed, F.col("event_date").cast("date"), F.col("write_id").cast("string"))
-    if replaced is None:
-        return log.where(~F.col("write_id").startswith(COMPACTED))
-    gone = replaced.select(F.col("event_date").alias("_date"), F.col("write_id").alias("_id"))
-    finished = replaced.select(F.col("compaction").alias("_id")).distinct()
-    compacted = log.where(F.col("write_id").startswith(COMPACTED)).join(finished, F.col("write_id") == F.col("_id"), "left_semi")
-    return log.where(~F.col("write_id").startswith(COMPACTED)).union(compacted).join(
-        gone, F.col("event_date").eqNullSafe(F.col("_date")) & (F.col("write_id") == F.col("_id")), "left_anti"
-    )
+    twelve typed columns, event_date and write_id. Replaced files aren't read."""
+    live = live_partitions(spark, path)
+    if not live:
+        return spark.createDataFrame([], STORED)
+    return spark.read.schema(STORED).option("basePath", path).parquet(*live)
 
 
 def newest_first() -> list:
@@ -77,18 +100,29 @@ def to_log_rows(df: DataFrame, extra: list[str] = ()) -> DataFrame:
     return df.select(*cols, *extra)
 
 
-def append_log(df: DataFrame, path: str, write_id) -> bool:
+def append_log(df: DataFrame, path: str, write_id, retried: bool = False) -> bool:
     """Append a batch to the date-partitioned log under ``write_id`` (text, or a
     Column giving each row's write id).
 
     Uses dynamic partition overwrite on (event_date, write_id): a rerun with the
     same id replaces its own files and leaves every other batch alone. An empty
-    batch writes nothing. Returns whether anything was written."""
+    batch writes nothing. Returns whether anything was written.
+
+    Once a compaction has taken up a batch, its id can't be used again: that raises
+    an error. With ``retried``, for streams that may run a finished batch once
+    more, nothing is written instead, since the log already holds those rows."""
     ids = write_id if isinstance(write_id, Column) else F.lit(write_id)
     rows = to_log_rows(df.withColumn("write_id", ids.cast("string")), ["write_id"]).persist()
     try:
         if rows.isEmpty():
             return False
+        taken = {name for _, name in _replaced(df.sparkSession, path)[0]}
+        if taken:
+            reused = [r.write_id for r in rows.select("write_id").distinct().where(F.col("write_id").isin(taken)).limit(3).collect()]
+            if reused and retried:
+                return False
+            if reused:
+                raise ValueError(f"write ids {reused} belong to batches that a compaction has taken up")
         (
             rows.withColumn("event_date", utc_date(F.col("timestamp_utc")))
             .select(*LOG_COLUMNS, "event_date", "write_id")
@@ -123,7 +157,8 @@ def compact_log(log: DataFrame, path: str) -> None:
         .partitionBy("event_date", "write_id")
         .parquet(path)
     )
-    mark = log.sparkSession.createDataFrame([(None, "", compaction)], REPLACED)
-    if "write_id" in log.columns:
-        mark = mark.union(log.select("event_date", "write_id", F.lit(compaction)).distinct())
-    mark.coalesce(1).write.mode("append").parquet(f"{path}/_compactions")
+    # What was read, from the names of its files: no second look at the rows.
+    read = set(PARTITION.findall(unquote("\n".join(log.inputFiles())))) if "write_id" in log.columns else set()
+    mark = [(None if date == NO_DATE else dt.date.fromisoformat(date), unquote(write_id), compaction) for date, write_id in sorted(read)]
+    mark = mark or [(None, None, compaction)]
+    log.sparkSession.createDataFrame(mark, REPLACED).coalesce(1).write.mode("append").parquet(f"{path}/_compactions")

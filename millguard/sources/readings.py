@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millguard.functions.numeric import as_double, as_long
 from millguard.schemas import READING_COLUMNS, READINGS, SENSORS_K
-from millguard.sources.tables import read_table
+from millguard.sources.tables import path_exists, read_table
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,20 +38,31 @@ CSV_HEADERS = {
 }
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The raw export as a headered CSV, in the readings schema.
+#: Quoted text may hold quotes (doubled), commas and line breaks.
+CSV_FORMAT = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
+
+
+def read_export_csv(spark: SparkSession, *paths: str) -> DataFrame:
+    """The raw export as one or more headered CSV files, in the readings schema.
 
     Columns are bound by header name, not position (an explicit CSV schema
     would bind by position and ignore the header): every column is read as
     text and converted with NULL-on-failure casts, so one malformed value does
     not fail the job. Missing optional columns become NULL; extra columns are
-    ignored; the file must exist."""
-    from millguard.functions.numeric import as_double, as_long
-    from millguard.sources.tables import path_exists
-
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"export {path} not found")
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    ignored; the files must exist. Files whose columns are in another order are
+    read on their own. Because text may hold line breaks, each file is read by one
+    task: deliver a large export as many files."""
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        if not path_exists(spark, path):
+            raise FileNotFoundError(f"export {path} not found")
+        header = tuple(spark.read.options(**CSV_FORMAT).csv(path).columns)
+        by_header.setdefault(header, []).append(path)
+    return reduce(DataFrame.union, (_in_schema(spark.read.options(**CSV_FORMAT).csv(p)) for p in by_header.values()))
+
+
+def _in_schema(raw: DataFrame) -> DataFrame:
+    """The columns of the readings schema, by header name, from columns of text."""
     cols = []
     for field in READINGS.fields:
         header = CSV_HEADERS[field.name]

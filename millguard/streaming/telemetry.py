@@ -189,7 +189,7 @@ def start_delivery(telemetry: DataFrame, model: TreeEnsemble, log_path: str, top
     def deliver(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
-            logio.append_log(rows, log_path, f"{writer}-{written_by(batch, batch_id)}")
+            logio.append_log(rows, log_path, f"{writer}-{written_by(batch, batch_id)}", retried=True)
             messages = rows.select(
                 "message_id", encode_json(*[F.col(c) for c in LOG_COLUMNS]).alias("value")
             )

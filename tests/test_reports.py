@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millguard.operators import metrics
 from millguard.plans import log_reports, model as model_jobs, readings
+from millguard.sources import log as logio
 from millguard.sources.readings import read_readings
 from millguard.schemas import FEATURES, LOG_COLUMNS, MESSAGE_BODY
 from tests.conftest import data_root
@@ -235,3 +236,31 @@ def test_latest_explanation_reads_missing_as_zero(spark, scratch):
     got = {r["label"]: r for r in model_jobs.latest_explanation(spark, folder).collect()}
     assert got["Air Temp"]["feature_value"] == 0.0 and got["Torque"]["feature_value"] == 0.0
     assert all(r["contribution"] is not None for r in got.values())
+
+
+def test_replaced_files_are_not_read_and_their_ids_not_reused(spark, sf001, scratch):
+    path, rows = os.path.join(scratch, "replaced-log"), logio.read_log(spark, sf001).limit(50)
+    for write_id in ("a:b c", "d"):
+        logio.append_log(rows, path, write_id)
+    old = set(logio.read_log_folder(spark, path).inputFiles())
+    logio.compact_log(logio.read_log_folder(spark, path), path)
+    compacted = logio.read_log_folder(spark, path)
+    assert old and not old & set(compacted.inputFiles())
+    assert compacted.count() == rows.distinct().count()
+    with pytest.raises(ValueError, match="compaction"):
+        logio.append_log(rows, path, "a:b c")
+    assert logio.append_log(rows, path, "d", retried=True) is False
+    assert logio.read_log_folder(spark, path).count() == compacted.count()
+
+
+def test_every_batch_run_keeps_its_rows(spark, sf0001, scratch):
+    from millguard.plans.model import score_batch
+
+    path = os.path.join(scratch, "batch-log")
+    assert score_batch(spark, sf0001, log_dir=path, n=10).count() == 10
+    assert score_batch(spark, sf0001, log_dir=path, n=10, seed=1, run_id="second").count() == 10
+    assert score_batch(spark, sf0001, log_dir=path, n=10, seed=1, run_id="second").count() == 10  # repeats the run
+    assert logio.read_log_folder(spark, path).count() == 20
+    logio.compact_log(logio.read_log_folder(spark, path), path)
+    assert score_batch(spark, sf0001, log_dir=path, n=10, seed=2).count() == 10
+    assert logio.read_log_folder(spark, path).count() == 30
