@@ -30,7 +30,8 @@ def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.
     (labels are few and skewed). Instead rows are bucketed by the top 16 bits
     of their hash; a table of at most labels x 65,536 bucket counts locates, per
     label, the bucket where the cut falls and how many of its rows are still
-    needed; only ranks within (label, bucket) are computed."""
+    needed. Only the rows of that bucket are ranked, to find the last 'test' row;
+    all others are compared with it where they lie."""
     h = hash_bits(seed, "split", F.col(key))
     staged = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), HASH_BITS - SPLIT_BUCKET_BITS))
     counts = staged.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
@@ -43,12 +44,14 @@ def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.
         .where((F.col("_cum") >= F.col("_target")) & (F.col("_cum") - F.col("_n") < F.col("_target")))
         .select(label, F.col("_b").alias("_cut_b"), (F.col("_target") - (F.col("_cum") - F.col("_n"))).alias("_need"))
     )
-    ranked = staged.withColumn("_r", F.row_number().over(Window.partitionBy(label, "_b").orderBy("_h", key)))
-    joined = ranked.join(F.broadcast(cut), on=label, how="left")
-    is_test = (F.col("_b") < F.col("_cut_b")) | ((F.col("_b") == F.col("_cut_b")) & (F.col("_r") <= F.col("_need")))
+    inside = staged.select(label, "_b", "_h", key).join(F.broadcast(cut), label).where(F.col("_b") == F.col("_cut_b"))
+    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy(label).orderBy("_h", key)))
+    last = ranked.where(F.col("_r") == F.col("_need")).select(label, F.struct("_h", F.col(key).alias("_k")).alias("_last"))
+    joined = staged.join(F.broadcast(last), on=label, how="left")
+    is_test = F.struct("_h", F.col(key).alias("_k")) <= F.col("_last")
     return joined.withColumn(
         "split", F.when(F.coalesce(is_test, F.lit(False)), F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_h", "_b", "_r", "_cut_b", "_need")
+    ).drop("_h", "_b", "_last")
 
 
 def sample_rows(df: DataFrame, key: str, n: int = 10, seed: int = 42) -> DataFrame:

@@ -133,6 +133,13 @@ def recent(log: DataFrame, n: int = RECENT_LIMIT) -> DataFrame:
     return log.orderBy(*newest_first()).limit(n)
 
 
+def newest(log: DataFrame, n: int = RECENT_LIMIT) -> DataFrame:
+    """:func:`recent` for a stored log. The time of the n-th newest row is found first, from
+    that column alone, so that other columns are only read where rows can be among the newest."""
+    times = log.select("timestamp_utc").orderBy(F.desc("timestamp_utc")).limit(n)
+    return recent(log.where(F.col("timestamp_utc") >= times.agg(F.min("timestamp_utc")).scalar()), n)
+
+
 def with_alert_reason(log: DataFrame) -> DataFrame:
     return log.withColumn("alert_reason", alert_reason(F.col("torque_nm"), F.col("tool_wear_min")))
 
@@ -261,17 +268,17 @@ def snapshots_at(log: DataFrame, refreshes: DataFrame, bucket_seconds: int | Non
 
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 newest predictions across all machines with the alert reason."""
-    return recent_predictions_of(read_log(spark, data_dir))
+    return recent_predictions_of(newest(read_log(spark, data_dir)))
 
 
 def probability_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent probabilities oldest first for the chart; NULLs stay as gaps."""
-    return probability_series_of(read_log(spark, data_dir))
+    return probability_series_of(newest(read_log(spark, data_dir)))
 
 
 def latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single newest logged prediction with all twelve fields."""
-    return recent(read_log(spark, data_dir), 1)
+    return newest(read_log(spark, data_dir), 1)
 
 
 def recent_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +309,7 @@ def alert_banners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dashboard refresh: recent count, newest probability, status and alert."""
-    return snapshot(read_log(spark, data_dir))
+    return snapshot(newest(read_log(spark, data_dir)))
 
 
 def refresh_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,7 +129,9 @@ def model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area of the model's probabilities on labeled, complete readings."""
     eligible = eligible_readings(read_readings(spark, data_dir), labeled=True)
     scored = probabilities_of(eligible, load_model(spark, data_dir), ["udi", "machine_failure"])
-    return metrics.roc_auc(scored, "machine_failure", "probability")
+    path = work_dir(spark, "scored_readings")  # both halves of the report read it, so readings are scored once
+    scored.select("machine_failure", "probability").write.parquet(path)
+    return metrics.roc_auc(spark.read.parquet(path), "machine_failure", "probability")
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +284,7 @@ def dashboard_tables(log: DataFrame, model: TreeEnsemble) -> dict[str, DataFrame
     An empty log gives count 0, status 'N/A', 'Waiting...', and no series or impacts."""
     from millguard.plans import dashboard
 
-    recent = dashboard.recent(log).persist()
+    recent = dashboard.newest(log).persist()
     newest = missing_as_zero(dashboard.recent(recent, 1))
     explained = shap.explain(logged_frame(newest, []), model, LOGGED_FEATURES, LOGGED_FEATURES)
     renamed = explained.select(

@@ -10,7 +10,7 @@ from millguard.functions.rules import failure_flag
 from millguard.functions.time import utc_date, utc_hour
 from millguard.operators import metrics
 from millguard.operators.grades import normalize_grade
-from millguard.session import ship_package
+from millguard.session import ship_package, work_dir
 from millguard.plans.model import load_model, probabilities_of, rescore_log
 from millguard.sources.log import read_log
 from millguard.sources.readings import eligible_readings, read_readings
@@ -113,8 +113,10 @@ def model_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_quality_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's failure-prediction quality on labeled readings, per product grade."""
     eligible = eligible_readings(read_readings(spark, data_dir), labeled=True)
-    scored = probabilities_of(eligible, load_model(spark, data_dir), ["udi", "type", "machine_failure"])
-    return quality_by_grade(scored)
+    path = work_dir(spark, "scored_readings")  # every part of the report reads it, so readings are scored once
+    scored = probabilities_of(eligible, load_model(spark, data_dir), ["type", "machine_failure"])
+    scored.select("type", "machine_failure", "probability").write.parquet(path)
+    return quality_by_grade(spark.read.parquet(path))
 
 
 OLDEST_FIRST_SQL = """timestamp_utc, machine_id NULLS FIRST, product_id NULLS FIRST, type NULLS FIRST,

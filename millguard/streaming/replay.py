@@ -3,8 +3,8 @@
 Each reading becomes one ten-field message stamped with its emission time,
 with small repeatable noise on both temperatures and tool wear dropped on
 about one message in a hundred, as a sensor feed would deliver it. Messages
-are written to the topic folder under the micro-batch id, so a retried batch
-replaces itself.
+are written to the topic folder under the query and micro-batch, so a retried batch
+replaces itself and a replay with another checkpoint adds to the topic.
 
 A udi is published once: readings that an earlier micro-batch has published are
 left out. Ambiguous udis (two different rows) are left out too where both rows
@@ -24,6 +24,7 @@ from millguard.session import work_dir
 from millguard.sources.readings import unique_readings
 from millguard.sources.tables import stream_table
 from millguard.streaming.runner import DRAIN, batch_versions, drain, start
+from millguard.streaming.telemetry import written_by
 
 AMPLITUDE = 0.05
 MASK_RATE = 0.01
@@ -33,13 +34,13 @@ def start_replay(readings_stream: DataFrame, topic: str, checkpoint: str, trigge
                  seed: int = SEED) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
         unique = unique_readings(batch)
-        topic_so_far = batch_versions(batch.sparkSession, topic) if batch_id else None
+        name, topic_so_far = written_by(batch, batch_id), batch_versions(batch.sparkSession, topic)
         if topic_so_far is not None:
-            published = topic_so_far.where(F.col("batch_id") < batch_id).select(F.col("machine_id").alias("udi"))
+            published = topic_so_far.where(F.col("batch_id") != name).select(F.col("machine_id").alias("udi"))
             unique = unique.join(published, "udi", "left_anti")
         fields = telemetry_fields(F.current_timestamp(), AMPLITUDE, MASK_RATE, seed)
         messages = with_message(unique.select(*fields))
-        messages.write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
+        messages.write.mode("overwrite").parquet(f"{topic}/batch_id={name}")
 
     return start(readings_stream.writeStream.foreachBatch(publish), checkpoint, trigger)
 

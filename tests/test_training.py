@@ -85,3 +85,17 @@ def test_missing_model_is_none_when_allowed(spark, scratch):
     assert ops.load(os.path.join(scratch, "no-model-here"), missing_ok=True) is None
     with pytest.raises(Exception):
         ops.load(os.path.join(scratch, "no-model-here"))
+
+
+def test_trees_depend_on_the_rows_alone(spark):
+    """Above 65,536 rows MLlib samples rows to choose split points."""
+    from pyspark.sql import functions as F
+
+    from millguard.operators import training as op
+    from millguard.schemas import FEATURES
+
+    noise = [(F.rand(k) * 100).alias(name) for k, name in enumerate(FEATURES)]
+    rows = spark.range(70_000, numPartitions=4).select("id", *noise).withColumn("failed", (F.col(FEATURES[4]) + F.col(FEATURES[5]) > 150).cast("int")).cache()
+    models = [op.fit(rows.orderBy(order).repartition(parts), "failed", trees=2, max_bins=32) for order, parts in ((F.asc("id"), 2), (F.desc("id"), 16))]
+    assert models[0].toDebugString.split("\n")[1:] == models[1].toDebugString.split("\n")[1:]
+    assert op.training_partitions(38_808) == 4 and op.training_partitions(10**9) == 1000
