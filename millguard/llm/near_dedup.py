@@ -286,7 +286,7 @@ def near_duplicate_groups(documents: DataFrame, similar: tuple[int, int] = SIMIL
     texts and texts without words have no shingles and are linked with nothing.
 
     Every document whose bands it shares with other components first meets the likeliest
-    head of those bands, then the likeliest of each component. After these two turns,
+    head of those bands; then each pair of components meets in its likeliest documents. After these two turns,
     all members of a band whose components still differ are compared."""
     threshold = similar[0] / similar[1]
     # Bits of different hashes agree half of the time.
@@ -319,10 +319,10 @@ def near_duplicate_groups(documents: DataFrame, similar: tuple[int, int] = SIMIL
             return F.bit_count(head["bits_a"].bitwiseXOR(F.col("bits_a"))) + F.bit_count(head["bits_b"].bitwiseXOR(F.col("bits_b")))
 
         likely = F.filter("heads", lambda h: (h["of"] != F.col("component")) & (differing(h) <= most_bits))
-        met = labelled.join(heads, "band").select("doc", "bits_a", "bits_b", F.explode(likely).alias("h"))
-        pairs = met.select("doc", "h.head", "h.of", differing(F.col("h")).alias("differing"))
-        # One link settles most documents, then one to each component.
-        pairs = pairs.groupBy("doc", *["of"][:turn]).agg(F.min(F.struct("differing", "head"))["head"].alias("head"))
+        met = labelled.join(heads, "band").select("doc", "component", "bits_a", "bits_b", F.explode(likely).alias("h"))
+        pairs = met.select("doc", "component", "h.head", "h.of", differing(F.col("h")).alias("differing"))
+        # One link settles most documents, then one for each pair of components.
+        pairs = pairs.groupBy(*([F.least("component", "of"), F.greatest("component", "of")] if turn else ["doc"])).agg(F.min(F.struct("differing", "doc", "head")).alias("best")).select("best.*")
         found = plausible(pairs.select("doc", "head").distinct(), firsts, threshold, miss)
         groups = merged(groups, keep(confirmed(found.select("doc", "head"), suspects, similar), "links"))
     members = shared.select("doc", "band").join(groups, "doc")
