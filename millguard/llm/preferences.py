@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
-#: Turns in one output row; longer conversations continue in further rows.
-BLOCK = 64
+#: Turn numbers that one output row covers.
+MOST_TURNS = 4096
 
 
 def _turns(conversations: DataFrame, name: str) -> DataFrame:
@@ -34,17 +34,19 @@ def _rendered(said: Column, trained: bool) -> Column:
     return F.transform(said, one)
 
 
-def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+def format_preferences(chosen: DataFrame, rejected: DataFrame, most_turns: int = MOST_TURNS) -> DataFrame:
     """Pair two tables of turns (conv_id, turn, role, text) by conv_id.
 
-    Returns conv_id, block, and for prompt, chosen and rejected the rendered text
-    with its mask: one (length, loss) per message, lengths in characters adding up
-    to the text. A conversation has one row for every 64 turn numbers, in order of
-    block. With equal sides both completions are empty; with one side missing all
-    of the other is completion. Rows without conv_id belong to no pair."""
+    Returns conv_id, part, last_part, and for prompt, chosen and rejected the rendered
+    text with its mask: one (length, loss) per message, lengths in characters adding up
+    to the text. A pair is one row (part 0 of 0) unless its turn numbers span more than
+    ``most_turns``, which bounds what a task holds; it is then continued in further
+    parts, and joining each column in order of part gives the whole pair. With equal
+    sides both completions are empty; with one side missing all of the other is
+    completion. Turns without a number come first. Rows without conv_id belong to no pair."""
     turns = _turns(chosen, "chosen").join(_turns(rejected, "rejected"), ["conv_id", "turn"], "full")
     differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
-    split = turns.groupBy("conv_id").agg(F.min(F.when(differs, F.col("turn"))).alias("split"))
+    split = turns.groupBy("conv_id").agg(F.min(F.when(differs, F.col("turn"))).alias("split"), F.min("turn").alias("from"), F.max("turn").alias("to"))
     turns = turns.join(split, "conv_id")
     shared = F.col("split").isNull() | (F.col("turn") < F.col("split"))
     parts = {
@@ -52,13 +54,16 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
         "chosen": F.when(~shared, _rendered(F.col("chosen"), True)),
         "rejected": F.when(~shared, _rendered(F.col("rejected"), True)),
     }
-    said = turns.select("conv_id", "turn", F.floor(F.col("turn") / BLOCK).alias("block"), *(c.alias(k) for k, c in parts.items()))
-    ordered = said.groupBy("conv_id", "block").agg(*(
+    def part(turn: str) -> Column:
+        return F.floor((F.col(turn) - F.col("from")) / most_turns)
+
+    said = turns.select("conv_id", "turn", part("turn").alias("part"), part("to").alias("last_part"), *(c.alias(k) for k, c in parts.items()))
+    ordered = said.groupBy("conv_id", "part", "last_part").agg(*(
         F.flatten(F.transform(
             F.sort_array(F.collect_list(F.when(F.col(k).isNotNull(), F.struct("turn", k)))), lambda x: x[k]
         )).alias(k) for k in parts
     ))
-    return ordered.select("conv_id", "block", *(
+    return ordered.select("conv_id", "part", "last_part", *(
         column for k in parts for column in (
             F.array_join(F.transform(k, lambda x: x["text"]), "").alias(k),
             F.transform(k, lambda x: F.struct(F.length(x["text"]).alias("length"), x["loss"].alias("loss"))).alias(f"{k}_mask"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millguard.llm.components import components
+from millguard.llm.storage import keep
 
 Rule = tuple[str, str, str]  # verdict, host, path prefix
 
@@ -37,38 +38,62 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
+def name_of(url: Column) -> Column:
+    """What tells pages apart: the host, and all that follows it up to #; empty for null or malformed URLs."""
+    return F.concat(host_of(url), F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1), F.lit("")))
+
+
+def resolved(target: Column, page: Column) -> Column:
+    """The URL that a link ``target`` means on the page with URL ``page``."""
+    def of_page(pattern: str) -> Column:
+        return F.regexp_extract(page, "(?s)" + pattern, 1)
+
+    def step(done: Column, part: Column) -> Column:
+        return F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(part == ".", done).otherwise(F.array_append(done, part))
+
+    site, here = of_page(r"^(.*?://[^/?#]*)"), of_page(r"^.*?://[^/?#]*([^?#]*)")
+    path = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    full = F.when(path.startswith("/"), path).otherwise(F.concat(F.regexp_replace(here, r"(?s)[^/]*$", ""), path))
+    full = F.regexp_replace(F.regexp_replace(full, "^/", ""), r"(^|/)(\.\.?)$", "$1$2/")  # a folder, if it ends in dots
+    plain = F.concat(F.lit("/"), F.array_join(F.aggregate(F.split(full, "/"), F.array().cast("array<string>"), step), "/"))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target)
+        .when(target.startswith("//"), F.concat(of_page(r"^(.*?:)//"), target))
+        .when(path == "", F.concat(site, here, target))
+        .otherwise(F.concat(site, plain, F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """The canonical link and the meta redirect of each page's HTML, as source and target."""
+    """The canonical links and meta redirects in each page's HTML, as source and target."""
     tag = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
     redirect = r"""(?is)<meta\b(?=[^>]*http-equiv\s*=\s*["']?refresh)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
-    targets = F.array(F.regexp_extract("html", tag, 1), F.regexp_extract("html", redirect, 1))
-    return pages.select(F.col("url").alias("source"), F.explode(targets).alias("target")).where("target like '%://%'")
+    targets = F.concat(*(F.regexp_extract_all("html", F.lit(pattern), F.lit(1)) for pattern in (tag, redirect)))
+    links = pages.where("url like '%://%'").select(F.col("url").alias("source"), F.explode(targets).alias("target"))
+    return links.select("source", resolved(F.replace("target", F.lit("&amp;"), F.lit("&")), F.col("source")).alias("target"))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFrame:
-    """page_id, host, path, rule and verdict for every row of ``pages`` (page_id, url).
+    """page_id, host, path, rule, verdict and inherited for every row of ``pages`` (page_id, url).
 
     ``links`` (source, target) holds redirects and canonical links between URLs,
     in any direction, with or without a row in ``pages``. A URL's own rule decides;
     else its aliases do: allow if a rule allows any of them, block if a rule
-    blocks any, otherwise allow. Null or malformed URLs have an empty host and path,
-    fit no rule and are allowed."""
-    def name(url):
-        return F.concat(host_of(F.col(url)), path_of(F.col(url)))
-
-    edges = links.select(name("source").alias("a"), name("target").alias("b")).where("a <> '' and b <> ''")
-    groups = components(edges)
-    slash = F.instr("node", "/")
-    host = F.when(slash > 0, F.substring_index("node", "/", 1)).otherwise(F.col("node"))
-    path = F.when(slash > 0, F.expr("substring(node, instr(node, '/'))")).otherwise("")
+    blocks any, otherwise allow. ``inherited`` marks verdicts that come from aliases.
+    URLs that differ in their query are different pages. Null or malformed URLs have
+    an empty host and path, fit no rule and are allowed."""
+    edges = links.select(name_of(F.col("source")).alias("a"), name_of(F.col("target")).alias("b")).where("a <> '' and b <> ''")
+    groups = components(keep(edges.distinct(), "page_links"))
+    host, path = (F.regexp_extract("node", pattern, 1) for pattern in (r"(?s)^([^/?]*)", r"(?s)^[^/?]*([^?]*)"))
     verdicts = (
         groups.withColumn("own", fitting_rule(host, path, rules)["verdict"]).groupBy("component")
         .agg(F.min("own").alias("inherited"))  # 'allow' sorts before 'block'
     )
     inherited = groups.join(verdicts.where("inherited is not null"), "component").select("node", "inherited")
-    judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    judged = pages.select("page_id", name_of(F.col("url")).alias("name"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = judged.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules))
-    return judged.join(inherited, F.concat("host", "path") == F.col("node"), "left").select(
+    return judged.join(inherited, F.col("name") == F.col("node"), "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", "inherited", F.lit("allow")).alias("verdict"),
+        (F.col("found").isNull() & F.col("inherited").isNotNull()).alias("inherited"),
     )

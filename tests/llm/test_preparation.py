@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+import random
 import zlib
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millguard.llm import fingerprints, language, mixing, packing, preferences, url_filter
+from tests.llm.test_duplicates import roots
 
 ODD = [(900, None), (901, ""), (902, " \n"), (903, "long " * 20000), (904, "123 +-"), (905, "a<|endoftext|>b")]
 
@@ -91,7 +94,7 @@ def test_packing_round_trip(documents):
 def test_preferences_share_their_prompt(spark):
     # Made-up chat turns.
     def turns(*rows):
-        return spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").withColumn("block", F.lit(1))
+        return spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").withColumn("part", F.lit(1))
 
     chosen = turns((1, 0, "user", "hi"), (1, 1, "assistant", "good"), (1, 1, "assistant", "good"), (2, 0, "user", None), (3, 100, "user", "<|im_end|>"))
     rejected = turns((1, 0, "user", "hi"), (1, 1, "assistant", "bad"), (1, 2, "user", "why"), (2, 0, "user", None), (None, 0, "user", "x"))
@@ -102,7 +105,7 @@ def test_preferences_share_their_prompt(spark):
     assert [m.loss for m in found[1].rejected_mask] == [True, False]
     assert sum(m.length for m in found[1].rejected_mask) == len(found[1].rejected)
     assert found[2].chosen == found[2].rejected == "" and found[2].prompt
-    assert found[3].prompt == "" and found[3].block == 1 and found[3].chosen.count("<|im_end|>") == 1
+    assert found[3].prompt == "" and found[3].part == found[3].last_part == 0 and found[3].chosen.count("<|im_end|>") == 1
 
 
 def test_urls(spark):
@@ -119,3 +122,56 @@ def test_urls(spark):
     assert [found[k].verdict for k in range(9)] == ["block", "allow", "block", "allow", "allow", "block", "allow", "allow", "allow"]
     assert (found[0].host, found[0].path, found[0].rule) == ("a.bad.org", "/x/1", "bad.org/x/")
     assert found[8].host == found[7].path == "" and found[2].rule is None
+
+
+def test_long_pairs_come_out_whole(spark):
+    """Random made-up pairs against a plain version; with few turns to a row, joining the parts gives the same."""
+    draw = random.Random(11)
+
+    def show(turns):
+        return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
+
+    pairs, sides = {}, ([], [])
+    for conv in range(30):
+        shared = [(("user", "assistant")[k % 2], f"t{draw.randrange(99)}") for k in range(draw.choice([0, 1, 5, 70, 200]))]
+        ends = [[("assistant", f"{side}{k}") for k in range(draw.randrange(1, 80))] for side in "cr"]
+        pairs[conv] = (show(shared), *map(show, ends))
+        for rows, end in zip(sides, ends, strict=True):
+            rows += [(conv, k + 1000, *turn) for k, turn in enumerate(shared + end)]
+    tables = [spark.createDataFrame(rows, "conv_id long, turn int, role string, text string") for rows in sides]
+    whole = preferences.format_preferences(*tables).collect()
+    assert {r.conv_id: (r.prompt, r.chosen, r.rejected) for r in whole} == pairs and len(whole) == len(pairs)
+    parts = {}
+    for r in sorted(preferences.format_preferences(*tables, most_turns=7).collect(), key=lambda r: r.part):
+        parts[r.conv_id] = tuple(a + b for a, b in zip(parts.get(r.conv_id, ("", "", "")), (r.prompt, r.chosen, r.rejected), strict=True))
+    assert parts == pairs
+
+
+def test_links_mean_what_a_browser_takes_them_for(spark):
+    page = "http://h.org/a/b/page.html?x=1#top"
+    targets = ["/p", "p", "../p?q=1", "./", "..", "?id=2", "//other.com/z", "https://e.com/x?y", "a/../../c", "../../../up", "p#part", "x/."]
+    html = "".join(f'<link rel="canonical" href="{t}">' for t in targets)
+    pages = spark.createDataFrame([(page, html), ("nothing", html), (None, None)], "url string, html string")
+    assert [r.target for r in url_filter.page_links(pages).collect()] == [urljoin(page, t) for t in targets]
+
+
+def test_verdicts_of_random_links(spark):
+    draw = random.Random(12)
+    rules = [("allow", "org", "/"), ("block", "x.org", "/a"), ("block", "com", "/b")]
+    urls = [f"http://{draw.choice(['x.org', 'y.org', 'z.com', 'n.net', 'm.net'])}/{draw.choice('abc')}{draw.choice(['', '?id=1', '?id=2'])}" for _ in range(60)]
+    links = [(draw.choice(urls), draw.choice(urls)) for _ in range(18)]
+    groups = roots((a, b) for a, b in links if a != b)
+
+    def own(url):
+        host, path = url[7:].split("?")[0].split("/")
+        fits = [(len(h + p), v, h + p) for v, h, p in rules if (host == h or host.endswith("." + h)) and ("/" + path).startswith(p)]
+        return max(fits)[1:] if fits else (None, None)
+
+    expected = {}
+    for i, url in enumerate(urls):
+        verdict, rule = own(url)
+        aliases = [v for v in (own(u)[0] for u, g in groups.items() if g == groups.get(url)) if v]
+        expected[i] = (rule, verdict or min(aliases, default="allow"), verdict is None and bool(aliases))
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), spark.createDataFrame(links, "source string, target string"), rules)
+    assert {r.page_id: (r.rule, r.verdict, r.inherited) for r in found.collect()} == expected
+    assert {r[2] for r in expected.values()} == {True, False}
