@@ -33,9 +33,11 @@ COVERED = (50, 100)
 #: Ranked phrases of a level: 256 tiles of 256.
 RANKED = 1 << 16
 #: Occurrences from which a tile counts as crowded.
-CROWDED = 1 << 13
+CROWDED = 1 << 12
 #: The bitmap's size in words of 64 bits.
 SLOTS = 1 << 20
+#: Shares in which a language's phrases are ranked.
+SHARES = 64
 #: Letters in lower case, and every character that ends a piece of text as a line feed.
 READ = np.where(np.isin(np.arange(256), list(b".,;:!?\n\v\f\r")), 10, LOWER).astype(np.uint8)
 
@@ -80,12 +82,12 @@ def tokens(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray) -> tuple[np
 
 
 def parts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]]:
-    """A batch (lang, text) in parts of about 4 MB: bytes, offsets, hashes of the languages and their names."""
+    """A batch (lang, text) in parts of about 1 MB: bytes, offsets, hashes of the languages and their names."""
     langs = pc.fill_null(batch.column(0), UNKNOWN).to_pylist()
     codes = {lang: xxhash.xxh64_intdigest(lang) for lang in set(langs)}
     hashes = np.array([codes[lang] for lang in langs], U64)
     data, offsets = utf8(batch.column(1))
-    for i, j in blocks(offsets, 1 << 22):
+    for i, j in blocks(offsets):
         yield data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], hashes[i:j], langs[i:j]
 
 
@@ -178,7 +180,10 @@ def level(phrases: DataFrame, length: int, vocabulary: Level | None = None) -> L
     marked = phrases.select("ids").mapInArrow(mark, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
     bits = np.zeros(SLOTS, U64)
     bits[marked["slot"].to_numpy()] = marked["bits"].to_numpy().view(U64)
-    top = phrases.orderBy(F.desc("total"), "ids").limit(RANKED).collect()
+    # The lowest total that at most RANKED phrases reach; phrases have far fewer different totals than words.
+    reached = F.sum("count").over(Window.orderBy(F.desc("total")))
+    lowest = phrases.groupBy("total").count().withColumn("reached", reached).where(F.col("reached") <= RANKED).agg(F.min("total")).first()[0]
+    top = sorted(phrases.where(F.col("total") >= lowest).collect(), key=lambda r: (-r.total, r.ids)) if lowest else []
     ids = np.array([r.ids for r in top], np.int64).reshape(-1, length)
     keys = keys_of(ids)
     return Level(bits, keys, ids if vocabulary else np.arange(len(top))[:, None], np.argsort(keys))
@@ -220,17 +225,16 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
     left = scored.join(around, "words", "left").where(F.col("around").isNull() | (F.col("around") * covered[1] < F.col("a") * covered[0]))
     left = left.join(single.select("lang", "id"), F.col("words")[0] == F.col("id")).select("lang", "words", "a", "weakest.score", "weakest.l", "weakest.r")
 
-    # Texts are only looked up for phrases that can be among the first.
-    order = [F.desc("score"), F.desc("a")]
-    left = keep(left.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("place") <= first), "leading")
     spelled = left.select("words", F.posexplode("words").alias("at", "id")).join(single.select("id", "word"), "id").groupBy("words").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ").alias("phrase")
     )
+    # A language's phrases are ranked in shares first, of which only the best are compared.
+    left = left.join(spelled, "words").withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    for among in (["lang", "share"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*among).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        left = left.withColumn("rank", rank.cast("long")).where(F.col("rank") <= first)
     sizes = every.groupBy(F.col("lang").alias("of")).agg(F.sum("total").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase")).cast("long")
-    return left.join(spelled, "words").join(sizes, F.col("lang") == F.col("of")).withColumn("rank", rank).where(F.col("rank") <= first).select(
-        "lang", "rank", "phrase", "a", "l", "r", "n", "score"
-    )
+    return left.join(sizes, F.col("lang") == F.col("of")).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
