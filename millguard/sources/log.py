@@ -49,24 +49,28 @@ def _replaced(spark: SparkSession, path: str) -> tuple[set[tuple[str, str]], set
     return {(str(r.event_date or NO_DATE), r.write_id) for r in rows}, {r.compaction for r in rows}
 
 
-def live_partitions(spark: SparkSession, path: str) -> list[str]:
-    """The partition folders of the log folder ``path`` that hold its current rows."""
+def live_partitions(spark: SparkSession, path: str, days: list[dt.date] | None = None) -> list[str]:
+    """The partition folders of the log folder ``path`` that hold its current rows (of the UTC ``days``, if given)."""
     # Before the log's folders are listed: those of every compaction found here exist by then.
     replaced, finished = _replaced(spark, path)
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/event_date=*/write_id=*")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
     names = PARTITION.findall("\n".join(folder.getPath().toString() for folder in found or []))
+    if days is not None:
+        wanted = set(map(str, days))
+        names = [name for name in names if name[0] in wanted]
     return [
         f"{path}/event_date={date}/write_id={write_id}" for date, write_id in names
         if (date, unquote(write_id)) not in replaced and (not write_id.startswith(COMPACTED) or write_id in finished)
     ]
 
 
-def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_log_folder(spark: SparkSession, path: str, days: list[dt.date] | None = None) -> DataFrame:
     """A log folder written by :func:`append_log` and :func:`compact_log`: the
-    twelve typed columns, event_date and write_id. Replaced files aren't read."""
-    live = live_partitions(spark, path)
+    twelve typed columns, event_date and write_id. Replaced files aren't read, and with
+    ``days`` only the partitions of these UTC dates."""
+    live = live_partitions(spark, path, days)
     if not live:
         return spark.createDataFrame([], STORED)
     return spark.read.schema(STORED).option("basePath", path).parquet(*live)
@@ -142,14 +146,20 @@ def compact_log(log: DataFrame, path: str) -> None:
 
     Rows equal in all twelve columns (NULLs equal) are one row. If ``log`` comes from
     :func:`read_log_folder` on the same folder, its rows replace the partitions that
-    they were read from: readers see all of the old ones or all of the new ones, and
-    batches appended meanwhile stay. The rebalance hint lets adaptive
+    they were read from."""
+    rewrite_log(log.select(*LOG_COLUMNS).distinct(), path, log)
+
+
+def rewrite_log(rows: DataFrame, path: str, read: DataFrame) -> None:
+    """Put ``rows`` in the place of the partitions of the log folder ``path`` that ``read`` comes from.
+
+    Readers see all of the old rows or all of the new ones, and batches appended meanwhile
+    stay. A run that fails leaves the log as it was and can be repeated. The rebalance hint lets adaptive
     execution split a hot date over several tasks and merge small dates, so
     each date gets a few right-sized files instead of one per shuffle task."""
     compaction = COMPACTED + uuid.uuid4().hex
     (
-        log.select(*LOG_COLUMNS)
-        .distinct()
+        rows.select(*LOG_COLUMNS)
         .withColumn("event_date", utc_date(F.col("timestamp_utc")))
         .withColumn("write_id", F.lit(compaction))
         .hint("rebalance", "event_date")
@@ -158,7 +168,7 @@ def compact_log(log: DataFrame, path: str) -> None:
         .parquet(path)
     )
     # What was read, from the names of its files: no second look at the rows.
-    read = set(PARTITION.findall(unquote("\n".join(log.inputFiles())))) if "write_id" in log.columns else set()
-    mark = [(None if date == NO_DATE else dt.date.fromisoformat(date), unquote(write_id), compaction) for date, write_id in sorted(read)]
+    replaced = set(PARTITION.findall(unquote("\n".join(read.inputFiles())))) if "write_id" in read.columns else set()
+    mark = [(None if date == NO_DATE else dt.date.fromisoformat(date), unquote(write_id), compaction) for date, write_id in sorted(replaced)]
     mark = mark or [(None, None, compaction)]
-    log.sparkSession.createDataFrame(mark, REPLACED).coalesce(1).write.mode("append").parquet(f"{path}/_compactions")
+    rows.sparkSession.createDataFrame(mark, REPLACED).coalesce(1).write.mode("append").parquet(f"{path}/_compactions")
