@@ -11,17 +11,34 @@ from millguard.llm.storage import keep, read
 from millguard.session import ship_package
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all columns but the text in ``_others``, where no operator's results can replace them."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_others"))
+
+
+def brought_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, with the text of ``rows``."""
+    return rows.select(*["text" if c == "text" else F.col("_others").getField(c).alias(c) for c in docs.columns])
+
+
+def each_once(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id. Texts are only shuffled if an id repeats."""
+    return docs if docs.groupBy("doc_id").count().where("count > 1").isEmpty() else docs.dropDuplicates(["doc_id"])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that no language clearly wins."""
+    """Drop repeated rows, documents without a letter and those that no language clearly wins."""
+    docs = each_once(docs)
     model = language.fit(docs.where(~language.held_out()))
-    found = language.identify(docs, model)
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")).select(docs.columns)
+    found = language.identify(set_aside(docs), model)
+    return brought_back(found.where((F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")), docs)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete lines that an earlier line repeats, and documents that had no other lines."""
-    cleaned = line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs))
-    return cleaned.where("n_removed = 0 or text <> ''").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cleaned = line_dedup.remove_lines(set_aside(docs), line_dedup.repeated_lines(docs))
+    left = brought_back(cleaned.where("n_removed = 0 or text <> ''"), docs)
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +49,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    copies = mixing.mixed_documents(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    copies = mixing.mixed_documents(docs).where("copies > 0").select("doc_id", F.col("copies").cast("int").alias("_copies"))
+    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     return repeated.select(docs.columns)
 
 
