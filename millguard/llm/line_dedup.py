@@ -16,6 +16,7 @@ with another are left out before the variants are made.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,22 @@ from pyspark.sql import functions as F
 from millguard.llm.storage import keep, read
 from millguard.llm.text import BASE, SPACE, SPACELESS, U64, SpanHashes, blocks, mix, spaceless, utf8, words
 
-#: Shorter lines may repeat by chance. They count with LONG characters besides spaces,
-#: or with LEAST_CHARACTERS if they are in COMMON documents.
-LEAST_WORDS = 4
-LONG, LEAST_CHARACTERS, COMMON = 16, 8, 20
-#: Shorter lines must be repeated exactly.
-LEAST_FOR_EDIT = 8
+
+@dataclass(frozen=True)
+class Rules:
+    """Which repeats are no chance. With ``Rules(least_words=1, words_for_edit=1)`` every line with a word counts.
+
+    Lines of ``least_words`` or more always count. Shorter ones count with ``long`` characters besides
+    spaces, or with ``least_characters`` if they are in ``common`` documents. Lines of fewer than
+    ``words_for_edit`` words must be repeated exactly: one changed word mostly makes another statement."""
+
+    least_words: int = 4
+    long: int = 16
+    least_characters: int = 8
+    common: int = 20
+    words_for_edit: int = 8
+
+
 WORD = rf"[^\x20\x09-\x0D][^\x20\x09-\x0D{SPACELESS}]*"
 
 
@@ -43,7 +54,7 @@ def line_offsets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.append(starts[order], offsets[-1]), 1 + np.bincount(row, minlength=len(offsets) - 1)
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lines(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator[pa.RecordBatch]:
     """Each line's number of words, hash, whether it is too long to repeat by chance, whether it
     is new in its document, and hashes of its halves; see half lengths below."""
     for batch in batches:
@@ -56,9 +67,9 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size, first, end = np.diff(bounds), bounds[:-1], bounds[1:]
             number = np.arange(len(size)) - np.repeat(np.cumsum(lines) - lines, lines)
             characters = np.diff(np.append(0, np.cumsum(~SPACE[part] & (part & 0xC0 != 0x80)))[starts])
-            long = (size >= LEAST_WORDS) | (characters >= LEAST_CHARACTERS)
+            long = (size >= rules.least_words) | (characters >= rules.least_characters)
             size, first, end = size[long], first[long], end[long]
-            certain = (size >= LEAST_WORDS) | (characters[long] >= LONG)
+            certain = (size >= rules.least_words) | (characters[long] >= rules.long)
             hashes = SpanHashes(codes)
             whole, row = hashes.of(first, end), np.repeat(np.arange(i, j), lines)[long]
             new = np.zeros(len(whole), bool)
@@ -105,20 +116,23 @@ def within_one_edit(a, b):
     return (F.size(long) - F.size(short) <= 1) & (rest == F.slice(long, at, F.size(long)))
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
+def repeated_lines(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """doc_id and lines: the numbers (from 0) of lines in ``documents`` (doc_id, text) that an
-    earlier line, by doc_id and number, repeats. Lines of up to 7 words count if their
-    words are equal and that is no chance (see LEAST_WORDS), longer ones also with one word changed, inserted or deleted, whether
-    or not the earlier line stays. Documents without such lines have no row."""
+    earlier line, by doc_id and number, repeats, whether or not the earlier line stays. Lines of
+    few words must be repeated exactly, longer ones may have one word changed, inserted
+    or deleted; ``rules`` draws the lines. Documents without such lines have no row.
+
+    Each doc_id stands for one text: repeated rows are fine, but of different texts under one
+    doc_id, each would lose the lines found in the other."""
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     halves = ["h0", "h1", "h2", "h3"]
-    lines = keep(documents.mapInArrow(_lines, "doc_id long, line long, words long, whole long, certain boolean, new boolean, " + ", ".join(f"{h} long" for h in halves)), "lines")
+    lines = keep(documents.mapInArrow(lambda batches: _lines(batches, rules), "doc_id long, line long, words long, whole long, certain boolean, new boolean, " + ", ".join(f"{h} long" for h in halves)), "lines")
     at = F.struct("doc_id", "line")
     firsts = lines.groupBy("whole").agg(F.min(at).alias("first"), F.count("*").alias("n"), F.max("certain").alias("certain"), F.count_if("new").alias("documents"))
-    firsts = firsts.where((F.col("n") > 1) & (F.col("certain") | (F.col("documents") >= COMMON))).select("whole", "first")
+    firsts = firsts.where((F.col("n") > 1) & (F.col("certain") | (F.col("documents") >= rules.common))).select("whole", "first")
     exact = lines.join(firsts, "whole").where(at != F.col("first")).select("doc_id", "line")
 
-    distinct = lines.where(F.col("words") >= LEAST_FOR_EDIT).groupBy("whole", *halves).agg(F.min(at).alias("first"))
+    distinct = lines.where(F.col("words") >= rules.words_for_edit).groupBy("whole", *halves).agg(F.min(at).alias("first"))
     by_half = distinct.select("first", F.explode(F.array(*halves)).alias("half"))
     shared = by_half.groupBy("half").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low <> high").select("half")
     wanted = by_half.join(shared, "half", "left_semi").select("first.*").distinct().groupBy("doc_id").agg(F.collect_list("line").alias("lines"))

@@ -93,6 +93,17 @@ def test_repeated_lines(spark):
         assert cleaned[i].text == "\n".join(x for k, x in enumerate(text.split("\n")) if (i, k) not in expected)
 
 
+def test_repeated_lines_with_all_thresholds_off(spark):
+    draw = random.Random(7)
+    rows = [(i, "\n".join(" ".join(draw.choice("abcdefghij") for _ in range(draw.choice([0, 2, 3, 5, 6]))) for _ in range(4))) for i in range(40)]
+    rows += [(100, "k"), (101, "l\nm n"), (102, None)]
+    lines = [((i, k), line.split()) for i, text in rows for k, line in enumerate((text or "").split("\n"))]
+    lines = [x for x in lines if x[1]]
+    expected = {at for n, (at, a) in enumerate(lines) if any(within_one(a, b) and abs(len(a) - len(b)) < 2 for _, b in lines[:n])}
+    found = line_dedup.repeated_lines(table(spark, rows), line_dedup.Rules(least_words=1, words_for_edit=1))
+    assert {(r.doc_id, k) for r in found.collect() for k in r.lines} == expected and len(expected) < len(lines) - 5
+
+
 def test_repeated_lines_that_are_short_or_have_no_spaces(spark):
     # Made-up lines; each is followed by whether its repeats go.
     twice = {
