@@ -99,3 +99,25 @@ def test_trees_depend_on_the_rows_alone(spark):
     models = [op.fit(rows.orderBy(order).repartition(parts), "failed", trees=2, max_bins=32) for order, parts in ((F.asc("id"), 2), (F.desc("id"), 16))]
     assert models[0].toDebugString.split("\n")[1:] == models[1].toDebugString.split("\n")[1:]
     assert op.training_partitions(38_808) == 4 and op.training_partitions(10**9) == 1000
+
+
+def test_large_training_sets_give_the_trees_of_mllib(spark, monkeypatch):
+    from millguard.operators import boosting
+    from millguard.operators import training as op
+    from millguard.schemas import FEATURES
+
+    noise = [F.round(F.rand(k) * 100, 1).alias(name) for k, name in enumerate(FEATURES)]
+    rows = spark.range(9_000, numPartitions=3).select("id", *noise)
+    rows = rows.withColumn("failed", ((F.col(FEATURES[4]) + F.col(FEATURES[5]) > 110) != (F.rand(9) < 0.3)).cast("int")).cache()
+    expected = op.fit(rows, "failed", trees=4)
+    monkeypatch.setattr(op, "MLLIB_ROWS", 1_000)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 2_000)
+    monkeypatch.setattr(boosting, "CHECKPOINT_TREES", 2)
+    found = op.fit(rows, "failed", trees=4)
+    # Where all gradients of a node are equal, MLlib may still split it on a rounding error; no prediction depends on that.
+    assert found.treeWeights == expected.treeWeights
+    assert found.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray(), abs=1e-6)
+    both = op.model_probability(found, rows, ["id"]).join(op.model_probability(expected, rows, ["id"]).withColumnRenamed("probability", "p"), "id")
+    assert both.agg(F.max(F.abs(F.col("probability") - F.col("p")))).first()[0] < 1e-6
+    with pytest.raises(Exception, match="finite features"):
+        op.fit(rows.withColumn(FEATURES[0], F.when(F.col("id") > 5, F.col(FEATURES[0]))), "failed", trees=1)
