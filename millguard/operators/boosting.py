@@ -2,10 +2,12 @@
 
 The trees are those of MLlib's GBTClassifier, whose time for each row is several times longer.
 The training set is kept in blocks of small arrays: the bin of every feature value (one byte
-each), the label and the margin so far. Sending blocks to the Python workers takes most of the
-time, so they hold nothing that can be derived. A level of a tree is one Spark job in
-which every block adds up its rows by node, feature and bin; Spark merges these sums, whose
+each), the label and the margin so far. Sending blocks to the Python workers takes much of the
+time, so they hold nothing that can be derived, and come in slices small enough to be sent while others are
+worked on. A level of a tree is one Spark job in
+which every task adds up its rows by node, feature and bin; Spark merges these sums, whose
 size depends on the number of bins and nodes only, and the best splits are read off them.
+Of two siblings only the smaller one is added up; the other has the rest of their parent's sums.
 All sums are of integers, so the trees don't depend on how the rows are dealt out.
 
 The loss is 2 * log(1 + exp(-2 * y * margin)) with y = -1 or 1. The first tree is fitted to y
@@ -28,8 +30,11 @@ from millguard.session import ship_package
 
 #: Gradients are added up in whole multiples of 1 / GRADIENT_UNITS.
 GRADIENT_UNITS = 2.0**24
-#: A block is closed once it has so many rows.
-BLOCK_ROWS = 1_000_000
+#: Rows of a block, the part of one task, as long as there are few blocks.
+BLOCK_ROWS = 500_000
+#: The sums of so many blocks, at most 0.4 MB each by default, are merged without a shuffle.
+FEW_BLOCKS = 64
+#: A slice of a block is closed once it has so many rows. Its intermediate results fit a processor's cache.
 SLICE_ROWS = 1 << 15
 #: After so many trees the blocks are checkpointed, which keeps their lineage short.
 CHECKPOINT_TREES = 50
@@ -64,7 +69,7 @@ class Tree:
         start, cut, left = np.array(self.feature) * bins.shape[1], np.array(self.cut), np.array(self.left)
         flat = bins.ravel()
         for _ in range(levels):
-            node = left[node] + (flat[start[node] + rows] > cut[node])
+            node = left.take(node) + (flat.take(start.take(node) + rows) > cut.take(node))
         return node
 
 
@@ -96,7 +101,7 @@ def bin_limits(rows: DataFrame, n: int, features: list[str], label: str, positiv
 
 
 def binned_blocks(rows: DataFrame, features: list[str], label: str, limits: list[np.ndarray]) -> RDD:
-    """Blocks of up to about BLOCK_ROWS rows: bins (features x rows), whether the label is 1, and margins."""
+    """The rows in slices of about SLICE_ROWS: bins (features x rows), whether the label is 1, and margins."""
     kind = np.min_scalar_type(max(len(x) for x in limits))
 
     def encode(batches):
@@ -107,43 +112,40 @@ def binned_blocks(rows: DataFrame, features: list[str], label: str, limits: list
                 raise ValueError("training rows need finite features and a label of 0 or 1")
             parts.append(np.stack([*(np.searchsorted(limit, x[:, k]) for k, limit in enumerate(limits)), y]).astype(kind))
             held += len(y)
-            if held >= BLOCK_ROWS:
-                yield pa.RecordBatch.from_pydict({"block": [np.hstack(parts).tobytes()]})
+            if held >= SLICE_ROWS:
+                yield pa.RecordBatch.from_pydict({"part": [np.hstack(parts).tobytes()]})
                 parts, held = [], 0
         if held:
-            yield pa.RecordBatch.from_pydict({"block": [np.hstack(parts).tobytes()]})
+            yield pa.RecordBatch.from_pydict({"part": [np.hstack(parts).tobytes()]})
 
     def decode(row):
-        block = np.frombuffer(bytes(row.block), kind).reshape(len(features) + 1, -1)
-        return block[:-1], block[-1] == 1, np.zeros(block.shape[1], np.float32)
+        part = np.frombuffer(bytes(row.part), kind).reshape(len(features) + 1, -1)
+        return part[:-1], part[-1] == 1, np.zeros(part.shape[1], np.float32)
 
-    return rows.select(*features, label).mapInArrow(encode, "block binary").rdd.map(decode)
+    return rows.select(*features, label).mapInArrow(encode, "part binary").rdd.map(decode)
 
 
-def slices(block):
-    """The block in pieces whose intermediate results fit a processor's cache."""
-    for k in range(0, len(block[1]), SLICE_ROWS):
-        yield tuple(part[..., k : k + SLICE_ROWS] for part in block)
-
-
-def level_sums(block, tree: Tree, level: int, opened: list[int], width: int, positive_weight: float, share: float) -> np.ndarray:
-    """Rows, failures and gradient units of a block by feature, node of ``opened`` and bin: shape (3, features, nodes, width).
+def level_sums(block, tree: Tree, level: int, nodes: list[int], features: int, width: int, positive_weight: float, share: float) -> np.ndarray:
+    """Rows, failures and gradient units of a block by feature, node of ``nodes`` and bin: shape (3, features, nodes, width).
     ``share`` is the part of the gradient that counts."""
-    nodes = len(opened) + 1  # the last one takes the rows of finished leaves
-    slots = np.full(len(tree.left), len(opened))
-    slots[opened] = np.arange(len(opened))
-    sums = np.zeros((3, len(block[0]), nodes * width), np.int64)
-    for bins, failed, margin in slices(block):
+    slots = np.full(len(tree.left), -1)
+    slots[nodes] = np.arange(len(nodes)) * width
+    size = len(nodes) * width
+    sums = np.zeros((3, features, size), np.int64)
+    for bins, failed, margin in block:
+        start = slots.take(tree.reached(bins, level))
+        rows = np.flatnonzero(start >= 0)
+        if len(rows) < len(start):
+            start, failed, margin, bins = start.take(rows), failed.take(rows), margin.take(rows), bins.take(rows, axis=1)
         with np.errstate(over="ignore"):
-            size = 4 * share * GRADIENT_UNITS / (1 + np.exp(np.where(failed, 2 * margin, -2 * margin))).astype(np.float64)
-        units = np.rint(np.where(failed, positive_weight, -1.0) * size)
-        start, hit = slots[tree.reached(bins, level)] * width, np.flatnonzero(failed)
+            slope = 4 * share * GRADIENT_UNITS / (1 + np.exp(np.where(failed, 2 * margin, -2 * margin))).astype(np.float64)
+        units, hit = np.rint(np.where(failed, positive_weight, -1.0) * slope), np.flatnonzero(failed)
         for k, column in enumerate(bins):
             key = start + column
-            sums[0, k] += np.bincount(key, minlength=nodes * width)
-            sums[1, k] += np.bincount(key[hit], minlength=nodes * width)
-            sums[2, k] += np.bincount(key, units, nodes * width).astype(np.int64)
-    return sums.reshape(3, len(sums[0]), nodes, width)[:, :, :-1]
+            sums[0, k] += np.bincount(key, minlength=size)
+            sums[1, k] += np.bincount(key.take(hit), minlength=size)
+            sums[2, k] += np.bincount(key, units, size).astype(np.int64)
+    return sums.reshape(3, features, len(nodes), width)
 
 
 def best_split(sums: np.ndarray, positive_weight: float):
@@ -165,34 +167,40 @@ def best_split(sums: np.ndarray, positive_weight: float):
     return float(gain[feature, cut]), int(feature), int(cut), *sides
 
 
-def grow(blocks: RDD, weight: float, depth: int, width: int, positive_weight: float, share: float) -> Tree:
+def grow(blocks: RDD, weight: float, depth: int, features: int, width: int, positive_weight: float, share: float) -> Tree:
     """One tree of up to ``depth`` levels of splits, fitted to the gradients of all blocks."""
-    tree, opened = Tree(weight), [0]
+    tree, smaller, parents = Tree(weight), [0], {}
+    turns = 1 if blocks.getNumPartitions() <= FEW_BLOCKS else 2
     tree.add_leaf((0, 1.0, 0.0))
     for level in range(depth):
-        sums = blocks.map(lambda b, n=level, o=opened: level_sums(b, tree, n, o, width, positive_weight, share)).treeReduce(np.add)
+        added = blocks.mapPartitions(lambda part, n=level, s=smaller: [level_sums(part, tree, n, s, features, width, positive_weight, share)]).treeReduce(np.add, turns)
+        sums = {node: added[:, :, slot] for slot, node in enumerate(smaller)}
         if level == 0:
-            rows, failures, units = (int(x) for x in sums[:, 0, 0].sum(axis=1))
+            rows, failures, units = (int(x) for x in sums[0][:, 0].sum(axis=1))
             tree.sums[0] = rows, rows + (positive_weight - 1) * failures, units / GRADIENT_UNITS
-        children = []
-        for slot, node in enumerate(opened):
-            split = best_split(sums[:, :, slot], positive_weight)
+        for (node, sibling), whole in parents.items():
+            sums[sibling] = whole - sums[node]
+        smaller, parents = [], {}
+        for node in sorted(sums):
+            split = best_split(sums[node], positive_weight)
             if split is not None:
                 tree.gain[node], tree.feature[node], tree.cut[node], *sides = split
-                tree.left[node] = len(tree.left)
+                left = tree.left[node] = len(tree.left)
                 for side in sides:
-                    children.append(len(tree.left))
                     tree.add_leaf(side)
-        opened = children
-        if not opened:
+                pair = (left, left + 1) if sides[0][0] <= sides[1][0] else (left + 1, left)
+                smaller.append(pair[0])
+                parents[pair] = sums[node]
+        if not smaller:
             break
     return tree
 
 
-def advance(block, tree: Tree, depth: int):
-    """The block with ``tree`` added to its margins."""
+def advance(part, tree: Tree, depth: int):
+    """A slice with ``tree`` added to its margins."""
     values = np.array([tree.weight * tree.value(k) for k in range(len(tree.left))], np.float32)
-    return *block[:2], np.concatenate([margin + values[tree.reached(bins, depth)] for bins, _, margin in slices(block)])
+    bins, failed, margin = part
+    return bins, failed, margin + values.take(tree.reached(bins, depth))
 
 
 def boost(rows: DataFrame, n: int, features: list[str], label: str, trees: int, depth: int, rate: float,
@@ -205,11 +213,11 @@ def boost(rows: DataFrame, n: int, features: list[str], label: str, trees: int,
     grown, before = [], None
     for k in range(trees):
         # At margin 0 the gradient is 2 * y; the first tree is fitted to y.
-        tree = grow(blocks, rate if k else 1.0, depth, width, positive_weight, 1.0 if k else 0.5)
+        tree = grow(blocks, rate if k else 1.0, depth, len(limits), width, positive_weight, 1.0 if k else 0.5)
         grown.append(tree)
         if before is not None:
             before.unpersist()
-        before, blocks = blocks, blocks.map(lambda b, t=tree: advance(b, t, depth)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        before, blocks = blocks, blocks.map(lambda part, t=tree: advance(part, t, depth)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if len(grown) % CHECKPOINT_TREES == 0 and len(grown) < trees and rows.sparkSession.sparkContext.getCheckpointDir():
             blocks.checkpoint()
     before.unpersist()

@@ -29,6 +29,8 @@ from millguard.session import ship_package
 MAX_NODES = 200_000
 # Upper bound on what a kernel broadcasts to every executor.
 MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+# Rows that are walked through the trees together.
+WALK_ROWS = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -167,22 +169,20 @@ class WalkArrays:
                     left[at], right[at] = index[n.left], index[n.right]
         return cls(width, ensemble.depth(), feature, threshold, left, right, value)
 
-    def leaves(self, x: np.ndarray) -> np.ndarray:
-        """Flat index of the leaf each row reaches in each tree: shape (rows, trees)."""
-        trees = len(self.feature) // self.width
-        node = np.broadcast_to(np.arange(trees, dtype=np.int64) * self.width, (x.shape[0], trees)).copy()
-        rows = np.arange(x.shape[0])[:, None]
-        for _ in range(self.depth):
-            xv = x[rows, self.feature[node]]
-            node = np.where(xv <= self.threshold[node], self.left[node], self.right[node])
-        return node
-
     def log_odds(self, x: np.ndarray) -> np.ndarray:
-        """Sum of weighted reached leaves, accumulated in tree order."""
-        reached = self.value[self.leaves(x)]
+        """Sum of weighted reached leaves, accumulated in tree order. One tree is walked at a
+        time, so that what a step needs stays in the processor's cache."""
         total = np.zeros(x.shape[0])
-        for j in range(reached.shape[1]):
-            total += reached[:, j]
+        for k in range(0, len(x), WALK_ROWS):
+            part = x[k : k + WALK_ROWS]
+            flat, rows = part.T.ravel(), np.arange(len(part))
+            start = self.feature * len(part)
+            for root in range(0, len(self.feature), self.width):
+                node = np.full(len(part), root)
+                for _ in range(self.depth):
+                    right = ~(flat.take(start.take(node) + rows) <= self.threshold.take(node))  # NaN goes right
+                    node = np.where(right, self.right.take(node), self.left.take(node))
+                total[k : k + WALK_ROWS] += self.value.take(node)
         return total
 
 

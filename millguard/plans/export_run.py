@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from millguard.operators import training
 from millguard.operators.trees import TreeEnsemble
 from millguard.plans.model import batch_rows
-from millguard.plans.training import evaluate, fit_and_export
+from millguard.plans.training import evaluate, fit_and_export, split_complete
 from millguard.sources import log as logio
-from millguard.sources.readings import eligible_readings, read_export_csv
+from millguard.sources.readings import read_export_csv
 
 
 def run_export(spark: SparkSession, csv_path: str, out_dir: str, trees: int = training.TREES,
@@ -33,15 +33,14 @@ def run_export(spark: SparkSession, csv_path: str, out_dir: str, trees: int = tr
     # Each CSV file is parsed once, by one task; everything later reads the typed copy.
     read_export_csv(spark, csv_path).write.mode("overwrite").parquet(f"{run_dir}/readings")
     readings = spark.read.parquet(f"{run_dir}/readings")
-    frame, model, nodes = fit_and_export(spark, readings, out_dir, trees)
+    complete = split_complete(spark, readings)
+    frame, model, nodes = fit_and_export(spark, complete, out_dir, trees)
     try:
         evaluate(spark, readings, frame, model).write.mode("overwrite").parquet(f"{out_dir}/evaluation")
-        sides = frame.select("udi", "split")
-        complete = eligible_readings(readings).join(sides, "udi", "left")
-        scored = batch_rows(complete, TreeEnsemble.from_table(spark.read.parquet(nodes)), start, ["udi", "split"])
-        scored.write.mode("overwrite").parquet(f"{run_dir}/scored")
     finally:
         frame.unpersist()
+    scored = batch_rows(complete, TreeEnsemble.from_table(spark.read.parquet(nodes)), start, ["udi", "split"])
+    scored.write.mode("overwrite").parquet(f"{run_dir}/scored")
     scored = spark.read.parquet(f"{run_dir}/scored")
     logio.append_log(scored, f"{out_dir}/log", f"export-{run_id}")
     return scored

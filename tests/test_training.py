@@ -101,6 +101,32 @@ def test_trees_depend_on_the_rows_alone(spark):
     assert op.training_partitions(38_808) == 4 and op.training_partitions(10**9) == 1000
 
 
+def test_rows_are_split_once_for_all_steps(spark):
+    """Steps after the split read its rows: no shuffle of the whole table each time."""
+    from millguard.plans.augment import split_readings
+    from millguard.schemas import READINGS
+
+    def reading(udi, failed, torque=40.0):
+        return (udi, f"M{udi}", "M", 300.0, 310.0, 1500, torque, 7, failed, 0, 0, 0, 0, 0)
+
+    rows = [reading(k, None if k % 7 == 0 else int(k % 5 == 0)) for k in range(60)]
+    rows += [rows[3], reading(4, 0, 41.0), reading(60, 1, None)]  # a repeat, a conflict and a missing sensor
+    readings = spark.createDataFrame(rows, READINGS)
+    complete = training.split_complete(spark, readings)
+    assert "Exchange" not in complete._jdf.queryExecution().executedPlan().toString()
+    found = {r["udi"]: r["split"] for r in complete.collect()}
+    assert complete.count() == len(found) and set(found) == set(range(60)) - {4}
+    assert {k for k, side in found.items() if side is None} == set(range(0, 60, 7))
+    assert {k: side for k, side in found.items() if side} == {r["udi"]: r["split"] for r in split_readings(readings).collect()}
+
+
+def test_few_blocks_keep_several_cores_busy():
+    from millguard.operators import boosting
+    from millguard.operators import training as op
+
+    assert op.training_partitions(4_000_000, boosting.BLOCK_ROWS) == 8
+
+
 def test_large_training_sets_give_the_trees_of_mllib(spark, monkeypatch):
     from millguard.operators import boosting
     from millguard.operators import training as op
